@@ -32,7 +32,7 @@ def actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Usable actions, equal value text counted once as its lowest seq."""
-    return topics.one_per_value(actions(spark, folder))
+    return topics.actions(topics.one_per_value(read_table(spark, folder, "event_log")))
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,27 +33,49 @@ def _with_time(events: DataFrame, time_col: str) -> DataFrame:
     return events.withColumn("_t", epoch_millis(time_col))
 
 
+def _windows_of(pane: F.Column, pane_ms: int, k: int) -> F.Column:
+    """Start times of the ``k`` sliding windows that cover a pane."""
+    return F.explode(F.sequence(pane - (k - 1) * pane_ms, pane, F.lit(pane_ms)))
+
+
 def window_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts",
                   min_accounts: int = 3) -> DataFrame:
     """Alerting windows: ``mid, window_start_ms, uids`` (sorted distinct coupon accounts).
 
     Windows are [s, s + window) for every ``s`` a multiple of ``slide`` since the
     epoch, over ``time_col`` (``ts`` in ms, or a timestamp column such as arrival).
+    Coupon events are reduced to distinct (device, account, pane) rows.  A
+    2-fold fan-out to window-length blocks first finds where enough accounts
+    meet at all; only panes near such blocks are fanned out to their windows.
+    Counting accounts per window and removing windows that hold a click are
+    hash aggregations and an anti-join on plain columns.
     """
     if window_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
-    pane_ms, k = slide_s * 1000, window_s // slide_s
-    t = _with_time(events, time_col)
-    panes = (t.withColumn("pane", bucket_start_millis("_t", pane_ms))
-             .groupBy("mid", "pane")
-             .agg(F.collect_set(F.when(F.col("evid") == COUPON, F.col("uid"))).alias("pane_uids"),
-                  F.count_if(F.col("evid") == CLICK).alias("pane_clicks")))
-    fanned = panes.select("mid", "pane_uids", "pane_clicks", F.explode(
-        F.sequence(F.col("pane") - (k - 1) * pane_ms, F.col("pane"), F.lit(pane_ms))).alias("window_start_ms"))
-    windows = (fanned.groupBy("mid", "window_start_ms")
-               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("pane_uids")))).alias("uids"),
-                    F.sum("pane_clicks").alias("clicks")))
-    return windows.where((F.size("uids") >= min_accounts) & (F.col("clicks") == 0)).drop("clicks")
+    pane_ms, k, block_ms = slide_s * 1000, window_s // slide_s, window_s * 1000
+    t = _with_time(events, time_col).withColumn("pane", bucket_start_millis("_t", pane_ms))
+    t = t.withColumn("block", bucket_start_millis("_t", block_ms))
+    coupon_panes = (t.where((F.col("evid") == COUPON) & F.col("uid").isNotNull())
+                    .select("mid", "uid", "pane", "block").distinct())
+    # A window starting in block b lies inside blocks b and b + 1, so it can only
+    # alert where those two blocks together hold enough accounts.
+    candidates = (coupon_panes.select("mid", "uid", F.explode(F.array("block", F.col("block") - block_ms)).alias("start_block"))
+                  .distinct().groupBy("mid", "start_block").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") >= min_accounts).select("mid", "start_block"))
+
+    def near_candidates(panes: DataFrame) -> DataFrame:
+        starts = panes.select("*", F.explode(F.array("block", F.col("block") - block_ms)).alias("start_block"))
+        return starts.join(candidates, ["mid", "start_block"], "left_semi").drop("start_block", "block").distinct()
+
+    account_windows = (near_candidates(coupon_panes)
+                       .select("mid", "uid", _windows_of(F.col("pane"), pane_ms, k).alias("window_start_ms")).distinct())
+    crowded = (account_windows.groupBy("mid", "window_start_ms").agg(F.count(F.lit(1)).alias("accounts"))
+               .where(F.col("accounts") >= min_accounts))
+    click_panes = near_candidates(t.where(F.col("evid") == CLICK).select("mid", "pane", "block").distinct())
+    clicked = click_panes.select("mid", _windows_of(F.col("pane"), pane_ms, k).alias("window_start_ms"))
+    alerting = crowded.join(clicked, ["mid", "window_start_ms"], "left_anti").select("mid", "window_start_ms")
+    return (account_windows.join(alerting, ["mid", "window_start_ms"], "left_semi")
+            .groupBy("mid", "window_start_ms").agg(F.array_sort(F.collect_list("uid")).alias("uids")))
 
 
 def one_alert_per_minute(windows: DataFrame, window_s: int) -> DataFrame:

@@ -23,8 +23,13 @@ ACTION_COLUMNS = ["seq", "arrival", "mid", "uid", "appid", "area", "os", "ch", "
 
 
 def decode_messages(raw: DataFrame, fields: list[str]) -> DataFrame:
-    """Raw topic rows plus ``_p`` (decoded payload) and ``reason`` (null when usable)."""
-    parsed = raw.select("seq", "arrival", "value", payloads.decode("value", fields).alias("_p"))
+    """Raw topic rows plus ``_p`` (decoded payload) and ``reason`` (null when usable).
+
+    The payload is produced by exploding a one-element array: the generator
+    output is a plain column, so the optimizer cannot copy ``from_json`` into
+    every later predicate and the text is parsed once per message.
+    """
+    parsed = raw.select("seq", "arrival", "value", F.explode(F.array(payloads.decode("value", fields))).alias("_p"))
     return parsed.withColumn("reason", payloads.reject_reason("value", F.col("_p")))
 
 
@@ -60,15 +65,14 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-def one_per_value(df: DataFrame) -> DataFrame:
-    """Messages with equal value text count once, as the lowest ``seq``.
+def one_per_value(raw: DataFrame) -> DataFrame:
+    """Raw messages with equal value text counted once, as the lowest ``seq`` (with its arrival).
 
-    A grouped minimum over a struct led by ``seq`` is partially aggregated
-    before the shuffle, so producer resends and replays collapse map-side.
+    Runs on the raw topic before decoding, so resends and replays are
+    dropped before any JSON is parsed; ``min``/``min_by`` over fixed-width
+    columns aggregate in hash maps, partially before the shuffle.
     """
-    others = [c for c in df.columns if c not in ("value", "seq")]
-    best = F.min(F.struct("seq", *others)).alias("_m")
-    return df.groupBy("value").agg(best).select("value", "_m.*")
+    return raw.groupBy("value").agg(F.min("seq").alias("seq"), F.min_by("arrival", "seq").alias("arrival"))
 
 
 def typed_startups(startup_raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from .helpers import action, ms, topic
 
 def _events(spark, acts):
     msgs = [(i + 1, t, action(mid, t, evid, uid, item)) for i, (mid, t, evid, uid, item) in enumerate(acts)]
-    return topics.one_per_value(topics.actions(topic(spark, msgs)))
+    return topics.actions(topics.one_per_value(topic(spark, msgs)))
 
 
 def test_rule_on_tumbling_windows(spark):

@@ -66,12 +66,18 @@ def test_stream_dau_equals_batch_after_restart(spark, tmp_path, odd):
     assert rows(got) == rows(activity.daily_active_devices(timely))
 
 
+def _timely_distinct(actions):
+    """Events at most 10 s late, then equal value text once (lowest seq), as the stream keeps them."""
+    timely = actions.where(F.unix_micros("arrival") - F.col("ts") * 1000 <= 10 * 1_000_000)
+    return topics.actions(topics.one_per_value(timely.select("seq", "arrival", "value")))
+
+
 def test_stream_tumbling_alerts_equal_batch(spark, tmp_path, odd):
     table = str(tmp_path / "alerts")
     _two_phase(spark, tmp_path, odd, "event_log", lambda s, c: sj.start_coupon_alerts(s, table, c, 5, 5))
     got = sj.read_alerts(spark, table)
     a = topics.actions(spark.read.parquet(f"{odd}/event_log.parquet"))
-    timely = topics.one_per_value(a.where(F.unix_micros("arrival") - F.col("ts") * 1000 <= 10 * 1_000_000))
+    timely = _timely_distinct(a)
     expected = alerts.coupon_alerts(timely, 5, 5)
     assert rows(got) == rows(expected)
 
@@ -81,7 +87,7 @@ def test_stream_sliding_alerts_equal_batch(spark, tmp_path, odd):
     _two_phase(spark, tmp_path, odd, "event_log", lambda s, c: sj.start_coupon_alerts(s, table, c, 300, 10))
     got = sj.read_alerts(spark, table)
     a = topics.actions(spark.read.parquet(f"{odd}/event_log.parquet"))
-    timely = topics.one_per_value(a.where(F.unix_micros("arrival") - F.col("ts") * 1000 <= 10 * 1_000_000))
+    timely = _timely_distinct(a)
     assert rows(got) == rows(alerts.coupon_alerts(timely, 300, 10))
 
 
