@@ -128,6 +128,16 @@ def approx_hourly_active_devices(launches: DataFrame, actions: DataFrame, rsd: f
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("approx_devices")))
 
 
+def seen_devices(dau: DataFrame) -> DataFrame:
+    """The distinct (log_date, mid) pairs already in a daily-active table."""
+    return dau.select("log_date", "mid").distinct()
+
+
+def drop_seen_devices(launches: DataFrame, seen: DataFrame) -> DataFrame:
+    """Launches whose (log_date, mid) is not yet in ``seen`` (an anti-join on the pair)."""
+    return launches.join(seen, ["log_date", "mid"], "left_anti")
+
+
 def with_arrival_batch(df: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
     """Adds ``batch_ms``: start of the epoch-aligned arrival interval holding the row."""
     return df.withColumn("batch_ms", bucket_start_millis(epoch_millis("arrival"), batch_ms))

@@ -120,3 +120,32 @@ def rank_sale_hits(sales: DataFrame, hits: DataFrame, keyword: str | None) -> Da
         score = score + F.lit(idf) * f * (K1 + 1) / norm
     scored = hits.select("order_detail_id", score.alias("score"))
     return with_positions(scored, [F.desc("score"), F.asc("order_detail_id")], "rank").select("order_detail_id", "score", "rank")
+
+
+def sale_detail_report(hits: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
+    """One row: ``total``, ``stat`` (gender and age-band charts) and ``detail`` (the requested page).
+
+    The page is a bounded top-k of at most ``page * size`` rows, so only that
+    many rows are gathered into the ``detail`` array.
+    """
+    c = share_counts(hits)
+    gender = F.struct(F.lit("gender").alias("title"), F.array(*[
+        F.struct(F.lit(g).alias("name"), share(F.col(f"g_{g}"), F.col("total")).alias("value")) for g, _ in GENDERS
+    ]).alias("options"))
+    ages = F.struct(F.lit("age").alias("title"), F.array(*[
+        F.struct(F.lit(b).alias("name"), share(F.col(f"b_{b}"), F.col("total")).alias("value")) for b, _ in AGE_BANDS
+    ]).alias("options"))
+    head = c.select(F.col("total").cast("bigint").alias("total"), F.array(gender, ages).alias("stat"))
+    page_rows = sale_search_page(hits, page, size)
+    detail = page_rows.agg(F.array_sort(F.collect_list(F.struct(*page_rows.columns))).alias("_d"))
+    fields = [c for c in page_rows.columns if c != "position"]
+    detail = detail.select(F.transform(F.coalesce("_d", F.array()), lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias("detail"))
+    both = head.withColumn("detail", F.lit(None).cast(detail.schema["detail"].dataType)).unionByName(
+        detail.select(F.lit(None).cast("bigint").alias("total"), F.lit(None).cast(head.schema["stat"].dataType).alias("stat"),
+                      "detail"))
+    return both.agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("total", "stat", "detail")])
+
+
+def report_json(report: DataFrame) -> DataFrame:
+    """The search endpoint's JSON body; null fields are left out."""
+    return report.select(F.to_json(F.struct(*report.columns)).alias("json"))

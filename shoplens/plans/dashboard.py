@@ -74,3 +74,22 @@ def realtime_reports_for_requests(requests: DataFrame, launches: DataFrame, orde
                  .select("request_id", F.col("hour").alias("label"), F.coalesce("today", zero).alias("today"),
                          F.coalesce("yesterday", zero).alias("yesterday")))
     return total_rows.unionByName(hour_rows)
+
+
+def hours_to_map(hourly: DataFrame, value: str) -> DataFrame:
+    """Folds ``hour, <value>`` rows into one ``map<hour, value>`` row, hours in order."""
+    return hourly.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", value)))).alias(value))
+
+
+def realtime_hour_response(hourly: DataFrame) -> DataFrame:
+    """The hourly endpoint's JSON body: ``{"today": {hour: value}, "yesterday": {...}}`` for 24 rows."""
+    maps = hourly.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", "today")))).alias("today"),
+                      F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", "yesterday")))).alias("yesterday"))
+    return maps.select(F.to_json(F.struct("today", "yesterday")).alias("json"))
+
+
+def realtime_total_response(totals: DataFrame) -> DataFrame:
+    """The totals endpoint's JSON body: a list of ``{id, name, value}`` in position order."""
+    rows = totals.agg(F.array_sort(F.collect_list(F.struct("position", "id", "name", "value"))).alias("r"))
+    return rows.select(F.to_json(F.transform("r", lambda x: F.struct(x["id"].alias("id"), x["name"].alias("name"),
+                                                                     x["value"].alias("value")))).alias("json"))

@@ -46,6 +46,24 @@ def publish_daily_active_devices(spark: SparkSession, folder: str, table: str, b
     sinks.write_batch(first, table, batch_id, partition_by=["log_date"])
 
 
+def publish_new_launches(spark: SparkSession, launches: DataFrame, table: str, batch_id: int) -> dict[str, int]:
+    """Incremental load: adds first launches of pairs the DAU table does not hold yet.
+
+    The first load to bring a (log_date, mid) wins, as in an append-only
+    pipeline.  Returns the launch counts before and after dropping seen
+    pairs, gathered with ``observe`` during the write.
+    """
+    from pyspark.sql import Observation
+
+    before, after = Observation("before"), Observation("after")
+    counted = launches.observe(before, F.count(F.lit(1)).alias("launches"))
+    existing = sinks.read_batches(spark, table)
+    fresh = counted if existing is None else activity.drop_seen_devices(counted, activity.seen_devices(existing))
+    fresh = fresh.observe(after, F.count(F.lit(1)).alias("launches"))
+    sinks.write_batch(activity.first_launches(fresh), table, batch_id, partition_by=["log_date"])
+    return {"before": before.get["launches"], "after": after.get["launches"]}
+
+
 def read_daily_active_devices(spark: SparkSession, table: str) -> DataFrame:
     rows = sinks.read_keyed(spark, table, ["log_date", "mid"], [F.asc("ts"), F.asc("seq")])
     return rows.select(*activity.DAU_COLUMNS)

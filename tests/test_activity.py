@@ -71,3 +71,18 @@ def test_dau_law_on_real_tables(spark, data_root):
     hourly = jobs.dau_hourly_all_days(spark, folder).groupBy("log_date").agg(F.sum("today").alias("s"))
     per_day = dau.groupBy("log_date").count()
     assert rows(hourly.join(per_day, "log_date").where("s != count")) == []
+
+
+def test_hourly_map_and_json_responses(spark):
+    import json
+
+    from shoplens.plans import dashboard
+
+    l = _launches(spark, [(1, "2025-03-10 11:00:01", launch("m", "2025-03-10 11:00:00"))])
+    hourly = activity.dau_hourly_comparison(l, "2025-03-10")
+    body = json.loads(dashboard.realtime_hour_response(hourly).first()["json"])
+    assert list(body["today"]) == [f"{h:02d}" for h in range(24)] and body["today"]["11"] == 1
+    assert dashboard.hours_to_map(hourly, "today").first()["today"]["11"] == 1
+    totals = dashboard.realtime_total(l, spark.createDataFrame([], "create_date date, total_amount decimal(18,2)"), "2025-03-10")
+    out = json.loads(dashboard.realtime_total_response(totals).first()["json"])
+    assert [x["id"] for x in out] == ["dau", "new_mid", "order_amount"] and "value" not in out[2]

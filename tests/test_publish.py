@@ -49,3 +49,17 @@ def test_typed_topics_and_routed_changes(spark, data_root, tmp_path):
     publish.publish_routed_changes(spark, folder, routed)
     assert sorted(p for p in os.listdir(routed) if p.startswith("topic=")) == [
         "topic=order", "topic=order_detail", "topic=user"]
+
+
+def test_incremental_load_keeps_first_arrival(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/odd"
+    table = str(tmp_path / "dau_incremental")
+    launches = jobs.launches(spark, folder)
+    cut = launches.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    first = publish.publish_new_launches(spark, launches.where(F.col("seq") <= cut), table, 0)
+    second = publish.publish_new_launches(spark, launches.where(F.col("seq") > cut), table, 1)
+    assert first["before"] == first["after"] and second["after"] < second["before"]
+    stored = publish.read_daily_active_devices(spark, table)
+    assert stored.count() == launches.select("log_date", "mid").distinct().count()

@@ -78,3 +78,14 @@ def test_request_batch_matches_single_searches(spark):
     assert out[2]["total"] == 0 and out[2]["page_ids"] == [] and out[2]["share_m"] == 0.0
     _, rejected = search_reports.split_sale_requests(req)
     assert rows(rejected, "request_id", "reason") == [(3, "bad_date"), (5, "bad_page")]
+
+
+def test_single_request_report_and_json(spark):
+    import json as _json
+    items = [(f"l{i:02d}", "red shoe", "M" if i % 3 else "F", 25, "2025-03-10") for i in range(7)]
+    hits = search.search_hits(_sales(spark, items), "2025-03-10", "RED")
+    report = search.sale_detail_report(hits, 2, 5).first()
+    assert report["total"] == 7 and [r["order_detail_id"] for r in report["detail"]] == ["l05", "l06"]
+    assert [(o["name"], o["value"]) for o in report["stat"][0]["options"]] == [("M", 57.1), ("F", 42.9)]
+    body = _json.loads(search.report_json(search.sale_detail_report(hits, 1, 5)).first()["json"])
+    assert body["total"] == 7 and len(body["detail"]) == 5 and body["stat"][1]["title"] == "age"
