@@ -32,12 +32,8 @@ def order_images(changes: DataFrame) -> DataFrame:
     return img.withColumn("reason", reason)
 
 
-def resolved_orders(changes: DataFrame) -> DataFrame:
-    """One cleaned row per order id plus ``_seq`` and ``_arrival`` of the winning image."""
-    ok = order_images(changes).where(F.col("reason").isNull())
-    others = [f for f in ORDER_FIELDS if f != "id"]
-    best = F.max(F.struct("seq", "row_index", "arrival", *others)).alias("_b")
-    won = ok.groupBy("id").agg(best).select("id", "_b.*")
+def clean_order_columns(won: DataFrame) -> DataFrame:
+    """Cleans winning order images (``id``, text fields, ``seq``, ``arrival``) into order rows."""
     ct = F.col("create_time")
     cols = []
     for f in ORDER_FIELDS:
@@ -52,6 +48,14 @@ def resolved_orders(changes: DataFrame) -> DataFrame:
     return won.select(*cols)
 
 
+def resolved_orders(changes: DataFrame) -> DataFrame:
+    """One cleaned row per order id plus ``_seq`` and ``_arrival`` of the winning image."""
+    ok = order_images(changes).where(F.col("reason").isNull())
+    others = [f for f in ORDER_FIELDS if f != "id"]
+    best = F.max(F.struct("seq", "row_index", "arrival", *others)).alias("_b")
+    return clean_order_columns(ok.groupBy("id").agg(best).select("id", "_b.*"))
+
+
 def clean_orders(changes: DataFrame) -> DataFrame:
     return resolved_orders(changes).select(*ORDER_COLUMNS)
 

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import date_of_text, parse_amount
+from ..functions.text import date_of_text, is_datetime_text, parse_amount
 from ..functions.timeparts import epoch_millis, millis_to_timestamp, bucket_start_millis, seconds_between
 from ..sources.changes import field, topic_rows, routed_rows
-from .orders import resolved_orders
-from .users import latest_users
+from .orders import ORDER_FIELDS, clean_order_columns, resolved_orders
+from .users import USER_FIELDS, latest_users
 
 SALE_COLUMNS = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "user_gender",
                 "user_age", "user_level", "sku_price", "sku_name", "dt"]
@@ -70,9 +70,38 @@ def project_sale_detail(df: DataFrame) -> DataFrame:
                      "user_age", "user_level", parse_amount("order_price").alias("sku_price"), "sku_name", "dt")
 
 
+def resolved_change_rows(changes: DataFrame) -> DataFrame:
+    """Newest usable row image per (topic, id) for orders, order lines and users, in one aggregation.
+
+    Usable means: orders with a non-empty id and a valid create_time, lines
+    with non-empty id and order_id, users with an id.  The winner is the
+    highest (seq, row_index).  Sale detail derives all three inputs from this
+    one result, so the change feed is scanned and shuffled once.
+    """
+    rows = routed_rows(changes, dedupe=False)
+    topic, rid = F.col("topic"), field("id")
+    non_empty = rid.isNotNull() & (rid != "")
+    usable = (F.when(topic == "order", non_empty & is_datetime_text(field("create_time")))
+              .when(topic == "order_detail", non_empty & field("order_id").isNotNull() & (field("order_id") != ""))
+              .otherwise(rid.isNotNull()))
+    best = F.max_by(F.struct("seq", "row_index", "arrival", "record"), F.struct("seq", "row_index")).alias("_b")
+    return rows.where(usable).groupBy("topic", rid.alias("id")).agg(best).select("topic", "id", "_b.*")
+
+
+def _fields(resolved: DataFrame, topic: str, names: list[str]) -> DataFrame:
+    return resolved.where(F.col("_topic") == topic).select("id", "seq", "row_index", "arrival", *[field(n).alias(n) for n in names])
+
+
 def sale_detail(changes: DataFrame, as_of: str = DEFAULT_AS_OF, tolerance_s: int | None = JOIN_TOLERANCE_S) -> DataFrame:
-    joined = join_order_lines(resolved_orders(changes), latest_lines(changes), tolerance_s)
-    return project_sale_detail(enrich_buyers(joined, latest_users(changes), as_of))
+    # The topic is re-emitted by a generator so each side's topic filter stays
+    # above it: the three sides then share one aggregation and its shuffle.
+    resolved = resolved_change_rows(changes).select("*", F.explode(F.array("topic")).alias("_topic"))
+    orders = clean_order_columns(_fields(resolved, "order", [f for f in ORDER_FIELDS if f != "id"]))
+    lines = _fields(resolved, "order_detail", ["order_id", "sku_id", "sku_name", "order_price"]).withColumnRenamed(
+        "id", "order_detail_id")
+    users = _fields(resolved, "user", USER_FIELDS)
+    joined = join_order_lines(orders, lines, tolerance_s)
+    return project_sale_detail(enrich_buyers(joined, users, as_of))
 
 
 def sale_detail_table(changes: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -48,8 +48,15 @@ def routed_rows(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     return explode_images(kept).select(*ROUTED_COLUMNS)
 
 
+TOPIC_SOURCES = {"order": ("order_info", ["INSERT"]), "order_detail": ("order_detail", ["INSERT"]),
+                 "user": ("user_info", ["INSERT", "UPDATE"])}
+
+
 def topic_rows(changes: DataFrame, topic: str, dedupe: bool = False) -> DataFrame:
-    return routed_rows(changes, dedupe=dedupe).where(F.col("topic") == topic)
+    """Routed rows of one topic; its table and event filters are stated plainly so they reach the scan."""
+    table, events = TOPIC_SOURCES[topic]
+    narrowed = changes.where((F.col("table_name") == table) & F.col("event_type").isin(*events))
+    return routed_rows(narrowed, dedupe=dedupe).where(F.col("topic") == topic)
 
 
 def field(name: str) -> Column:
