@@ -75,3 +75,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 def write_quarantine(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def write_day_snapshots(snapshot: DataFrame, path: str, batch_id: int, date_col: str) -> None:
+    """Writes recomputed rows of whole days; each day's latest snapshot replaces its earlier ones.
+
+    A day that is recomputed to nothing must still carry one marker row
+    (all value columns null) so that readers drop its older rows.
+    """
+    write_batch(snapshot, path, batch_id, partition_by=[date_col])
+
+
+def read_day_snapshots(spark: SparkSession, path: str, date_col: str, marker_col: str) -> DataFrame | None:
+    """Rows of each day's latest snapshot, without marker rows (``marker_col`` null)."""
+    rows = read_batches(spark, path)
+    if rows is None:
+        return None
+    latest = rows.groupBy(date_col).agg(F.max(BATCH_COLUMN).alias("_latest"))
+    current = rows.join(latest, date_col).where(F.col(BATCH_COLUMN) == F.col("_latest"))
+    return current.where(F.col(marker_col).isNotNull()).drop(BATCH_COLUMN, "_latest")

@@ -117,9 +117,33 @@ def first_launch_updates(startup: DataFrame) -> DataFrame:
                       F.col("_f.ts").alias("ts"), F.col("_f.seq").alias("seq"))
 
 
-def start_daily_active_devices(startup: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
+def _touched_days(batch: DataFrame, date_col: str) -> list:
+    """The days a micro-batch touched; bounded by the days one batch spans."""
+    return [r[0] for r in batch.select(date_col).distinct().collect() if r[0] is not None]
+
+
+def refresh_dau_hours(spark: SparkSession, table: str, hourly: str, days: list, batch_id: int) -> None:
+    """Recomputes the hourly first-launch counts of ``days`` from the DAU table (partition-pruned)."""
+    if not days:
+        return
+    dau = read_daily_active_devices(spark, table).where(F.col("log_date").isin(days))
+    counts = dau.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
+    markers = spark.createDataFrame([(d,) for d in days], "log_date date").select(
+        "log_date", F.lit(None).cast("string").alias("log_hour"), F.lit(None).cast("bigint").alias("devices"))
+    sinks.write_day_snapshots(counts.unionByName(markers), hourly, batch_id, "log_date")
+
+
+def start_daily_active_devices(startup: DataFrame, table: str, checkpoint: str, hourly: str | None = None,
+                               **kw) -> StreamingQuery:
+    """Upserts improved first launches; with ``hourly``, also re-emits the hourly counts of touched days."""
+    spark = startup.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         sinks.write_batch(batch, table, batch_id, partition_by=["log_date"])
+        if hourly is not None:
+            refresh_dau_hours(spark, table, hourly, _touched_days(batch, "log_date"), batch_id)
+        batch.unpersist()
     return _run(first_launch_updates(startup), handle, checkpoint, output_mode="update", **kw)
 
 
@@ -128,22 +152,25 @@ def read_daily_active_devices(spark: SparkSession, table: str) -> DataFrame:
     return rows.select(*activity.DAU_COLUMNS)
 
 
-def _dau_table(spark: SparkSession, folder: str, work: str) -> str:
-    table = f"{work}/dau"
-    _finish(start_daily_active_devices(stream_table(spark, folder, "startup_log"), table, f"{work}/checkpoint-dau"))
-    return table
+def read_dau_hours(spark: SparkSession, hourly: str) -> DataFrame:
+    return sinks.read_day_snapshots(spark, hourly, "log_date", "log_hour").select("log_date", "log_hour", "devices")
+
+
+def _dau_table(spark: SparkSession, folder: str, work: str) -> tuple[str, str]:
+    table, hourly = f"{work}/dau", f"{work}/dau-hourly"
+    _finish(start_daily_active_devices(stream_table(spark, folder, "startup_log"), table, f"{work}/checkpoint-dau", hourly))
+    return table, hourly
 
 
 def stream_daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "daily-active-devices")
-    return read_daily_active_devices(spark, _dau_table(spark, folder, work))
+    return read_daily_active_devices(spark, _dau_table(spark, folder, work)[0])
 
 
 def stream_dau_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly first-launch counts over the continuously corrected DAU table."""
+    """Hourly first-launch counts, re-emitted for every day a micro-batch corrects."""
     work = new_work_dir(spark, "dau-hourly-counts")
-    dau = read_daily_active_devices(spark, _dau_table(spark, folder, work))
-    return dau.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
+    return read_dau_hours(spark, _dau_table(spark, folder, work)[1])
 
 
 # --- users and orders ------------------------------------------------------------------
@@ -179,13 +206,45 @@ def _order_changes(changes: DataFrame) -> DataFrame:
     return change_src.shop_rows(changes).where((F.col("table_name") == "order_info") & (F.col("event_type") == "INSERT"))
 
 
-def start_clean_orders(changes: DataFrame, table: str, rejects: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Cleans each micro-batch's order inserts into the keyed order table and quarantines rejects."""
+def refresh_order_hours(spark: SparkSession, table: str, totals: str, days: list, batch_id: int) -> None:
+    """Recomputes order count and amount per creation hour of ``days`` from the order table."""
+    if not days:
+        return
+    orders = read_clean_orders(spark, table).where(F.col("create_date").isin(days))
+    agg = orders.groupBy("create_date", "create_hour").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("order_amount"))
+    markers = spark.createDataFrame([(d,) for d in days], "create_date date").select(
+        "create_date", F.lit(None).cast("string").alias("create_hour"), F.lit(None).cast("bigint").alias("orders"),
+        F.lit(None).cast("decimal(28,2)").alias("order_amount"))
+    sinks.write_day_snapshots(agg.unionByName(markers), totals, batch_id, "create_date")
+
+
+def start_clean_orders(changes: DataFrame, table: str, rejects: str, checkpoint: str, totals: str | None = None,
+                       **kw) -> StreamingQuery:
+    """Cleans each micro-batch's order inserts into the keyed order table and quarantines rejects.
+
+    With ``totals``, the hourly totals of every creation day the batch touched
+    are recomputed: the days of its orders and the days their earlier
+    versions had, so an order that moves day leaves the old one.
+    """
+    spark = changes.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        cleaned = order_ops.resolved_orders(batch)
+        cleaned = order_ops.resolved_orders(batch).persist()
+        days = set()
+        if totals is not None:
+            earlier = sinks.read_batches(spark, table)
+            if earlier is not None:
+                moved = (earlier.where(F.col(sinks.BATCH_COLUMN) != batch_id).select("id", "create_date")
+                         .join(cleaned.select("id"), "id", "left_semi"))
+                days.update(_touched_days(moved, "create_date"))
+            days.update(_touched_days(cleaned, "create_date"))
         sinks.write_batch(cleaned, table, batch_id, partition_by=["create_date"])
         sinks.write_batch(order_ops.order_rejects(batch), rejects, batch_id)
+        if totals is not None:
+            refresh_order_hours(spark, table, totals, sorted(days), batch_id)
+        cleaned.unpersist()
         batch.unpersist()
     return _run(_order_changes(changes), handle, checkpoint, **kw)
 
@@ -195,37 +254,40 @@ def read_clean_orders(spark: SparkSession, table: str, with_meta: bool = False)
     return rows if with_meta else rows.select(*order_ops.ORDER_COLUMNS)
 
 
-def _orders_table(spark: SparkSession, folder: str, work: str) -> str:
-    table = f"{work}/orders"
+def read_order_hours(spark: SparkSession, totals: str) -> DataFrame:
+    return sinks.read_day_snapshots(spark, totals, "create_date", "create_hour").select(
+        "create_date", "create_hour", "orders", "order_amount")
+
+
+def _orders_table(spark: SparkSession, folder: str, work: str) -> tuple[str, str]:
+    table, totals = f"{work}/orders", f"{work}/order-hours"
     _finish(start_clean_orders(stream_table(spark, folder, "db_changes"), table, f"{work}/order-rejects",
-                               f"{work}/checkpoint-orders"))
-    return table
+                               f"{work}/checkpoint-orders", totals))
+    return table, totals
 
 
 def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "clean-orders")
-    return read_clean_orders(spark, _orders_table(spark, folder, work))
+    return read_clean_orders(spark, _orders_table(spark, folder, work)[0])
 
 
 def stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Order count and amount per creation hour over the continuously upserted order table.
+    """Order count and amount per creation hour, re-emitted for every day a micro-batch touches.
 
     Each id contributes only its current version, so replays and second
     inserts in later micro-batches are never counted twice.
     """
     work = new_work_dir(spark, "order-totals")
-    orders = read_clean_orders(spark, _orders_table(spark, folder, work))
-    return orders.groupBy("create_date", "create_hour").agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("order_amount"))
+    return read_order_hours(spark, _orders_table(spark, folder, work)[1])
 
 
 def stream_realtime_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day: devices from the streaming DAU table and order amount from the streaming order table."""
+    """Per day: active devices and order amount from the two streams' per-day snapshots."""
     work = new_work_dir(spark, "realtime-totals")
-    dau = read_daily_active_devices(spark, _dau_table(spark, folder, work))
-    orders = read_clean_orders(spark, _orders_table(spark, folder, work))
-    d = dau.groupBy(F.col("log_date").alias("day")).agg(F.count(F.lit(1)).alias("dau"))
-    o = orders.groupBy(F.col("create_date").alias("day")).agg(F.sum("total_amount").cast("decimal(28,2)").alias("order_amount"))
+    dau_hours = read_dau_hours(spark, _dau_table(spark, folder, work)[1])
+    order_hours = read_order_hours(spark, _orders_table(spark, folder, work)[1])
+    d = dau_hours.groupBy(F.col("log_date").alias("day")).agg(F.sum("devices").alias("dau"))
+    o = order_hours.groupBy(F.col("create_date").alias("day")).agg(F.sum("order_amount").cast("decimal(28,2)").alias("order_amount"))
     return d.join(o, "day", "full_outer").select("day", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"), "order_amount")
 
 

@@ -58,12 +58,15 @@ def _two_phase(spark, tmp_path, odd, name, start, order_col="seq", parts=4):
 
 
 def test_stream_dau_equals_batch_after_restart(spark, tmp_path, odd):
-    table = str(tmp_path / "dau")
-    _two_phase(spark, tmp_path, odd, "startup_log", lambda s, c: sj.start_daily_active_devices(s, table, c))
+    table, hourly = str(tmp_path / "dau"), str(tmp_path / "hourly")
+    _two_phase(spark, tmp_path, odd, "startup_log", lambda s, c: sj.start_daily_active_devices(s, table, c, hourly))
     got = sj.read_daily_active_devices(spark, table)
     l = jobs.launches(spark, odd)
     timely = l.where(F.unix_micros("arrival") - F.col("ts") * 1000 <= 600 * 1_000_000)
-    assert rows(got) == rows(activity.daily_active_devices(timely))
+    expected = activity.daily_active_devices(timely)
+    assert rows(got) == rows(expected)
+    hours = expected.groupBy("log_date", "log_hour").count()
+    assert rows(sj.read_dau_hours(spark, hourly)) == rows(hours)
 
 
 def _timely_distinct(actions):
@@ -94,15 +97,21 @@ def test_stream_sliding_alerts_equal_batch(spark, tmp_path, odd):
 def test_stream_orders_users_and_routing_equal_batch(spark, tmp_path, odd):
     orders_table, rejects, users_table, routed = (str(tmp_path / n) for n in ("orders", "rejects", "users", "routed"))
 
+    totals = str(tmp_path / "totals")
+
     def start_all(s, c):
-        q1 = sj.start_clean_orders(s, orders_table, rejects, c + "-orders")
+        q1 = sj.start_clean_orders(s, orders_table, rejects, c + "-orders", totals)
         sj._finish(q1)
         q2 = sj.start_latest_users(s, users_table, c + "-users")
         sj._finish(q2)
         return sj.start_route_change_feed(s, routed, c + "-routed")
     _two_phase(spark, tmp_path, odd, "db_changes", start_all)
     feed = jobs.changes(spark, odd)
-    assert rows(sj.read_clean_orders(spark, orders_table)) == rows(orders.clean_orders(feed))
+    cleaned = orders.clean_orders(feed)
+    assert rows(sj.read_clean_orders(spark, orders_table)) == rows(cleaned)
+    per_hour = cleaned.groupBy("create_date", "create_hour").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("order_amount"))
+    assert rows(sj.read_order_hours(spark, totals)) == rows(per_hour)
     assert rows(sj.read_latest_users(spark, users_table)) == rows(jobs.latest_users(spark, odd))
     got = sinks.read_batches(spark, routed).select(*change_src.ROUTED_COLUMNS)
     assert got.count() == change_src.route_change_feed(feed).count()
