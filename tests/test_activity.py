@@ -86,3 +86,19 @@ def test_hourly_map_and_json_responses(spark):
     totals = dashboard.realtime_total(l, spark.createDataFrame([], "create_date date, total_amount decimal(18,2)"), "2025-03-10")
     out = json.loads(dashboard.realtime_total_response(totals).first()["json"])
     assert [x["id"] for x in out] == ["dau", "new_mid", "order_amount"] and "value" not in out[2]
+
+
+def test_approximate_counts_within_five_percent(spark, data_root):
+    from shoplens import jobs
+
+    folder = f"{data_root}/odd"
+    l = jobs.launches(spark, folder)
+    exact = {r[0]: r[1] for r in l.groupBy("log_date").agg(F.countDistinct("mid")).collect()}
+    approx = {r[0]: r[1] for r in jobs.approx_dau_by_day(spark, folder).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    a = jobs.actions(spark, folder).where("evid = 'coupon'")
+    exact = {(r[0], r[1]): r[2] for r in a.groupBy("log_date", "mid").agg(F.countDistinct("uid")).collect()}
+    approx = {(r[0], r[1]): r[2] for r in jobs.approx_coupon_accounts_per_device(spark, folder).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)

@@ -123,3 +123,39 @@ def test_stream_collector_equals_batch(spark, tmp_path, odd):
     _two_phase(spark, tmp_path, odd, "log_posts", lambda s, c: sj.start_collect_app_logs(s, out, c), order_col="post_seq")
     got = sj.read_routed_posts(spark, out)
     assert rows(got) == rows(jobs.collect_app_logs(spark, odd))
+
+
+def test_stream_sale_detail_uses_buyer_version_current_at_join(spark, odd):
+    import duckdb
+
+    from shoplens.operators.sales import DEFAULT_AS_OF
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW db_changes AS SELECT * FROM read_parquet('{odd}/db_changes.parquet')")
+    sql = f"""
+    WITH rec AS (
+      SELECT seq, arrival, table_name, event_type, unnest(row_images) AS r, generate_subscripts(row_images, 1) - 1 AS pos
+      FROM db_changes WHERE db_name = 'mall' AND entry_type = 'ROWDATA'
+    ), o AS (
+      SELECT r['id'] AS id, r['user_id'] AS user_id, arrival,
+             row_number() OVER (PARTITION BY r['id'] ORDER BY seq DESC, pos DESC) AS rn
+      FROM rec WHERE table_name = 'order_info' AND event_type = 'INSERT' AND r['id'] <> ''
+        AND regexp_full_match(r['create_time'], '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+        AND try_strptime(r['create_time'], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    ), l AS (
+      SELECT r['id'] AS id, r['order_id'] AS order_id, arrival,
+             row_number() OVER (PARTITION BY r['id'] ORDER BY seq DESC, pos DESC) AS rn
+      FROM rec WHERE table_name = 'order_detail' AND event_type = 'INSERT' AND r['id'] <> '' AND r['order_id'] <> ''
+    ), u AS (
+      SELECT r['id'] AS id, r['gender'] AS gender, r['user_level'] AS level, seq, pos, arrival
+      FROM rec WHERE table_name = 'user_info' AND event_type IN ('INSERT', 'UPDATE') AND r['id'] IS NOT NULL
+    )
+    SELECT l.id, u.gender, u.level FROM l JOIN o ON o.rn = 1 AND o.id = l.order_id
+      AND abs(epoch_us(l.arrival) - epoch_us(o.arrival)) <= 600000000
+    LEFT JOIN u ON u.id = o.user_id AND u.arrival <= greatest(l.arrival, o.arrival)
+    WHERE l.rn = 1
+    QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY u.seq DESC NULLS LAST, u.pos DESC) = 1
+    """
+    expected = sorted(con.sql(sql).fetchall())
+    got = rows(sj.stream_sale_detail(spark, odd, DEFAULT_AS_OF), "order_detail_id", "user_gender", "user_level")
+    assert got == expected
