@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_datetime_text, mask_phone, parse_amount
 from ..sources.changes import field, topic_rows
-from .activity import date_spine, hourly_comparison, hourly_comparison_all_days
+from .activity import date_spine, hourly_comparison
 
 ORDER_FIELDS = ["id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status",
                 "payment_way", "user_id", "img_url", "total_amount", "expire_time", "delivery_address",

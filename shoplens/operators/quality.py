@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import payloads
 from ..functions.text import WHITESPACE, is_date_text, is_datetime_text
-from ..functions.timeparts import epoch_millis, utc_date_of_millis, utc_date_of_timestamp
+from ..functions.timeparts import utc_date_of_timestamp
 from ..sources.changes import field, routed_rows
 from ..sources.topics import decode_messages
 

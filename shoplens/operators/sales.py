@@ -17,7 +17,7 @@ from ..functions.text import date_of_text, is_datetime_text, parse_amount
 from ..functions.timeparts import epoch_millis, millis_to_timestamp, bucket_start_millis, seconds_between
 from ..sources.changes import field, topic_rows, routed_rows
 from .orders import ORDER_FIELDS, clean_order_columns, resolved_orders
-from .users import USER_FIELDS, latest_users
+from .users import USER_FIELDS
 
 SALE_COLUMNS = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "user_gender",
                 "user_age", "user_level", "sku_price", "sku_name", "dt"]

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions import payloads
 from ..functions.timeparts import epoch_millis, utc_date_of_timestamp
 from ..operators import activity, alerts as alert_ops, orders as order_ops, sales as sale_ops
 from ..operators.users import USER_FIELDS

@@ -35,3 +35,10 @@ def test_change_filters_pushed_to_scan(spark, data_root):
 def test_page_is_a_bounded_top_k(spark, data_root):
     plan = _plan(jobs.sale_search_page(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_request_pages_are_limited_before_the_shuffle(spark, data_root):
+    df = jobs.sale_reports_for_requests(spark, f"{data_root}/sf0.001")
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan

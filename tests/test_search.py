@@ -1,8 +1,6 @@
 import datetime
 import math
 
-from pyspark.sql import functions as F
-
 from shoplens.operators import search
 from shoplens.plans import search_reports
 
