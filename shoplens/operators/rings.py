@@ -3,38 +3,59 @@
 Accounts of one alert are linked through the alert itself (a star), never
 as all pairs.  Labels start as each account's own id and repeatedly take
 the smallest label among the alerts an account belongs to, followed by a
-pointer-jumping step (label of the label), until nothing changes.  Every
-iteration is checkpointed to the shared checkpoint folder so the lineage
-stays short and a lost executor only recomputes one step.
+pointer-jumping step (label of the label), until nothing changes.  Each
+iteration's labels are written as a Parquet table below the shared
+checkpoint folder and read back, which cuts the lineage, lets a lost
+executor recompute at most one step, and computes every step once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import shared_root
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this module wrote during the current run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def connected_labels(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
+def connected_labels(members: DataFrame, group_col: str, node_col: str, work: str | None = None) -> DataFrame:
     """``node, label``: label is the smallest node id of the node's component.
 
-    ``members`` lists (group, node) memberships; nodes sharing a group are linked.
+    ``members`` lists (group, node) memberships; nodes sharing a group are
+    linked.  Intermediate tables go to ``work`` (default: a fresh folder below
+    ``spark.checkpoint.dir``); the folders of superseded steps are removed.
     """
     spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = members.select(group_col, node_col).distinct().checkpoint()
-    labels = members.select(node_col).distinct().withColumn("label", F.col(node_col)).checkpoint()
+    work = work or f"{shared_root(spark)}/components-{uuid.uuid4().hex[:12]}"
+    edges_path = f"{work}/members"
+    members.select(group_col, node_col).distinct().write.mode("overwrite").parquet(edges_path)
+    edges = spark.read.parquet(edges_path)
+    labels = edges.select(node_col).distinct().withColumn("label", F.col(node_col))
+    step, previous = 0, None
     while True:
-        group_min = (members.join(labels, node_col).groupBy(group_col).agg(F.min("label").alias("label")))
-        spread = members.join(group_min, group_col).groupBy(node_col).agg(F.min("label").alias("label"))
+        group_min = edges.join(labels, node_col).groupBy(group_col).agg(F.min("label").alias("label"))
+        spread = edges.join(group_min, group_col).groupBy(node_col).agg(F.min("label").alias("label"))
         hop = spread.select(F.col(node_col).alias("_via"), F.col("label").alias("_hop"))
-        jumped = (spread.join(hop, spread["label"] == hop["_via"], "left")
-                  .select(node_col, F.least("label", F.coalesce("_hop", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), node_col)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
+            node_col, F.least("label", F.coalesce("_hop", "label")).alias("label"))
+        flagged = jumped.join(labels.withColumnRenamed("label", "_old"), node_col).select(
+            node_col, "label", (F.col("label") != F.col("_old")).alias("_changed"))
+        path = f"{work}/step-{step}"
+        flagged.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        if previous is not None:
+            _remove(spark, previous)
+        previous, step = path, step + 1
+        labels = written.select(node_col, "label")
+        if written.where("_changed").limit(1).count() == 0:
             return labels
 
 
