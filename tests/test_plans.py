@@ -28,8 +28,14 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 
 def test_change_filters_pushed_to_scan(spark, data_root):
-    plan = _plan(jobs.clean_orders(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(db_name), IsNotNull(entry_type), EqualTo(db_name,mall)" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(jobs.clean_orders(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    for f in ("EqualTo(db_name,mall)", "EqualTo(entry_type,ROWDATA)", "EqualTo(table_name,order_info)"):
+        assert f in pushed, pushed
 
 
 def test_page_is_a_bounded_top_k(spark, data_root):
