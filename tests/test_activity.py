@@ -102,3 +102,12 @@ def test_approximate_counts_within_five_percent(spark, data_root):
     approx = {(r[0], r[1]): r[2] for r in jobs.approx_coupon_accounts_per_device(spark, folder).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_totals_of_an_empty_day(spark):
+    from shoplens.plans import dashboard
+
+    l = _launches(spark, [(1, "2025-03-10 11:00:01", launch("m", "2025-03-10 11:00:00"))])
+    orders = spark.createDataFrame([], "create_date date, total_amount decimal(18,2)")
+    got = [(r["id"], r["value"]) for r in dashboard.realtime_total(l, orders, "2025-03-12").orderBy("position").collect()]
+    assert [(i, None if v is None else int(v)) for i, v in got] == [("dau", 0), ("new_mid", 0), ("order_amount", None)]

@@ -60,3 +60,9 @@ def test_tokens_and_match(spark):
     assert one(spark, tokens(F.lit("红色widget　Red-2"))) == ["红", "色", "widget", "red", "2"]
     empty = [r[0] for r in df.select(contains_all_tokens(tokens("name"), tokens(F.lit("  ")))).collect()]
     assert not any(empty)
+
+
+def test_previous_day_crosses_leap_day(spark):
+    from shoplens.functions.timeparts import previous_day
+
+    assert str(one(spark, previous_day(F.to_date(F.lit("2024-03-01"))))) == "2024-02-29"

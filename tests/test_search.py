@@ -87,3 +87,13 @@ def test_single_request_report_and_json(spark):
     assert [(o["name"], o["value"]) for o in report["stat"][0]["options"]] == [("M", 57.1), ("F", 42.9)]
     body = _json.loads(search.report_json(search.sale_detail_report(hits, 1, 5)).first()["json"])
     assert body["total"] == 7 and len(body["detail"]) == 5 and body["stat"][1]["title"] == "age"
+
+
+def test_gender_share_counts_unknown_buyers_in_total_only(spark):
+    sales = _sales(spark, [("a", "red", "M", 30, "2025-03-10"), ("b", "red", "M", 30, "2025-03-10"),
+                           ("c", "red", None, 0, "2025-03-10")])
+    hits = search.search_hits(sales, "2025-03-10", "red")
+    assert rows(search.sale_gender_share(hits)) == [("F", 2, 0.0), ("M", 1, 66.7)]
+    assert rows(search.sale_age_band_share(hits)) == [("20_to_29", 2, 0.0), ("30_and_over", 3, 66.7), ("under_20", 1, 33.3)]
+    none = search.search_hits(sales, "2025-03-11", "red")
+    assert rows(search.sale_gender_share(none)) == [("F", 2, 0.0), ("M", 1, 0.0)]
