@@ -63,3 +63,15 @@ def test_incremental_load_keeps_first_arrival(spark, data_root, tmp_path):
     assert first["before"] == first["after"] and second["after"] < second["before"]
     stored = publish.read_daily_active_devices(spark, table)
     assert stored.count() == launches.select("log_date", "mid").distinct().count()
+
+
+def test_compaction_keeps_the_resolved_table(spark, data_root, tmp_path):
+    from shoplens.sources import sinks
+
+    folder = f"{data_root}/odd"
+    table, snapshot = str(tmp_path / "orders"), str(tmp_path / "orders-snapshot")
+    publish.publish_clean_orders(spark, folder, table, str(tmp_path / "rejects"), 0)
+    publish.publish_clean_orders(spark, folder, table, str(tmp_path / "rejects"), 1)
+    resolved = publish.read_clean_orders(spark, table)
+    sinks.compact(resolved, snapshot, partition_by=["create_date"])
+    assert rows(spark.read.parquet(snapshot).select(*resolved.columns)) == rows(resolved)
