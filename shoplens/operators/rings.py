@@ -3,7 +3,7 @@
 Accounts of one alert are linked through the alert itself (a star), never
 as all pairs.  Labels start as each account's own id and repeatedly take
 the smallest label among the alerts an account belongs to, followed by a
-pointer-jumping step (label of the label), until nothing changes.  Each
+a pointer-jumping step (label of the label), until nothing changes.  Each
 iteration's labels are written as a Parquet table below the shared
 checkpoint folder and read back, which cuts the lineage, lets a lost
 executor recompute at most one step, and computes every step once.
@@ -26,6 +26,13 @@ def _remove(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _jump(labels: DataFrame, node_col: str) -> DataFrame:
+    """Pointer jumping: each node takes the smaller of its label and its label's label."""
+    hop = labels.select(F.col(node_col).alias("_via"), F.col("label").alias("_hop"))
+    return labels.join(hop, labels["label"] == hop["_via"], "left").select(
+        node_col, F.least("label", F.coalesce("_hop", "label")).alias("label"))
+
+
 def connected_labels(members: DataFrame, group_col: str, node_col: str, work: str | None = None) -> DataFrame:
     """``node, label``: label is the smallest node id of the node's component.
 
@@ -43,9 +50,7 @@ def connected_labels(members: DataFrame, group_col: str, node_col: str, work: st
     while True:
         group_min = edges.join(labels, node_col).groupBy(group_col).agg(F.min("label").alias("label"))
         spread = edges.join(group_min, group_col).groupBy(node_col).agg(F.min("label").alias("label"))
-        hop = spread.select(F.col(node_col).alias("_via"), F.col("label").alias("_hop"))
-        jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
-            node_col, F.least("label", F.coalesce("_hop", "label")).alias("label"))
+        jumped = _jump(spread, node_col)
         flagged = jumped.join(labels.withColumnRenamed("label", "_old"), node_col).select(
             node_col, "label", (F.col("label") != F.col("_old")).alias("_changed"))
         path = f"{work}/step-{step}"
