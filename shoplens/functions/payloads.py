@@ -26,6 +26,12 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NOT_JSON, NO_MID, NO_TS = "not_json", "no_mid", "no_ts"
 
 
+# Strict JSON: no single-quoted strings or NaN/Infinity, which Spark's reader
+# accepts by default; malformed text lands in the corrupt-record column.
+JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def payload_schema(fields: list[str]) -> str:
     cols = ["mid variant", "ts variant"] + [f"`{f}` string" for f in fields] + [f"{CORRUPT} string"]
     return ", ".join(cols)
@@ -34,7 +40,7 @@ def payload_schema(fields: list[str]) -> str:
 def decode(value, fields: list[str]) -> Column:
     """Struct of the decoded payload (``mid``/``ts`` as VARIANT, the rest as STRING)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, payload_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(v, payload_schema(fields), JSON_OPTIONS)
 
 
 def is_one_object(value) -> Column:

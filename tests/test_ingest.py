@@ -17,13 +17,16 @@ def test_usable_startup_messages_and_reasons(spark):
         (7, "2025-03-10 00:00:07", '{"mid": "m", "ts": 17'),
         (8, "2025-03-10 00:00:08", '{"mid": "", "ts": 1}'),
         (9, "2025-03-10 00:00:09", '[{"mid": "m", "ts": 1}]'),
+        (10, "2025-03-10 00:00:10", "{'mid': 'm', 'ts': 1}"),
+        (11, "2025-03-10 00:00:11", '{"mid": "m", "ts": 1, "x": NaN}'),
         (1, "2025-03-10 00:00:01", " " + json.dumps(launch("mid_1", "2025-03-10 00:00:00")) + "\n"),
     ])
     typed = topics.typed_startups(raw)
     assert rows(typed, "seq", "mid", "log_type", "log_hour") == [(1, "mid_1", "startup", "00")]
     rej = topics.rejects(raw, ["uid"])
     assert rows(rej, "seq", "reason") == [(2, "no_mid"), (3, "no_mid"), (4, "no_ts"), (5, "no_ts"), (6, "not_json"),
-                                          (7, "not_json"), (8, "no_mid"), (9, "not_json")]
+                                          (7, "not_json"), (8, "no_mid"), (9, "not_json"), (10, "not_json"),
+                                          (11, "not_json")]
 
 
 def test_event_fields_are_text_as_sent(spark):
