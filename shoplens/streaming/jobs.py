@@ -174,19 +174,32 @@ def stream_dau_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- users and orders ------------------------------------------------------------------
 
+USER_BUCKETS = 64
+
+
+def user_bucket(user_id) -> F.Column:
+    """Hash bucket of a user id; user versions are partitioned by it so lookups read few buckets."""
+    return F.pmod(F.xxhash64(F.col(user_id) if isinstance(user_id, str) else user_id), F.lit(USER_BUCKETS)).cast("int")
+
+
 def start_latest_users(changes: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
     """Per micro-batch, the newest version of each user in it; readers keep the highest seq overall."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = change_src.explode_images(batch.select("seq", "arrival", "row_images"))
         v = rows.select("seq", "row_index", "arrival", change_src.field("id").alias("id"),
                         *[change_src.field(f).alias(f) for f in USER_FIELDS]).where(F.col("id").isNotNull())
-        sinks.write_batch(v, table, batch_id)
+        sinks.write_batch(v.withColumn("id_bucket", user_bucket("id")), table, batch_id, partition_by=["id_bucket"])
     users = change_src.shop_rows(changes).where((F.col("table_name") == "user_info") & F.col("event_type").isin("INSERT", "UPDATE"))
     return _run(users, handle, checkpoint, **kw)
 
 
 def read_user_versions(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_batches(spark, table).drop(sinks.BATCH_COLUMN).dropDuplicates(["seq", "row_index"])
+    """All user versions with ``id_bucket``.
+
+    A record replayed in a later micro-batch appears again; lookups take a
+    maximum by (seq, row_index), which copies do not change.
+    """
+    return sinks.read_batches(spark, table).drop(sinks.BATCH_COLUMN)
 
 
 def read_latest_users(spark: SparkSession, table: str) -> DataFrame:
@@ -378,10 +391,11 @@ def order_line_pairs(changes: DataFrame, tolerance_s: int = sale_ops.JOIN_TOLERA
 def enrich_as_of(pairs: DataFrame, versions: DataFrame, as_of: str) -> DataFrame:
     """Buyer profile from the newest user version that arrived by the later of the two arrivals."""
     t = F.greatest("o_arrival", "l_arrival")
-    p = pairs.withColumn("_t", t)
-    v = versions.select(F.col("id").alias("user_id"), F.col("seq").alias("u_seq"), F.col("row_index").alias("u_pos"),
+    p = pairs.withColumn("_t", t).withColumn("id_bucket", user_bucket("user_id"))
+    v = versions.select(F.col("id").alias("user_id"), "id_bucket", F.col("seq").alias("u_seq"), F.col("row_index").alias("u_pos"),
                         F.col("arrival").alias("u_arrival"), *USER_FIELDS)
-    cand = p.join(v, "user_id", "left").where(F.col("u_arrival").isNull() | (F.col("u_arrival") <= F.col("_t")))
+    # Joining on the bucket too lets Spark prune version partitions to the buckets of this batch's buyers.
+    cand = p.join(v, ["user_id", "id_bucket"], "left").where(F.col("u_arrival").isNull() | (F.col("u_arrival") <= F.col("_t")))
     best = F.max(F.struct("u_seq", "u_pos", "gender", "user_level", "birthday")).alias("_u")
     keys = [c for c in p.columns]
     chosen = cand.groupBy(*keys).agg(best)
