@@ -178,7 +178,7 @@ USER_BUCKETS = 64
 
 
 def user_bucket(user_id) -> F.Column:
-    """Hash bucket of a user id; user versions are partitioned by it so lookups read few buckets."""
+    """Hash bucket of an id; lookup tables are partitioned by it so a micro-batch reads few buckets."""
     return F.pmod(F.xxhash64(F.col(user_id) if isinstance(user_id, str) else user_id), F.lit(USER_BUCKETS)).cast("int")
 
 
@@ -237,7 +237,9 @@ def start_clean_orders(changes: DataFrame, table: str, rejects: str, checkpoint:
 
     With ``totals``, the hourly totals of every creation day the batch touched
     are recomputed: the days of its orders and the days their earlier
-    versions had, so an order that moves day leaves the old one.
+    versions had, so an order that moves day leaves the old one.  Earlier
+    days are looked up in a small (id, day) index partitioned by id bucket,
+    so a micro-batch reads only the buckets of its own order ids.
     """
     spark = changes.sparkSession
 
@@ -246,12 +248,16 @@ def start_clean_orders(changes: DataFrame, table: str, rejects: str, checkpoint:
         cleaned = order_ops.resolved_orders(batch).persist()
         days = set()
         if totals is not None:
-            earlier = sinks.read_batches(spark, table)
+            index = f"{table}-days-by-id"
+            keys = cleaned.select("id", user_bucket("id").alias("id_bucket"))
+            earlier = sinks.read_batches(spark, index)
             if earlier is not None:
-                moved = (earlier.where(F.col(sinks.BATCH_COLUMN) != batch_id).select("id", "create_date")
-                         .join(cleaned.select("id"), "id", "left_semi"))
+                moved = (earlier.where(F.col(sinks.BATCH_COLUMN) != batch_id)
+                         .join(keys, ["id", "id_bucket"], "left_semi"))
                 days.update(_touched_days(moved, "create_date"))
             days.update(_touched_days(cleaned, "create_date"))
+            index_rows = cleaned.select("id", "create_date", user_bucket("id").alias("id_bucket"))
+            sinks.write_batch(index_rows, index, batch_id, partition_by=["id_bucket"])
         sinks.write_batch(cleaned, table, batch_id, partition_by=["create_date"])
         sinks.write_batch(order_ops.order_rejects(batch), rejects, batch_id)
         if totals is not None:

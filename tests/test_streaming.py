@@ -159,3 +159,24 @@ def test_stream_sale_detail_uses_buyer_version_current_at_join(spark, odd):
     expected = sorted(con.sql(sql).fetchall())
     got = rows(sj.stream_sale_detail(spark, odd, DEFAULT_AS_OF), "order_detail_id", "user_gender", "user_level")
     assert got == expected
+
+
+def test_order_moving_day_leaves_old_day_totals(spark, tmp_path):
+    from .helpers import changes
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    first = changes(spark, [(1, "2025-03-10 08:00:00", "order_info", "INSERT",
+                             [{"id": "o1", "create_time": "2025-03-10 08:00:00", "total_amount": "5"},
+                              {"id": "o2", "create_time": "2025-03-10 09:00:00", "total_amount": "7"}])])
+    second = changes(spark, [(2, "2025-03-11 08:00:00", "order_info", "INSERT",
+                              [{"id": "o1", "create_time": "2025-03-11 10:00:00", "total_amount": "6"}])])
+    table, totals, ckpt = str(tmp_path / "orders"), str(tmp_path / "totals"), str(tmp_path / "ckpt")
+    for i, batch in enumerate([first, second]):
+        batch.coalesce(1).write.parquet(str(tmp_path / f"stage{i}"))
+        src = [f for f in os.listdir(tmp_path / f"stage{i}") if f.endswith(".parquet")][0]
+        os.link(tmp_path / f"stage{i}" / src, inbox / f"db_changes-{i:03d}.parquet")
+        stream = stream_table(spark, str(inbox), "db_changes", max_files_per_trigger=1)
+        sj._finish(sj.start_clean_orders(stream, table, str(tmp_path / "rejects"), ckpt, totals))
+    got = [(str(d), h, n, str(a)) for d, h, n, a in rows(sj.read_order_hours(spark, totals))]
+    assert got == [("2025-03-10", "09", 1, "7.00"), ("2025-03-11", "10", 1, "6.00")]
