@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from . import jobs
 from .functions import payloads
 from .operators import activity, orders as order_ops, sales, users
+from .plans import dashboard, search_reports
 from .sources import changes as change_src, collector, sinks, topics
 from .sources.tables import read_table
 
@@ -39,11 +40,15 @@ def publish_routed_changes(spark: SparkSession, folder: str, out: str) -> None:
     change_src.write_topic_folders(change_src.route_change_feed(jobs.changes(spark, folder)), out)
 
 
-def publish_daily_active_devices(spark: SparkSession, folder: str, table: str, batch_id: int) -> None:
-    """Upserts first launches keyed by (log_date, mid), partitioned by log_date."""
+def publish_daily_active_devices(spark: SparkSession, folder: str, table: str, batch_id: int,
+                                 rejects: str | None = None) -> None:
+    """Upserts first launches keyed by (log_date, mid), partitioned by log_date; quarantines unusable launches."""
     launches = jobs.launches(spark, folder)
     first = activity.first_launches(launches)
     sinks.write_batch(first, table, batch_id, partition_by=["log_date"])
+    if rejects is not None:
+        raw = read_table(spark, folder, "startup_log")
+        sinks.write_batch(topics.one_per_seq(topics.rejects(raw, payloads.STARTUP_FIELDS)), rejects, batch_id)
 
 
 def publish_new_launches(spark: SparkSession, launches: DataFrame, table: str, batch_id: int) -> dict[str, int]:
@@ -115,3 +120,14 @@ def publish_alerts(spark: SparkSession, folder: str, table: str, batch_id: int,
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
     return sinks.read_keyed(spark, table, ["alert_id"], [F.desc("ts")])
+
+
+def publish_request_answers(spark: SparkSession, folder: str, out: str) -> None:
+    """Answers to the logged dashboard requests, with rejected requests and their reasons."""
+    requests = read_table(spark, folder, "dashboard_requests")
+    jobs.realtime_reports_for_requests(spark, folder).write.mode("overwrite").parquet(f"{out}/realtime")
+    jobs.sale_reports_for_requests(spark, folder).write.mode("overwrite").parquet(f"{out}/sale_detail")
+    _, realtime_rejects = dashboard.split_realtime_requests(requests)
+    _, sale_rejects = search_reports.split_sale_requests(requests)
+    sinks.write_quarantine(realtime_rejects, f"{out}/realtime_rejects")
+    sinks.write_quarantine(sale_rejects, f"{out}/sale_detail_rejects")

@@ -75,3 +75,23 @@ def test_compaction_keeps_the_resolved_table(spark, data_root, tmp_path):
     resolved = publish.read_clean_orders(spark, table)
     sinks.compact(resolved, snapshot, partition_by=["create_date"])
     assert rows(spark.read.parquet(snapshot).select(*resolved.columns)) == rows(resolved)
+
+
+def test_request_answers_and_rejects(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    out = str(tmp_path / "answers")
+    publish.publish_request_answers(spark, folder, out)
+    requests = spark.read.parquet(f"{folder}/dashboard_requests.parquet")
+    sale_requests = requests.where("endpoint = 'sale_detail'").count()
+    served = spark.read.parquet(f"{out}/sale_detail").count()
+    rejected = spark.read.parquet(f"{out}/sale_detail_rejects").count()
+    assert served + rejected == sale_requests
+    reasons = {r["reason"] for r in spark.read.parquet(f"{out}/realtime_rejects").collect()}
+    assert reasons <= {"bad_date", "unsupported_metric"} and reasons
+
+
+def test_dau_quarantine(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    publish.publish_daily_active_devices(spark, folder, str(tmp_path / "dau"), 0, str(tmp_path / "rejects"))
+    rej = spark.read.parquet(str(tmp_path / "rejects" / "batch_id=0"))
+    assert rej.count() == rej.select("seq").distinct().count() > 0
