@@ -121,6 +121,11 @@ def dau_by_area_os(spark: SparkSession, folder: str) -> DataFrame:
     return activity.dau_by_area_os(launches(spark, folder))
 
 
+def dau_by_version_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Active devices per day, app version and channel of the first launch."""
+    return activity.dau_by_version_channel(launches(spark, folder))
+
+
 def approx_dau_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of distinct active devices per day."""
     return activity.approx_dau_by_day(launches(spark, folder))
@@ -233,6 +238,11 @@ def order_amount_daily_series(spark: SparkSession, folder: str) -> DataFrame:
     return order_ops.order_amount_daily_series(orders(spark, folder))
 
 
+def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and amount per creation day and order status, since the headline amount ignores status."""
+    return order_ops.order_status_daily(orders(spark, folder))
+
+
 def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders for which no order line was ever inserted."""
     return sales.orders_without_lines(changes(spark, folder))

@@ -117,6 +117,12 @@ def dau_by_area_os(launches: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("devices")))
 
 
+def dau_by_version_channel(launches: DataFrame) -> DataFrame:
+    """Active devices per day, app version and channel of the first launch (text as sent, null its own group)."""
+    return (first_launches(launches).groupBy("log_date", "vs", "ch")
+            .agg(F.count(F.lit(1)).alias("devices")))
+
+
 def approx_dau_by_day(launches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices per day (relative std. error ``rsd``)."""
     return launches.groupBy("log_date").agg(F.approx_count_distinct("mid", rsd).cast("double").alias("approx_devices"))

@@ -102,3 +102,9 @@ def order_amount_daily_series(orders: DataFrame) -> DataFrame:
     return (spine.join(per_day, "create_date", "left").join(prev, "create_date", "left")
             .select("create_date", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
                     "order_amount", "previous_amount"))
+
+
+def order_status_daily(orders: DataFrame) -> DataFrame:
+    """Orders and amount per creation day and order status (null amounts ignored; null when none)."""
+    return orders.groupBy("create_date", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("order_amount"))
