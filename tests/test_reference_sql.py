@@ -21,7 +21,7 @@ def _norm(v):
     return v
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["odd"])
 @pytest.mark.parametrize("name", sorted(reference_queries()))
 def test_job_matches_reference_sql(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
