@@ -140,12 +140,12 @@ def approx_hourly_active_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def coupon_alerts_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """Coupon-abuse alerts over 300 s windows sliding by 10 s, one per device and minute."""
-    return alert_ops.coupon_alerts(distinct_actions(spark, folder), 300, 10)
+    return alert_ops.coupon_alerts(actions(spark, folder), 300, 10)
 
 
 def coupon_alerts_tumbling(spark: SparkSession, folder: str) -> DataFrame:
     """Coupon-abuse alerts over 5 s tumbling windows."""
-    return alert_ops.coupon_alerts(distinct_actions(spark, folder), 5, 5)
+    return alert_ops.coupon_alerts(actions(spark, folder), 5, 5)
 
 
 def coupon_alerts_by_arrival_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,10 @@ def gather_evidence(alerts: DataFrame, events: DataFrame, window_s: int, slide_s
     alert_panes = alerts.select("alert_id", "mid", F.explode(
         F.sequence(F.col("window_start_ms"), F.col("window_start_ms") + (k - 1) * pane_ms, F.lit(pane_ms))).alias("pane"))
     t = _with_time(events, time_col).withColumn("pane", bucket_start_millis("_t", pane_ms))
-    inside = alert_panes.join(t.select("mid", "pane", "ts", "seq", "evid", "uid", "itemid"), ["mid", "pane"])
+    inside = alert_panes.join(t.select("mid", "pane", "value", "ts", "seq", "evid", "uid", "itemid"), ["mid", "pane"])
+    # Equal message text counts once, as its lowest seq; copies share every decoded field.
+    inside = inside.groupBy("alert_id", "value").agg(
+        F.min("seq").alias("seq"), *[F.first(c).alias(c) for c in ("ts", "evid", "uid", "itemid")])
     ev = (inside.groupBy("alert_id")
           .agg(F.array_sort(F.collect_set(F.when(F.col("evid") == COUPON, F.col("itemid")))).alias("item_ids"),
                F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid")))).alias("_ev")))
@@ -107,8 +110,13 @@ def gather_evidence(alerts: DataFrame, events: DataFrame, window_s: int, slide_s
 def coupon_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts") -> DataFrame:
     """Alerts ``alert_id, mid, uids, item_ids, events, ts`` with ts the window end in epoch ms.
 
-    ``events`` are usable actions counted once per value text (see
-    ``sources.topics.one_per_value``).
+    ``events`` are usable actions with their ``value`` text.  Over ``ts`` they
+    may still hold replayed copies and resends: the window rule counts
+    distinct accounts, items and click windows, and the event list of an
+    alert counts each message text once, so the whole event log never has to
+    be shuffled by its text.  Over ``arrival`` pass events already counted
+    once per text (``sources.topics.one_per_value``), because a resend can
+    arrive in a later batch than its first copy.
     """
     windows = window_alerts(events, window_s, slide_s, time_col)
     alerts = one_alert_per_minute(windows, window_s)

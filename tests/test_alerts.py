@@ -98,3 +98,11 @@ def test_rings_match_union_find(spark):
         comp.setdefault(find(u), []).append(u)
     expected = sorted((u, min(comp[find(u)]), len(comp[find(u)])) for u in members)
     assert rows(rings.coupon_account_rings(df)) == expected
+
+
+def test_copies_and_resends_do_not_change_alerts(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/odd/event_log.parquet")
+    every = topics.actions(raw)
+    once = topics.actions(topics.one_per_value(raw))
+    for window_s, slide_s in [(300, 10), (5, 5)]:
+        assert rows(alerts.coupon_alerts(every, window_s, slide_s)) == rows(alerts.coupon_alerts(once, window_s, slide_s))
