@@ -113,10 +113,11 @@ def coupon_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, tim
     ``events`` are usable actions with their ``value`` text.  Over ``ts`` they
     may still hold replayed copies and resends: the window rule counts
     distinct accounts, items and click windows, and the event list of an
-    alert counts each message text once, so the whole event log never has to
-    be shuffled by its text.  Over ``arrival`` pass events already counted
-    once per text (``sources.topics.one_per_value``), because a resend can
-    arrive in a later batch than its first copy.
+    alert counts each message text once.  Over ``arrival`` pass events
+    already counted once per text (``sources.topics.one_per_value``), because
+    a resend can arrive in a later batch than its first copy.  The batch jobs
+    de-duplicate first anyway: the de-duplicated events are one shuffle that
+    every branch of this plan reuses, so the log is parsed once.
     """
     windows = window_alerts(events, window_s, slide_s, time_col)
     alerts = one_alert_per_minute(windows, window_s)
