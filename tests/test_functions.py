@@ -11,6 +11,7 @@ def one(spark, col):
 
 
 def test_mask_phone(spark):
+    # invented phone numbers for the test
     df = spark.createDataFrame([("13812341393",), ("12345",), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(mask_phone("t")).collect()]
     assert got == ["138****1393", "123****", "****", None]

@@ -7,6 +7,7 @@ from .helpers import changes, launch, ms, topic, ts
 
 
 def test_usable_startup_messages_and_reasons(spark):
+    # made-up messages for the test, several deliberately malformed
     raw = topic(spark, [
         (1, "2025-03-10 00:00:01", " " + json.dumps(launch("mid_1", "2025-03-10 00:00:00")) + "\n"),
         (2, "2025-03-10 00:00:02", "{}"),
@@ -30,6 +31,7 @@ def test_usable_startup_messages_and_reasons(spark):
 
 
 def test_event_fields_are_text_as_sent(spark):
+    # a made-up event with padded, numeric and nested values
     raw = topic(spark, [(1, "2025-03-10 00:00:01",
                          '{"mid":"m","uid":"  7","itemid":7,"pgid":{"a":1},"evid":"Coupon","ts":1741564800000}')])
     r = topics.typed_events(raw).first()

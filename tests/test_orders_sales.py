@@ -4,6 +4,7 @@ from .conftest import rows
 from .helpers import changes
 
 
+# made-up orders for the tests; the phone number is invented
 def _order(oid, created="2025-03-10 08:30:00", user="u1", amount="10.00", tel="13812341393"):
     return {"id": oid, "user_id": user, "create_time": created, "total_amount": amount, "consignee_tel": tel,
             "order_status": "1001"}
