@@ -17,9 +17,13 @@ HOURLY_METRICS = ("dau", "order_amount")
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def daily_figures(launches: DataFrame, orders: DataFrame) -> DataFrame:
-    """``day, dau, new_mid, order_amount`` for every day with launches or orders."""
-    dau = activity.dau_per_day(launches).withColumnRenamed("log_date", "day")
+def daily_figures(launches: DataFrame, orders: DataFrame, day_launches: DataFrame | None = None) -> DataFrame:
+    """``day, dau, new_mid, order_amount`` for every day with launches or orders.
+
+    ``day_launches`` may restrict the launches counted for ``dau`` to some
+    days; first days of devices always come from all ``launches``.
+    """
+    dau = activity.dau_per_day(launches if day_launches is None else day_launches).withColumnRenamed("log_date", "day")
     new = activity.new_devices_by_day(launches).select(F.col("log_date").alias("day"), F.col("new_devices").alias("new_mid"))
     amount = order_ops.order_amount_by_day(orders).select(F.col("create_date").alias("day"), "order_amount")
     return dau.join(new, "day", "full_outer").join(amount, "day", "full_outer")
@@ -52,7 +56,13 @@ def split_realtime_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def realtime_reports_for_requests(requests: DataFrame, launches: DataFrame, orders: DataFrame) -> DataFrame:
     """``request_id, label, today, yesterday`` for every served realtime request."""
     served, _ = split_realtime_requests(requests)
-    figures = daily_figures(launches, orders)
+    # Only the requested days and the days before them are read: first launches
+    # and day sums depend on a day's own rows.  New devices need each device's
+    # first day over the whole input, which daily_figures computes before filtering.
+    days = served.select("day").unionByName(served.select(F.date_sub("day", 1).alias("day"))).distinct()
+    launches_needed = launches.join(days.withColumnRenamed("day", "log_date"), "log_date", "left_semi")
+    orders = orders.join(days.withColumnRenamed("day", "create_date"), "create_date", "left_semi")
+    figures = daily_figures(launches, orders, launches_needed)
     totals = served.where(F.col("endpoint") == "realtime-total").join(figures, "day", "left")
     total_rows = totals.select("request_id", F.explode(F.array(
         F.struct(F.lit("dau").alias("label"), F.coalesce(F.col("dau"), F.lit(0)).cast("decimal(28,2)").alias("today")),
@@ -60,7 +70,7 @@ def realtime_reports_for_requests(requests: DataFrame, launches: DataFrame, orde
         F.struct(F.lit("order_amount").alias("label"), F.col("order_amount").cast("decimal(28,2)").alias("today")),
     )).alias("r")).select("request_id", "r.label", "r.today", F.lit(None).cast("decimal(28,2)").alias("yesterday"))
 
-    dau_hours = activity.first_launch_hour_counts(launches).select(F.lit("dau").alias("metric"), F.col("log_date").alias("d"), "hour", "n")
+    dau_hours = activity.first_launch_hour_counts(launches_needed).select(F.lit("dau").alias("metric"), F.col("log_date").alias("d"), "hour", "n")
     amount_hours = order_ops.amount_hour_sums(orders).select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("d"), "hour", "n")
     hourly = dau_hours.select("metric", "d", "hour", F.col("n").cast("decimal(28,2)").alias("n")).unionByName(
         amount_hours.select("metric", "d", "hour", F.col("n").cast("decimal(28,2)").alias("n")))
