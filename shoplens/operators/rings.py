@@ -1,11 +1,11 @@
 """Account rings: connected components of accounts linked by shared coupon-abuse alerts.
 
 Accounts of one alert are linked through the alert itself (a star), never
-as all pairs.  Labels start as each account's own id and repeatedly take
-the smallest label among the alerts an account belongs to, followed by a
-a pointer-jumping step (label of the label), until nothing changes.  Each
-iteration's labels are written as a Parquet table below the shared
-checkpoint folder and read back, which cuts the lineage, lets a lost
+as all pairs.  Every account starts as its own representative; each round
+moves representatives to the smallest representative of their alerts and
+re-points the memberships, contracting the graph until each alert has one
+representative.  Each round's tables are written as Parquet below the
+shared checkpoint folder and read back, which cuts the lineage, lets a lost
 executor recompute at most one step, and computes every step once.
 """
 
@@ -37,31 +37,42 @@ def connected_labels(members: DataFrame, group_col: str, node_col: str, work: st
     """``node, label``: label is the smallest node id of the node's component.
 
     ``members`` lists (group, node) memberships; nodes sharing a group are
-    linked.  Intermediate tables go to ``work`` (default: a fresh folder below
-    ``spark.checkpoint.dir``); the folders of superseded steps are removed.
+    linked.  Each round every representative moves to the smallest
+    representative of its groups (then one pointer jump), memberships are
+    re-pointed to the new representatives and de-duplicated, so the graph
+    contracts round by round.  Intermediate tables go to ``work`` (default: a
+    fresh folder below ``spark.checkpoint.dir``); superseded steps are removed.
     """
     spark = members.sparkSession
     work = work or f"{shared_root(spark)}/components-{uuid.uuid4().hex[:12]}"
-    edges_path = f"{work}/members"
+    edges_path = f"{work}/edges-0"
     members.select(group_col, node_col).distinct().write.mode("overwrite").parquet(edges_path)
     edges = spark.read.parquet(edges_path)
-    labels = edges.select(node_col).distinct().withColumn("label", F.col(node_col))
-    step, previous = 0, None
+    labels_path = f"{work}/labels-0"
+    edges.select(node_col).distinct().withColumn("label", F.col(node_col)).write.mode("overwrite").parquet(labels_path)
+    labels = spark.read.parquet(labels_path)
+    step = 0
     while True:
-        group_min = edges.join(labels, node_col).groupBy(group_col).agg(F.min("label").alias("label"))
-        spread = edges.join(group_min, group_col).groupBy(node_col).agg(F.min("label").alias("label"))
-        jumped = _jump(spread, node_col)
-        flagged = jumped.join(labels.withColumnRenamed("label", "_old"), node_col).select(
-            node_col, "label", (F.col("label") != F.col("_old")).alias("_changed"))
-        path = f"{work}/step-{step}"
-        flagged.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        if previous is not None:
-            _remove(spark, previous)
-        previous, step = path, step + 1
-        labels = written.select(node_col, "label")
-        if written.where("_changed").limit(1).count() == 0:
+        group_min = edges.groupBy(group_col).agg(F.min(node_col).alias("label"))
+        parent = edges.join(group_min, group_col).groupBy(node_col).agg(F.min("label").alias("label"))
+        parent = _jump(parent, node_col).select(node_col, "label", (F.col("label") != F.col(node_col)).alias("_moved"))
+        step += 1
+        parent_path = f"{work}/parent-{step}"
+        parent.write.mode("overwrite").parquet(parent_path)
+        parent = spark.read.parquet(parent_path)
+        if parent.where("_moved").limit(1).count() == 0:
             return labels
+        moves = parent.where("_moved").select(F.col(node_col).alias("_from"), F.col("label").alias("_to"))
+        new_labels = (labels.join(moves, labels["label"] == moves["_from"], "left")
+                      .select(node_col, F.coalesce("_to", "label").alias("label")))
+        new_edges = (edges.join(moves, edges[node_col] == moves["_from"], "left")
+                     .select(group_col, F.coalesce("_to", node_col).alias(node_col)).distinct())
+        for name, df in (("labels", new_labels), ("edges", new_edges)):
+            df.write.mode("overwrite").parquet(f"{work}/{name}-{step}")
+        for old in (f"{work}/labels-{step - 1}", f"{work}/edges-{step - 1}", parent_path):
+            _remove(spark, old)
+        labels = spark.read.parquet(f"{work}/labels-{step}")
+        edges = spark.read.parquet(f"{work}/edges-{step}")
 
 
 def coupon_account_rings(alerts: DataFrame) -> DataFrame:
