@@ -182,6 +182,11 @@ def user_bucket(user_id) -> F.Column:
     return F.pmod(F.xxhash64(F.col(user_id) if isinstance(user_id, str) else user_id), F.lit(USER_BUCKETS)).cast("int")
 
 
+def buckets_of(df: DataFrame, id_col: str) -> list[int]:
+    """The id buckets present in a micro-batch: at most ``USER_BUCKETS`` small integers."""
+    return [r[0] for r in df.select(user_bucket(id_col).alias("b")).distinct().collect() if r[0] is not None]
+
+
 def start_latest_users(changes: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
     """Per micro-batch, the newest version of each user in it; readers keep the highest seq overall."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -252,7 +257,7 @@ def start_clean_orders(changes: DataFrame, table: str, rejects: str, checkpoint:
             keys = cleaned.select("id", user_bucket("id").alias("id_bucket"))
             earlier = sinks.read_batches(spark, index)
             if earlier is not None:
-                moved = (earlier.where(F.col(sinks.BATCH_COLUMN) != batch_id)
+                moved = (earlier.where((F.col(sinks.BATCH_COLUMN) != batch_id) & F.col("id_bucket").isin(buckets_of(cleaned, "id")))
                          .join(keys, ["id", "id_bucket"], "left_semi"))
                 days.update(_touched_days(moved, "create_date"))
             days.update(_touched_days(cleaned, "create_date"))
@@ -400,7 +405,6 @@ def enrich_as_of(pairs: DataFrame, versions: DataFrame, as_of: str) -> DataFrame
     p = pairs.withColumn("_t", t).withColumn("id_bucket", user_bucket("user_id"))
     v = versions.select(F.col("id").alias("user_id"), "id_bucket", F.col("seq").alias("u_seq"), F.col("row_index").alias("u_pos"),
                         F.col("arrival").alias("u_arrival"), *USER_FIELDS)
-    # Joining on the bucket too lets Spark prune version partitions to the buckets of this batch's buyers.
     cand = p.join(v, ["user_id", "id_bucket"], "left").where(F.col("u_arrival").isNull() | (F.col("u_arrival") <= F.col("_t")))
     best = F.max(F.struct("u_seq", "u_pos", "gender", "user_level", "birthday")).alias("_u")
     keys = [c for c in p.columns]
@@ -421,7 +425,8 @@ def start_sale_detail(changes: DataFrame, users_table: str, table: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        versions = read_user_versions(spark, users_table)
+        # Read only the version partitions of this batch's buyers.
+        versions = read_user_versions(spark, users_table).where(F.col("id_bucket").isin(buckets_of(batch, "user_id")))
         enriched = enrich_as_of(batch, versions, as_of)
         out = enriched.select("order_detail_id", F.col("o_id").alias("order_id"), "order_status", "create_time", "user_id",
                               "sku_id", "user_gender", "user_age", "user_level",
