@@ -3,8 +3,7 @@
 ``mid`` and ``ts`` are read as VARIANT so their JSON type can be checked
 (a device id must be a JSON string, a timestamp a JSON integer); all other
 fields are read as STRING, which keeps strings as sent and renders JSON
-numbers and nested values as their JSON text.  A corrupt-record column
-flags text that is not JSON at all.
+numbers and nested values as their JSON text.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .text import WHITESPACE
-
-CORRUPT = "_corrupt_record"
+from .timeparts import MS_PER_DAY
 
 # Payload fields of each log topic, as the app sends them.
 STARTUP_FIELDS = ["uid", "appid", "area", "os", "ch", "type", "vs"]
@@ -23,31 +21,38 @@ EVENT_FIELDS = ["uid", "appid", "area", "os", "ch", "type", "evid", "pgid", "npg
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Reasons a log message is unusable, in the order they are checked.
-NOT_JSON, NO_MID, NO_TS = "not_json", "no_mid", "no_ts"
+NOT_JSON, NO_MID, NO_TS, BAD_TS = "not_json", "no_mid", "no_ts", "bad_ts"
 
 
-# Strict JSON: no single-quoted strings or NaN/Infinity, which Spark's reader
-# accepts by default; malformed text lands in the corrupt-record column.
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
-                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Strict JSON: no single-quoted strings or NaN/Infinity, which Spark's reader accepts by default.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+LAST_DAY = 2_932_896  # 9999-12-31, in days since 1970
 
 
 def payload_schema(fields: list[str]) -> str:
-    cols = ["mid variant", "ts variant"] + [f"`{f}` string" for f in fields] + [f"{CORRUPT} string"]
-    return ", ".join(cols)
+    return ", ".join(["mid variant", "ts variant"] + [f"`{f}` string" for f in fields])
+
+
+def between_brackets(value: Column) -> Column:
+    """The text as first element of a JSON array of two.
+
+    A JSON reader stops after the first value of a text.  In the array, anything
+    after the first object is an error or changes the array's length.
+    """
+    return F.concat(F.lit("["), value, F.lit(",{}]"))
 
 
 def decode(value, fields: list[str]) -> Column:
-    """Struct of the decoded payload (``mid``/``ts`` as VARIANT, the rest as STRING)."""
+    """Struct of the decoded payload (``mid``/``ts`` as VARIANT, the rest as STRING); null unless it is one object."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, payload_schema(fields), JSON_OPTIONS)
+    parsed = F.from_json(between_brackets(v), f"array<struct<{payload_schema(fields).replace(' ', ':').replace(',:', ',')}>>", JSON_OPTIONS)
+    return F.try_element_at(F.filter(F.array(parsed), lambda a: F.size(a) == 2), F.lit(1))[0]
 
 
 def is_one_object(value) -> Column:
     """Text that, without surrounding white space, starts with '{' and ends with '}'.
 
-    ``from_json`` stops at the end of the first value, so this guards against
-    trailing text after a complete object.
+    Arrays, numbers and strings are JSON too, but no messages.
     """
     v = F.btrim(F.col(value) if isinstance(value, str) else value, F.lit(WHITESPACE))
     return F.coalesce(v.startswith("{") & v.endswith("}"), F.lit(False))
@@ -58,8 +63,8 @@ def variant_type(v: Column) -> Column:
 
 
 def reject_reason(value, parsed: Column) -> Column:
-    """null for a usable message, else 'not_json', 'no_mid' or 'no_ts' (first failing check)."""
-    json_ok = is_one_object(value) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """null for a usable message, else the first failing check; 'bad_ts' is a number beyond the calendar."""
+    json_ok = is_one_object(value) & parsed.isNotNull()
     mid_ok = F.coalesce(
         (variant_type(parsed["mid"]) == "STRING") & (F.variant_get(parsed["mid"], "$", "string") != ""),
         F.lit(False),
@@ -69,6 +74,7 @@ def reject_reason(value, parsed: Column) -> Column:
         F.when(~json_ok, F.lit(NOT_JSON))
         .when(~mid_ok, F.lit(NO_MID))
         .when(~ts_ok, F.lit(NO_TS))
+        .when(F.abs(ts_millis(parsed) / MS_PER_DAY) > LAST_DAY, F.lit(BAD_TS))
     )
 
 

@@ -19,7 +19,7 @@ def _col(c) -> Column:
 
 def utc_date_of_millis(ms) -> Column:
     """Epoch milliseconds -> UTC calendar date."""
-    return F.date_from_unix_date(F.floor(_col(ms) / MS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(ms) / MS_PER_DAY).try_cast("int"))
 
 
 def utc_hour_of_millis(ms) -> Column:

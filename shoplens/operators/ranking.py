@@ -12,11 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Adds ``name``: the row's 1-based position in ``order`` (a total order)."""
+    """Adds ``name``: the row's 1-based position in ``order``.
+
+    The rows numbered within their range are stored once in the shared work
+    folder; counts and positions both come from that table, so they agree.
+    """
+    spark = df.sparkSession
     ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    folder = new_work_dir(spark, "positions")
+    ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))).write.parquet(folder)
+    local = spark.read.schema(ranged.withColumn("_local", F.lit(1)).schema).parquet(folder)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_part")

@@ -63,6 +63,8 @@ def publish_new_launches(spark: SparkSession, launches: DataFrame, table: str, b
     before, after = Observation("before"), Observation("after")
     counted = launches.observe(before, F.count(F.lit(1)).alias("launches"))
     existing = sinks.read_batches(spark, table)
+    if existing is not None:  # a rerun replaces its own batch, so that is not "seen before"
+        existing = existing.where(F.col(sinks.BATCH_COLUMN) != batch_id)
     fresh = counted if existing is None else activity.drop_seen_devices(counted, activity.seen_devices(existing))
     fresh = fresh.observe(after, F.count(F.lit(1)).alias("launches"))
     sinks.write_batch(activity.first_launches(fresh), table, batch_id, partition_by=["log_date"])

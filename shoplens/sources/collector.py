@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.payloads import is_one_object
+from ..functions.payloads import between_brackets, is_one_object
 from ..functions.timeparts import epoch_millis, utc_date_of_timestamp
 
 ROUTED_COLUMNS = ["post_seq", "topic", "ts", "value"]
@@ -27,7 +27,8 @@ def enable_last_key_wins(spark: SparkSession) -> None:
 def stamp_posts(posts: DataFrame) -> DataFrame:
     """Posts with ``ok``, ``topic``, ``ts`` and stamped ``value`` (null for rejects)."""
     enable_last_key_wins(posts.sparkSession)
-    v = F.try_parse_json(F.col("body"))
+    both = F.try_parse_json(between_brackets(F.col("body")))
+    v = F.when(F.size(F.try_variant_get(both, "$", "array<variant>")) == 2, F.try_variant_get(both, "$[0]", "variant"))
     ok = is_one_object("body") & v.isNotNull()
     ts = epoch_millis("received_at")
     obj = F.try_variant_get(v, "$", "map<string,variant>")

@@ -29,15 +29,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(batch_path(path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All batches of a keyed table with their ``batch_id``; None when nothing was written."""
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """All batches of a keyed table with their ``batch_id``.
+
+    ``schema`` names all columns, ``batch_id`` included; with it, a table that
+    has no rows yet reads as empty.  Without it, that gives None.
+    """
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
     try:
         return reader.parquet(f"{path}/{BATCH_COLUMN}=*")
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None if schema is None else spark.createDataFrame([], schema)
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
@@ -47,12 +53,12 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column])
 
 
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], prefer: Sequence[Column],
-               columns: Sequence[str] | None = None) -> DataFrame | None:
+               columns: Sequence[str] | None = None, schema: str | None = None) -> DataFrame | None:
     """Resolved keyed table: one row per key across all written batches.
 
     ``prefer`` orders candidate rows of one key; the later batch wins ties.
     """
-    rows = read_batches(spark, path)
+    rows = read_batches(spark, path, schema)
     if rows is None:
         return None
     resolved = newest_per_key(rows, keys, [*prefer, F.col(BATCH_COLUMN).desc()])

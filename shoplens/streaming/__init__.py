@@ -11,6 +11,7 @@ from .jobs import (
     stream_collect_app_logs,
     stream_coupon_alerts_sliding,
     stream_coupon_alerts_tumbling,
+    stream_coupon_window_evidence,
     stream_daily_active_devices,
     stream_dau_hourly_counts,
     stream_latest_users,
@@ -22,6 +23,7 @@ from .jobs import (
 
 __all__ = [
     "stream_clean_orders", "stream_collect_app_logs", "stream_coupon_alerts_sliding", "stream_coupon_alerts_tumbling",
+    "stream_coupon_window_evidence",
     "stream_daily_active_devices", "stream_dau_hourly_counts", "stream_latest_users", "stream_order_totals",
     "stream_realtime_totals", "stream_route_change_feed", "stream_sale_detail",
 ]

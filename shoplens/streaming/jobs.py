@@ -3,11 +3,14 @@
 Outputs are keyed tables written batch by batch (``sources.sinks``): each
 micro-batch overwrites its own ``batch_id`` folder, so a batch replayed after
 a failure rewrites itself and a restart from the checkpoint neither loses
-nor repeats rows.  Readers resolve every key to its preferred row.  Where
-Spark's own state is needed (first launch per day, windowed alerts, the
-order-line join, replay de-duplication) it is bounded by an event-time
-watermark equal to the job's lateness limit; in seq order arrival never
-decreases, so such watermarks drop nothing the lateness rule keeps.
+nor repeats rows.  Readers resolve every key to its preferred row.
+
+No job keeps event-time state in the stream, so one device with a wrong clock
+cannot make Spark drop the records of others, and nothing is lost by being late
+for a watermark.  What a micro-batch needs of earlier ones (events of open
+windows, partners of an order line, records already routed) is read from stored
+tables that are partitioned so that a batch reads only the hours or days it is
+about.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timeparts import epoch_millis, utc_date_of_timestamp
+from ..functions.timeparts import bucket_start_millis, epoch_millis, utc_date_of_timestamp
 from ..operators import activity, alerts as alert_ops, orders as order_ops, sales as sale_ops
 from ..operators.users import USER_FIELDS
 from ..session import new_work_dir
@@ -27,8 +30,7 @@ from .sources import stream_table
 
 DAU_LATENESS_S = 600
 ALERT_LATENESS_S = 10
-JOIN_WATERMARK = "1 minute"
-REPLAY_WATERMARK = "1 hour"
+HOUR_MS = 3_600_000
 
 
 # --- running ------------------------------------------------------------------
@@ -73,22 +75,24 @@ def stream_collect_app_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- change feed routing -----------------------------------------------------------
 
-def routed_change_stream(changes: DataFrame) -> DataFrame:
-    """Published change rows with replayed records dropped.
+def start_route_change_feed(changes: DataFrame, out_path: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Route each record once, however late it comes.
 
-    Copies of a record share ``seq`` and ``arrival``; de-duplicating on both
-    with an arrival watermark keeps the state to the last hour of the feed.
+    A replayed record has the ``seq`` and arrival of the first copy, so it is
+    recognised in the stored list of routed records of its arrival day.
     """
-    kept = change_src.shop_rows(changes).withColumn("topic", change_src.topic_of(F.col("table_name"), F.col("event_type")))
-    kept = (kept.where(F.col("topic").isNotNull()).select("seq", "topic", "event_type", "arrival", "row_images")
-            .withWatermark("arrival", REPLAY_WATERMARK).dropDuplicates(["seq", "arrival"]))
-    return change_src.explode_images(kept).select(*change_src.ROUTED_COLUMNS)
-
+    spark = changes.sparkSession
 
-def start_route_change_feed(changes: DataFrame, out_path: str, checkpoint: str, **kw) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out_path, batch_id, partition_by=["topic"])
-    return _run(routed_change_stream(changes), handle, checkpoint, **kw)
+        routed = change_src.routed_rows(batch).withColumn("arrival_date", utc_date_of_timestamp("arrival")).persist()
+        seen = sinks.read_batches(spark, f"{out_path}-seen", "seq bigint, arrival_date date, batch_id int")
+        earlier = seen.where((F.col(sinks.BATCH_COLUMN) != batch_id) & F.col("arrival_date").isin(_touched_days(routed, "arrival_date")))
+        fresh = routed.join(earlier, ["seq", "arrival_date"], "left_anti").persist()
+        sinks.write_batch(fresh.select("seq", "arrival_date").distinct(), f"{out_path}-seen", batch_id, partition_by=["arrival_date"])
+        sinks.write_batch(fresh.select(*change_src.ROUTED_COLUMNS), out_path, batch_id, partition_by=["topic"])
+        fresh.unpersist()
+        routed.unpersist()
+    return _run(changes, handle, checkpoint, **kw)
 
 
 def stream_route_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,21 +103,9 @@ def stream_route_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- daily active devices ------------------------------------------------------------
 
-def timely_launches(startup: DataFrame, lateness_s: int = DAU_LATENESS_S) -> DataFrame:
-    """Usable launches arriving at most ``lateness_s`` after their ts, with an event-time watermark."""
-    l = topics.launches(startup)
-    l = l.where(F.unix_micros("arrival") - F.col("ts") * 1000 <= lateness_s * 1_000_000)
-    return l.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", f"{lateness_s} seconds")
-
-
-def first_launch_updates(startup: DataFrame) -> DataFrame:
-    """Running first launch per (UTC day, device); update mode emits a row whenever it improves."""
-    l = timely_launches(startup)
-    first = F.min(F.struct("ts", "seq", *activity.LAUNCH_FIELDS)).alias("_f")
-    agg = l.groupBy(F.window("event_time", "1 day").alias("day"), "mid").agg(first)
-    return agg.select(utc_date_of_timestamp(F.col("day.start")).alias("log_date"), "mid",
-                      *[F.col(f"_f.{c}").alias(c) for c in activity.LAUNCH_FIELDS],
-                      F.col("_f.ts").alias("ts"), F.col("_f.seq").alias("seq"))
+def timely(rows: DataFrame, lateness_s: int) -> DataFrame:
+    """Rows that arrived at most ``lateness_s`` after their own ``ts``; no other row has a say in it."""
+    return rows.where(F.unix_micros("arrival") - F.col("ts") * 1000 <= lateness_s * 1_000_000)
 
 
 def _touched_days(batch: DataFrame, date_col: str) -> list:
@@ -134,16 +126,16 @@ def refresh_dau_hours(spark: SparkSession, table: str, hourly: str, days: list,
 
 def start_daily_active_devices(startup: DataFrame, table: str, checkpoint: str, hourly: str | None = None,
                                **kw) -> StreamingQuery:
-    """Upserts improved first launches; with ``hourly``, also re-emits the hourly counts of touched days."""
+    """Upserts each micro-batch's first launches, of which readers keep the earliest; with ``hourly``, also re-emits the hourly counts of touched days."""
     spark = startup.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = activity.first_launches(timely(topics.launches(batch), DAU_LATENESS_S)).persist()
         sinks.write_batch(batch, table, batch_id, partition_by=["log_date"])
         if hourly is not None:
             refresh_dau_hours(spark, table, hourly, _touched_days(batch, "log_date"), batch_id)
         batch.unpersist()
-    return _run(first_launch_updates(startup), handle, checkpoint, output_mode="update", **kw)
+    return _run(startup, handle, checkpoint, **kw)
 
 
 def read_daily_active_devices(spark: SparkSession, table: str) -> DataFrame:
@@ -175,6 +167,7 @@ def stream_dau_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- users and orders ------------------------------------------------------------------
 
 USER_BUCKETS = 64
+USER_STORE = "seq bigint, row_index int, arrival timestamp, id string, " + "".join(f"{f} string, " for f in USER_FIELDS) + "id_bucket int, batch_id int"
 
 
 def user_bucket(user_id) -> F.Column:
@@ -204,11 +197,11 @@ def read_user_versions(spark: SparkSession, table: str) -> DataFrame:
     A record replayed in a later micro-batch appears again; lookups take a
     maximum by (seq, row_index), which copies do not change.
     """
-    return sinks.read_batches(spark, table).drop(sinks.BATCH_COLUMN)
+    return sinks.read_batches(spark, table, USER_STORE).drop(sinks.BATCH_COLUMN)
 
 
 def read_latest_users(spark: SparkSession, table: str) -> DataFrame:
-    rows = sinks.read_keyed(spark, table, ["id"], [F.desc("seq"), F.desc("row_index")])
+    rows = sinks.read_keyed(spark, table, ["id"], [F.desc("seq"), F.desc("row_index")], schema=USER_STORE)
     return rows.select("id", *USER_FIELDS, "seq")
 
 
@@ -316,50 +309,120 @@ def stream_realtime_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- coupon alerts -------------------------------------------------------------------
 
-def timely_events(events: DataFrame, lateness_s: int = ALERT_LATENESS_S) -> DataFrame:
-    """Usable events at most ``lateness_s`` late, one per value text, with an event-time watermark."""
-    a = topics.actions(events)
-    a = a.where(F.unix_micros("arrival") - F.col("ts") * 1000 <= lateness_s * 1_000_000)
-    a = a.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", f"{lateness_s} seconds")
-    return a.dropDuplicates(["value", "event_time"])
+EVENT_STORE = "seq bigint, arrival timestamp, value string, mid string, uid string, evid string, itemid string, ts bigint, ts_hour bigint, batch_id int"
+CLOCK = "latest timestamp, batch_id int"
+ALERTS = "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint, batch_id int"
+EVIDENCE = "mid string, window_start timestamp, coupon_accounts bigint, coupon_events bigint, clicks bigint, alert boolean, ts_hour bigint, batch_id int"
+
+
+def _store_events(batch: DataFrame, store: str, batch_id: int) -> None:
+    """Keep the usable, timely events of a micro-batch by the hour of their ``ts``."""
+    kept = timely(topics.actions(batch), ALERT_LATENESS_S).select(
+        "seq", "arrival", "value", "mid", "uid", "evid", "itemid", "ts", F.floor(F.col("ts") / HOUR_MS).alias("ts_hour"))
+    sinks.write_batch(kept, store, batch_id, partition_by=["ts_hour"])
 
 
-def window_evidence_stream(events: DataFrame, window_s: int, slide_s: int) -> DataFrame:
-    """Per (window, device): coupon accounts and items, click count and the timed event list."""
-    e = timely_events(events)
-    is_coupon = F.col("evid") == alert_ops.COUPON
-    return (e.groupBy(F.window("event_time", f"{window_s} seconds", f"{slide_s} seconds").alias("w"), "mid")
-            .agg(F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
-                 F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("item_ids"),
-                 F.count_if(F.col("evid") == alert_ops.CLICK).alias("clicks"),
-                 F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))).alias("_ev")))
+def _stored_events(spark: SparkSession, store: str, since_ms: int | None, before_ms: int | None, upto_batch: int | None = None) -> DataFrame:
+    """Stored events with ``ts`` in a range; only the hours of the range are read."""
+    events = sinks.read_batches(spark, store, EVENT_STORE)
+    if since_ms is not None:
+        events = events.where((F.col("ts_hour") >= since_ms // HOUR_MS) & (F.col("ts") >= since_ms))
+    if before_ms is not None:
+        events = events.where((F.col("ts_hour") <= before_ms // HOUR_MS) & (F.col("ts") < before_ms))
+    return events if upto_batch is None else events.where(F.col(sinks.BATCH_COLUMN) <= upto_batch)
+
+
+def _closed_before(spark: SparkSession, clock: str, upto_batch: int | None = None) -> int | None:
+    """The minute (epoch ms) before which no window can change any more, by the topic's arrival clock."""
+    seen = sinks.read_batches(spark, clock, CLOCK)
+    seen = seen if upto_batch is None else seen.where(F.col(sinks.BATCH_COLUMN) <= upto_batch)
+    latest = seen.agg(epoch_millis(F.max("latest")).alias("ms")).first()["ms"]
+    return None if latest is None else (latest - ALERT_LATENESS_S * 1000) // 60_000 * 60_000
+
+
+def _alerts_between(events: DataFrame, since_ms: int | None, before_ms: int | None, window_s: int, slide_s: int) -> DataFrame:
+    """Alerts of the windows that end in a range of whole minutes."""
+    windows = alert_ops.window_alerts(events, window_s, slide_s)
+    end = F.col("window_start_ms") + window_s * 1000
+    if since_ms is not None:
+        windows = windows.where(end >= since_ms)
+    if before_ms is not None:
+        windows = windows.where(end < before_ms)
+    alerts = alert_ops.one_alert_per_minute(windows, window_s)
+    return alert_ops.gather_evidence(alerts, events, window_s, slide_s, "ts").select(*alert_ops.ALERT_COLUMNS)
 
 
 def start_coupon_alerts(events: DataFrame, table: str, checkpoint: str, window_s: int = 300, slide_s: int = 10,
                         **kw) -> StreamingQuery:
-    """Closed windows only (append mode), so a written alert is never withdrawn."""
+    """Writes an alert once the arrival clock has passed its minute by the lateness limit, so it is never withdrawn.
+
+    Events wait in ``<table>-events``.  Arrival never decreases along the topic,
+    so an event that would still count for a closed window cannot come any more.
+    """
+    spark = events.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ts = epoch_millis(F.col("w.end"))
-        alerts = (batch.where((F.size("uids") >= 3) & (F.col("clicks") == 0))
-                  .select(alert_ops.alert_key("mid", ts).alias("alert_id"), "mid", F.array_sort("uids").alias("uids"),
-                          F.array_sort("item_ids").alias("item_ids"),
-                          F.transform(F.array_sort("_ev"), lambda e: e["evid"]).alias("events"), ts.alias("ts")))
-        sinks.write_batch(alerts, table, batch_id)
-    return _run(window_evidence_stream(events, window_s, slide_s), handle, checkpoint, **kw)
+        batch = batch.persist()
+        _store_events(batch, f"{table}-events", batch_id)
+        sinks.write_batch(batch.agg(F.max("arrival").alias("latest")), f"{table}-clock", batch_id)
+        since, before = (_closed_before(spark, f"{table}-clock", b) for b in (batch_id - 1, batch_id))
+        if before is not None and (since is None or before > since):
+            first = None if since is None else since - window_s * 1000
+            stored = _stored_events(spark, f"{table}-events", first, before, batch_id)
+            sinks.write_batch(_alerts_between(stored, since, before, window_s, slide_s), table, batch_id)
+        batch.unpersist()
+    return _run(events, handle, checkpoint, **kw)
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
-    rows = sinks.read_keyed(spark, table, ["alert_id"], [F.desc("ts")])
-    if rows is None:
-        return spark.createDataFrame([], "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint")
-    return rows.select(*alert_ops.ALERT_COLUMNS)
+    """The alerts written so far: those of closed windows."""
+    return sinks.read_keyed(spark, table, ["alert_id"], [F.desc("ts")], schema=ALERTS).select(*alert_ops.ALERT_COLUMNS)
+
+
+def read_alerts_at_end(spark: SparkSession, table: str, window_s: int = 300, slide_s: int = 10) -> DataFrame:
+    """All alerts of a topic that has ended: the written ones and those of windows still open."""
+    since = _closed_before(spark, f"{table}-clock")
+    first = None if since is None else since - window_s * 1000
+    rest = _alerts_between(_stored_events(spark, f"{table}-events", first, None), since, None, window_s, slide_s)
+    return read_alerts(spark, table).unionByName(rest)
 
 
 def _stream_alerts(spark: SparkSession, folder: str, window_s: int, slide_s: int, label: str) -> DataFrame:
     work = new_work_dir(spark, label)
     table = f"{work}/alerts"
     _finish(start_coupon_alerts(stream_table(spark, folder, "event_log"), table, f"{work}/checkpoint", window_s, slide_s))
-    return read_alerts(spark, table)
+    return read_alerts_at_end(spark, table, window_s, slide_s)
+
+
+def start_coupon_window_evidence(events: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Keeps the coupon and click evidence of every 5-second window current.
+
+    Each micro-batch works out anew the windows that its events fall in, from
+    the stored events of those hours; the newest row of a window counts.
+    """
+    spark = events.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _store_events(batch, f"{table}-events", batch_id)
+        stored = sinks.read_batches(spark, f"{table}-events", EVENT_STORE).where(F.col(sinks.BATCH_COLUMN) <= batch_id)
+        own = stored.where(F.col(sinks.BATCH_COLUMN) == batch_id).select("ts_hour", "mid", bucket_start_millis("ts", 5000).alias("start")).distinct()
+        hours = [r[0] for r in own.select("ts_hour").distinct().collect()]  # as many as one micro-batch spans
+        touched = (stored.where(F.col("ts_hour").isin(hours)).withColumn("start", bucket_start_millis("ts", 5000))
+                   .join(own, ["ts_hour", "mid", "start"], "left_semi").dropDuplicates(["value"]))
+        found = alert_ops.coupon_window_evidence(touched).withColumn("ts_hour", F.floor(epoch_millis("window_start") / HOUR_MS))
+        sinks.write_batch(found, table, batch_id, partition_by=["ts_hour"])
+    return _run(events, handle, checkpoint, **kw)
+
+
+def read_coupon_window_evidence(spark: SparkSession, table: str) -> DataFrame:
+    return sinks.read_keyed(spark, table, ["mid", "window_start"], [], schema=EVIDENCE).drop("ts_hour")
+
+
+def stream_coupon_window_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Coupon and click evidence per device and 5-second window, maintained from the event topic."""
+    work = new_work_dir(spark, "window-evidence")
+    _finish(start_coupon_window_evidence(stream_table(spark, folder, "event_log"), f"{work}/evidence", f"{work}/checkpoint"))
+    return read_coupon_window_evidence(spark, f"{work}/evidence")
 
 
 def stream_coupon_alerts_sliding(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,18 +448,36 @@ def _line_side(changes: DataFrame) -> DataFrame:
                     F.col("seq").alias("l_seq"), F.col("row_index").alias("l_pos"), F.col("arrival").alias("l_arrival"))
 
 
-def order_line_pairs(changes: DataFrame, tolerance_s: int = sale_ops.JOIN_TOLERANCE_S) -> DataFrame:
-    """Stream-stream inner join of order and line images within ``tolerance_s`` of arrival.
+ORDER_STORE = ("o_id string, order_status string, create_time string, user_id string, dt date, o_seq bigint, o_pos int, "
+               "o_arrival timestamp, hour bigint, batch_id int")
+LINE_STORE = ("order_detail_id string, order_id string, sku_id string, sku_name string, order_price string, l_seq bigint, l_pos int, "
+              "l_arrival timestamp, hour bigint, batch_id int")
+SALE_STORE = ("order_detail_id string, order_id string, order_status string, create_time string, user_id string, sku_id string, "
+              "user_gender string, user_age int, user_level string, sku_price decimal(18,2), sku_name string, dt date, "
+              "l_seq bigint, l_pos int, o_seq bigint, o_pos int, batch_id int")
+
 
-    Both sides carry arrival watermarks, so Spark drops an order or line
-    from join state once no partner can arrive within the tolerance.
+def _store_and_pair(batch: DataFrame, table: str, batch_id: int, tolerance_s: int = sale_ops.JOIN_TOLERANCE_S) -> DataFrame:
+    """Store a micro-batch's order and line images, and join them with all partners within ``tolerance_s`` of arrival.
+
+    Images are stored by arrival hour.  A record pairs with partners of its own
+    hours, so a batch reads few of them, and one that comes hours late still
+    finds its partner.
     """
-    o = _order_side(changes).withWatermark("o_arrival", JOIN_WATERMARK)
-    l = _line_side(changes).withWatermark("l_arrival", JOIN_WATERMARK)
-    cond = ((F.col("o_id") == F.col("order_id"))
-            & (F.col("l_arrival") >= F.col("o_arrival") - F.expr(f"INTERVAL {tolerance_s} SECONDS"))
-            & (F.col("l_arrival") <= F.col("o_arrival") + F.expr(f"INTERVAL {tolerance_s} SECONDS")))
-    return o.join(l, cond, "inner")
+    spark, hours = batch.sparkSession, set()
+    hour = lambda c: F.floor(epoch_millis(c) / HOUR_MS)
+    for side, name, at in ((_order_side(batch), "orders", "o_arrival"), (_line_side(batch), "lines", "l_arrival")):
+        rows = side.withColumn("hour", hour(at)).persist()
+        sinks.write_batch(rows, f"{table}-{name}", batch_id, partition_by=["hour"])
+        hours |= {r[0] + d for r in rows.select("hour").distinct().collect() for d in (-1, 0, 1)}
+        rows.unpersist()
+    near = lambda name, schema: (sinks.read_batches(spark, f"{table}-{name}", schema)
+                                 .where((F.col(sinks.BATCH_COLUMN) <= batch_id) & F.col("hour").isin(sorted(hours))).drop("hour"))
+    o = near("orders", ORDER_STORE).withColumnRenamed(sinks.BATCH_COLUMN, "o_batch")
+    l = near("lines", LINE_STORE).withColumnRenamed(sinks.BATCH_COLUMN, "l_batch")
+    gap = F.abs(F.unix_micros("l_arrival") - F.unix_micros("o_arrival"))
+    pairs = o.join(l, (F.col("o_id") == F.col("order_id")) & (gap <= tolerance_s * 1_000_000))
+    return pairs.where((F.col("o_batch") == batch_id) | (F.col("l_batch") == batch_id)).drop("o_batch", "l_batch")
 
 
 def enrich_as_of(pairs: DataFrame, versions: DataFrame, as_of: str) -> DataFrame:
@@ -424,7 +505,7 @@ def start_sale_detail(changes: DataFrame, users_table: str, table: str, checkpoi
     spark = changes.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _store_and_pair(batch, table, batch_id).persist()
         # Read only the version partitions of this batch's buyers.
         versions = read_user_versions(spark, users_table).where(F.col("id_bucket").isin(buckets_of(batch, "user_id")))
         enriched = enrich_as_of(batch, versions, as_of)
@@ -434,13 +515,20 @@ def start_sale_detail(changes: DataFrame, users_table: str, table: str, checkpoi
                               "l_seq", "l_pos", "o_seq", "o_pos")
         sinks.write_batch(out, table, batch_id, partition_by=["dt"])
         batch.unpersist()
-    return _run(order_line_pairs(changes), handle, checkpoint, **kw)
+    return _run(changes, handle, checkpoint, **kw)
 
 
 def read_sale_detail(spark: SparkSession, table: str) -> DataFrame:
-    rows = sinks.read_keyed(spark, table, ["order_detail_id"],
-                            [F.desc("l_seq"), F.desc("l_pos"), F.desc("o_seq"), F.desc("o_pos")])
-    return rows.select(*sale_ops.SALE_COLUMNS)
+    """One row per line whose newest image joined the newest image of its order; replaced images give no row."""
+    def newest(name: str, schema: str, key: str, seq: str, pos: str) -> DataFrame:
+        images = sinks.read_batches(spark, f"{table}-{name}", schema)
+        return images.groupBy(key).agg(F.max(F.struct(seq, pos)).alias("_n")).select(key, f"_n.{seq}", f"_n.{pos}")
+
+    rows = sinks.read_keyed(spark, table, ["order_detail_id", "l_seq", "l_pos", "o_seq", "o_pos"], [], schema=SALE_STORE)
+    lines = newest("lines", LINE_STORE, "order_detail_id", "l_seq", "l_pos")
+    orders = newest("orders", ORDER_STORE, "o_id", "o_seq", "o_pos").withColumnRenamed("o_id", "order_id")
+    return (rows.join(lines, ["order_detail_id", "l_seq", "l_pos"], "left_semi")
+            .join(orders, ["order_id", "o_seq", "o_pos"], "left_semi").select(*sale_ops.SALE_COLUMNS))
 
 
 def stream_sale_detail(spark: SparkSession, folder: str, as_of: str = sale_ops.DEFAULT_AS_OF) -> DataFrame:

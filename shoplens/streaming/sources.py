@@ -20,7 +20,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    """A Kafka topic as the raw topic envelope: ``seq`` (offset), ``topic_partition``, ``arrival``, ``value``.
+    """A Kafka topic as the raw topic envelope: ``seq`` (partition and offset), ``topic_partition``, ``arrival``, ``value``.
 
     Offsets order records only within a partition, so producers should key
     records by entity id.  Needs the Spark Kafka connector on the classpath.
@@ -29,5 +29,5 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
 
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("offset").alias("seq"), F.col("partition").alias("topic_partition"),
+    return raw.select((F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias("seq"), F.col("partition").alias("topic_partition"),
                       F.col("timestamp").alias("arrival"), F.col("value").cast("string").alias("value"))

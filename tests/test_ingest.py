@@ -1,5 +1,6 @@
 import json
 
+from shoplens.functions import payloads
 from shoplens.sources import changes as change_src, collector, topics
 
 from .conftest import rows
@@ -76,3 +77,11 @@ def test_route_change_feed(spark):
                                                         (3, 2, "order_detail"), (4, 0, "user")]
     rec = routed.where("seq = 3 and row_index = 1").first()["record"]
     assert rec == {"id": "l2", "x": None}
+
+
+def test_two_objects_in_one_message_and_times_beyond_the_calendar_are_rejected(spark):
+    raw = topic(spark, [(1, "2025-03-10 08:00:00", launch("m", "2025-03-10 08:00:00")),
+                        (2, "2025-03-10 08:00:00", '{"mid": "m", "ts": 1} {"b": 2}'), (3, "2025-03-10 08:00:00", '{"mid": "m", "ts": 1}}'),
+                        (4, "2025-03-10 08:00:00", '{"mid": "m", "ts": 1},{"b": 2}'), (5, "2025-03-10 08:00:00", '{"mid": "m", "ts": 1741600000000000000}')])
+    assert rows(topics.typed_startups(raw), "seq") == [(1,)]
+    assert rows(topics.rejects(raw, payloads.STARTUP_FIELDS), "seq", "reason") == [(2, "not_json"), (3, "not_json"), (4, "not_json"), (5, "bad_ts")]

@@ -78,7 +78,7 @@ def _timely_distinct(actions):
 def test_stream_tumbling_alerts_equal_batch(spark, tmp_path, odd):
     table = str(tmp_path / "alerts")
     _two_phase(spark, tmp_path, odd, "event_log", lambda s, c: sj.start_coupon_alerts(s, table, c, 5, 5))
-    got = sj.read_alerts(spark, table)
+    got = sj.read_alerts_at_end(spark, table, 5, 5)
     a = topics.actions(spark.read.parquet(f"{odd}/event_log.parquet"))
     timely = _timely_distinct(a)
     expected = alerts.coupon_alerts(timely, 5, 5)
@@ -88,7 +88,7 @@ def test_stream_tumbling_alerts_equal_batch(spark, tmp_path, odd):
 def test_stream_sliding_alerts_equal_batch(spark, tmp_path, odd):
     table = str(tmp_path / "alerts")
     _two_phase(spark, tmp_path, odd, "event_log", lambda s, c: sj.start_coupon_alerts(s, table, c, 300, 10))
-    got = sj.read_alerts(spark, table)
+    got = sj.read_alerts_at_end(spark, table, 300, 10)
     a = topics.actions(spark.read.parquet(f"{odd}/event_log.parquet"))
     timely = _timely_distinct(a)
     assert rows(got) == rows(alerts.coupon_alerts(timely, 300, 10))
