@@ -71,6 +71,8 @@ class KneserNey:
             n = [max(1.0, float((counts == c).sum())) for c in (1, 2, 3, 4)]
             y = n[0] / (n[0] + 2 * n[1])
             cut = np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [0.95, 1.95, 2.95])
+            if len(self.levels) == ORDER - 1:  # seen once: only its own document vouches for it
+                cut[0] = 1.0
             taken = np.minimum(cut[np.minimum(counts, 3).astype(int) - 1], counts)
             contexts, where = np.unique(grams >> BITS, return_inverse=True)
             total = np.bincount(where, weights=counts)
