@@ -25,7 +25,9 @@ from shoplens.llm.words import slices
 MARK = "▁".encode()  # stands for a space in pieces
 CACHED_CHUNKS = 300_000
 #: Between two chunks, no piece can begin in one and end in the other (checked for each model).
-CHUNKS = re.compile(rb" *[^ \n]+|\n| +")
+CHUNKS = re.compile(rb" *(?:[A-Za-z]|\xc3[\x80-\xbf])+(?=[!-/:-@\[-`{-~])| *[^ \n]+|\n| +")
+#: What a piece must not hold for that: a space after something else, a line feed, or a sign after a letter.
+INNER_BORDER = re.compile("[^▁]▁|\n|[A-Za-zÀ-ÿ][!-/:-@\\[-`{-~]")
 
 
 class CharacterMap:
@@ -68,11 +70,12 @@ class PieceEncoder:
         self.rules, self.map = spec.normalizer_spec, CharacterMap(spec.normalizer_spec.precompiled_charsmap)
         byte = re.compile(r"<0x[0-9A-F]{2}>")
         self.widths = np.array([1 if p.type == p.BYTE and byte.fullmatch(p.piece) else len(p.piece.encode()) for p in spec.pieces], np.int64)
-        inner = re.compile("[^▁]▁|\n")
         plain = not self.map.units and self.rules.escape_whitespaces and not self.rules.remove_extra_whitespaces and self.rules.add_dummy_prefix
         self.by_chunk = (plain and spec.trainer_spec.byte_fallback and not spec.trainer_spec.treat_whitespace_as_suffix
-                         and not any(p.type == p.USER_DEFINED or p.type == p.NORMAL and inner.search(p.piece) for p in spec.pieces))
+                         and not any(p.type == p.USER_DEFINED or p.type == p.NORMAL and INNER_BORDER.search(p.piece) for p in spec.pieces))
         self.end, self.chunks = self.library.eos_id(), {}
+        self.widths[self.end] = 0  # the end id stands for no text
+        self.decimals = [str(i) for i in range(len(self.widths))]
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the source position where it begins."""
@@ -133,7 +136,7 @@ class PieceEncoder:
     def spans(self, text: bytes, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """First and last-plus-one original byte of each piece; the end id has an empty span at the end."""
         shown, source = self.normalise(text)
-        ends = np.cumsum(np.where(np.array(ids) == self.end, 0, self.widths[ids]))
+        ends = np.cumsum(self.widths[np.array(ids)])
         if not len(shown) == ends[-1]:
             raise ValueError("the pieces do not cover the normalised text")
         bounds = source[np.concatenate([[0], ends])]
@@ -194,7 +197,7 @@ def encoded_digests(docs: DataFrame, model_file: str) -> DataFrame:
         import zlib
 
         return [pa.array([len(i) for i in ids], pa.int64()),
-                pa.array([sha(" ".join(map(str, i)).encode()) for i in ids]),
+                pa.array([sha(" ".join(map(encoder.decimals.__getitem__, i)).encode()) for i in ids]),
                 pa.array([sha(encoder.library.decode(i).encode()) for i in ids]),
                 pa.array([zlib.crc32(np.concatenate(encoder.spans(t, i)).astype("<u4").tobytes()) for t, i in zip(texts, ids)], pa.int64())]
 
