@@ -11,6 +11,8 @@ All of it is column expressions and joins, evaluated inside Spark.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,13 +55,14 @@ def paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     leaves = nodes.select("tree_id", F.col("parent_id").alias("node_id")).distinct().withColumn("replied", F.lit(True))
     reach = stored(nodes.join(parents, ["tree_id", "parent_id"], "left").join(leaves, ["tree_id", "node_id"], "left").select(
         "tree_id", "node_id", F.when(F.col("known"), F.col("parent_id")).alias("up"), F.array("step").alias("steps"), F.col("replied").isNull().alias("leaf")), "replies")
-    waiting = None
-    while (left := reach.where("up is not null").count()) and left != waiting:
-        waiting = left
-        above = reach.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("higher"), F.col("steps").alias("before"))
-        reach = stored(reach.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "node_id", F.col("higher").alias("up"), F.concat(F.coalesce("before", F.array().cast(above.schema["before"].dataType)), "steps").alias("steps"), "leaf"), "replies")
-    whole = reach.where("leaf and up is null")
+    done, waiting, before = [reach.where("up is null")], reach.where("up is not null"), None
+    while (left := waiting.count()) and left != before:  # only unfinished paths are joined again
+        before = left
+        above = reduce(DataFrame.unionAll, [*done, waiting]).select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("higher"), F.col("steps").alias("first"))
+        longer = stored(waiting.join(above, ["tree_id", "up"]).select(
+            "tree_id", "node_id", F.col("higher").alias("up"), F.concat("first", "steps").alias("steps"), "leaf"), "replies")
+        done, waiting = [*done, longer.where("up is null")], longer.where("up is not null")
+    whole = reduce(DataFrame.unionAll, done).where("leaf")
     ranked = whole.withColumn("rank", F.row_number().over(Window.partitionBy("tree_id").orderBy("steps")))
     ranked = ranked if best is None else ranked.where(F.col("rank") <= best)
     return ranked.select("tree_id", F.col("node_id").alias("leaf"), F.col("steps.node").alias("path"), "rank")
