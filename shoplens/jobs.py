@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import activity, alerts as alert_ops, orders as order_ops, quality, rings, sales, search, users
+from .operators import activity, alerts as alert_ops, funnel, orders as order_ops, quality, retention, rings, sales, search, users
 from .plans import dashboard, search_reports
 from .sources import changes as change_src, collector, topics
 from .sources.tables import read_table
@@ -79,6 +79,11 @@ def route_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return change_src.route_change_feed(changes(spark, folder))
 
 
+def current_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of every shop table, rebuilt from inserts, updates and deletes."""
+    return change_src.current_shop_tables(changes(spark, folder))
+
+
 # --- activity -----------------------------------------------------------------
 
 def daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +141,17 @@ def approx_hourly_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     return activity.approx_hourly_active_devices(launches(spark, folder), actions(spark, folder))
 
 
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the devices first seen on each day that are active again on each later day."""
+    return retention.device_retention(launches(spark, folder))
+
+
+def app_visits(spark: SparkSession, folder: str, gap_minutes: int = retention.VISIT_GAP_MINUTES) -> DataFrame:
+    """Each device's launches and actions grouped into visits without a longer pause."""
+    opened = topics.launches(topics.one_per_value(read_table(spark, folder, "startup_log")))
+    return retention.app_visits(opened, distinct_actions(spark, folder), gap_minutes)
+
+
 # --- alerts -------------------------------------------------------------------
 
 def coupon_alerts_sliding(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +189,11 @@ def coupon_account_rings(spark: SparkSession, folder: str) -> DataFrame:
     return rings.coupon_account_rings(coupon_alerts_sliding(spark, folder))
 
 
+def coupon_ring_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each ring of coupon-abusing accounts has ordered, to choose which to block first."""
+    return rings.coupon_ring_orders(coupon_alerts_sliding(spark, folder), orders(spark, folder))
+
+
 def approx_coupon_accounts_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of coupon-taking accounts per device and day."""
     return alert_ops.approx_coupon_accounts_per_device(actions(spark, folder))
@@ -271,6 +292,11 @@ def sale_detail_plain_join(spark: SparkSession, folder: str, as_of: str = AS_OF)
     return sales.sale_detail_plain_join(changes(spark, folder), as_of)
 
 
+def item_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item: accounts that viewed it, put it in the cart afterwards, and ordered it."""
+    return funnel.item_purchase_funnel(actions(spark, folder), sale_detail_plain_join(spark, folder))
+
+
 def pair_orders_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per 5 s arrival batch: order-line pairs, orders without lines, lines without orders."""
     return sales.pair_orders_per_batch(changes(spark, folder))

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_root
+from ..session import new_work_dir, shared_root
 
 
 def _remove(spark: SparkSession, path: str) -> None:
@@ -81,3 +81,23 @@ def coupon_account_rings(alerts: DataFrame) -> DataFrame:
     labels = connected_labels(members, "alert_id", "uid")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_size"))
     return labels.join(sizes, "label").select("uid", F.col("label").alias("ring_id"), F.col("ring_size").cast("bigint"))
+
+
+def coupon_ring_orders(alerts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Accounts, alerts, devices and orders of each ring.
+
+    The narrow alerts are stored first, as both the rings and the figures read
+    them.  Orders are summed per buyer before they meet the rings.
+    """
+    spark = alerts.sparkSession
+    path = new_work_dir(spark, "ring-alerts")
+    alerts.select("alert_id", "mid", "uids").write.parquet(path)
+    alerts = spark.read.parquet(path)
+    rings = coupon_account_rings(alerts).select("uid", "ring_id")
+    flagged = (alerts.select("mid", F.element_at("uids", 1).alias("uid")).join(rings, "uid")
+               .groupBy("ring_id").agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices")))
+    bought = orders.groupBy(F.col("user_id").alias("uid")).agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount"))
+    totals = rings.join(bought, "uid", "left").groupBy("ring_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count("orders").alias("buyers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.sum("amount").cast("decimal(28,2)").alias("order_amount"))
+    return totals.join(flagged, "ring_id").select("ring_id", "accounts", "alerts", "devices", "buyers", "orders", "order_amount")

@@ -40,6 +40,14 @@ def publish_routed_changes(spark: SparkSession, folder: str, out: str) -> None:
     change_src.write_topic_folders(change_src.route_change_feed(jobs.changes(spark, folder)), out)
 
 
+def publish_shop_tables(spark: SparkSession, folder: str, out: str) -> None:
+    """Current rows of each shop table in its own folder below ``out``/tables; images without an id are quarantined."""
+    feed = jobs.changes(spark, folder)
+    change_src.current_shop_tables(feed).write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/tables")
+    rejects = change_src.table_images(feed).where(F.col("reason").isNotNull()).select("seq", "row_index", "table_name", "reason")
+    sinks.write_quarantine(rejects.dropDuplicates(["seq", "row_index"]), f"{out}/rejects")
+
+
 def publish_daily_active_devices(spark: SparkSession, folder: str, table: str, batch_id: int,
                                  rejects: str | None = None) -> None:
     """Upserts first launches keyed by (log_date, mid), partitioned by log_date; quarantines unusable launches."""

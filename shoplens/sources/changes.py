@@ -68,6 +68,21 @@ def route_change_feed(changes: DataFrame) -> DataFrame:
     return routed_rows(changes, dedupe=True)
 
 
+def table_images(changes: DataFrame) -> DataFrame:
+    """Every row image of the shop's tables with its ``id``; ``reason`` is set where that is missing."""
+    rows = shop_rows(changes).where(F.col("table_name").isNotNull() & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+    images = explode_images(rows.select("seq", "executed_at", "table_name", "event_type", "row_images")).withColumn("id", field("id"))
+    return images.withColumn("reason", F.when(F.coalesce(F.col("id"), F.lit("")) == "", F.lit("no_id")))
+
+
+def current_shop_tables(changes: DataFrame) -> DataFrame:
+    """The current row of every id of every shop table: the change that ran last decides, a delete removes the row."""
+    ran = F.struct("executed_at", "seq", "row_index")
+    last = F.max_by(F.struct("event_type", "record", "seq", "executed_at"), ran).alias("_last")
+    rows = table_images(changes).where(F.col("reason").isNull()).groupBy("table_name", "id").agg(last)
+    return rows.where(F.col("_last.event_type") != "DELETE").select("table_name", "id", "_last.record", "_last.seq", "_last.executed_at")
+
+
 def write_topic_folders(routed: DataFrame, path: str) -> None:
     """Each topic's records as JSON objects of text values, with arrival and seq, one folder per topic."""
     out = routed.select("topic", "seq", "arrival", "row_index", F.to_json("record").alias("value"))
