@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import activity, alerts as alert_ops, funnel, orders as order_ops, quality, retention, rings, sales, search, users
-from .plans import dashboard, search_reports
-from .sources import changes as change_src, collector, topics
+from .plans import dashboard, responses, search_reports
+from .sources import changes as change_src, collector, sinks, topics
 from .sources.tables import read_table
 
 DEFAULT_DAY = "2025-03-10"
@@ -347,3 +347,12 @@ def rank_sale_hits(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, key
 def sale_reports_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to every logged search request: total, shares and page ids."""
     return search_reports.sale_reports_for_requests(read_table(spark, folder, "dashboard_requests"), sale_rows(spark, folder))
+
+
+def dashboard_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON document for every logged dashboard request, answered from tables stored by day."""
+    return responses.dashboard_responses(
+        read_table(spark, folder, "dashboard_requests"),
+        sinks.stored_by_day(activity.first_launches(launches(spark, folder)), "log_date", "active-devices"),
+        sinks.stored_by_day(orders(spark, folder), "create_date", "orders"),
+        sinks.stored_by_day(sale_rows(spark, folder), "dt", "sales"))

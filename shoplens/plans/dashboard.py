@@ -29,6 +29,14 @@ def daily_figures(launches: DataFrame, orders: DataFrame, day_launches: DataFram
     return dau.join(new, "day", "full_outer").join(amount, "day", "full_outer")
 
 
+def hourly_figures(launches: DataFrame, orders: DataFrame) -> DataFrame:
+    """``metric, d, hour, n``: first launches and order amounts of each hour that has any."""
+    value = F.col("n").cast("decimal(28,2)").alias("n")
+    dau = activity.first_launch_hour_counts(launches).select(F.lit("dau").alias("metric"), F.col("log_date").alias("d"), "hour", value)
+    amount = order_ops.amount_hour_sums(orders).select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("d"), "hour", value)
+    return dau.unionByName(amount)
+
+
 def realtime_total(launches: DataFrame, orders: DataFrame, day: str) -> DataFrame:
     """Three rows: 'dau', 'new_mid', 'order_amount' for ``day`` (counts 0 when absent, amount null)."""
     d = F.to_date(F.lit(day))
@@ -70,10 +78,7 @@ def realtime_reports_for_requests(requests: DataFrame, launches: DataFrame, orde
         F.struct(F.lit("order_amount").alias("label"), F.col("order_amount").cast("decimal(28,2)").alias("today")),
     )).alias("r")).select("request_id", "r.label", "r.today", F.lit(None).cast("decimal(28,2)").alias("yesterday"))
 
-    dau_hours = activity.first_launch_hour_counts(launches_needed).select(F.lit("dau").alias("metric"), F.col("log_date").alias("d"), "hour", "n")
-    amount_hours = order_ops.amount_hour_sums(orders).select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("d"), "hour", "n")
-    hourly = dau_hours.select("metric", "d", "hour", F.col("n").cast("decimal(28,2)").alias("n")).unionByName(
-        amount_hours.select("metric", "d", "hour", F.col("n").cast("decimal(28,2)").alias("n")))
+    hourly = hourly_figures(launches_needed, orders)
     hour_req = served.where(F.col("endpoint") == "realtime-hour").select(
         "request_id", "metric", "day", F.explode(F.transform(F.sequence(F.lit(0), F.lit(23)),
                                                              lambda h: F.lpad(h.cast("string"), 2, "0"))).alias("hour"))

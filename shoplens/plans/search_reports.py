@@ -16,6 +16,7 @@ from ..functions.text import tokens
 from ..operators.search import age_band, share
 
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+SPREAD = 64
 
 
 def split_sale_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,36 +35,57 @@ def split_sale_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return served, rejected
 
 
-def request_hits(served: DataFrame, sales: DataFrame) -> DataFrame:
-    """``request_id, order_detail_id, user_gender, user_age`` for every (request, hit) pair."""
-    req_tok = served.where(F.size("kw") > 0).select("request_id", "day", F.size("kw").alias("n_kw"), F.explode("kw").alias("token"))
-    days = served.select(F.col("day").alias("dt")).distinct()
+def with_search(served: DataFrame) -> DataFrame:
+    """Adds ``search``: equal for requests that look for the same words on the same day."""
+    return served.withColumn("search", F.concat_ws("\n", F.col("day").cast("string"), F.array_sort("kw")))
+
+
+def search_hits(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """``search, depth, order_detail_id, user_gender, user_age`` for every hit of each distinct search.
+
+    ``depth`` is the last position that a request of the search asks for.
+    """
+    searches = requests.where(F.size("kw") > 0).groupBy("search", "day").agg(
+        F.first("kw").alias("kw"), F.max(F.col("page") * F.col("size")).alias("depth"))
+    words = searches.select("search", "day", "depth", F.size("kw").alias("n_kw"), F.explode("kw").alias("token"))
+    days = requests.select(F.col("day").alias("dt")).distinct()
     sale_tok = (sales.join(days, "dt", "left_semi")
                 .select("order_detail_id", F.col("dt").alias("day"), "user_gender", "user_age",
                         F.explode(F.array_distinct(tokens("sku_name"))).alias("token")))
-    cand = sale_tok.join(req_tok, ["day", "token"])
-    matched = cand.groupBy("request_id", "order_detail_id", "user_gender", "user_age", "n_kw").agg(F.count(F.lit(1)).alias("m"))
+    matched = (sale_tok.join(words, ["day", "token"])
+               .groupBy("search", "depth", "order_detail_id", "user_gender", "user_age", "n_kw").agg(F.count(F.lit(1)).alias("m")))
     return matched.where(F.col("m") == F.col("n_kw")).drop("m", "n_kw")
 
 
+def first_hits(hits: DataFrame) -> DataFrame:
+    """The hits of each search up to its ``depth``, with their ``position`` by line id.
+
+    A popular search is first cut down in ``SPREAD`` parts, so that no task
+    sorts all of its hits.
+    """
+    part = F.pmod(F.xxhash64("order_detail_id"), F.lit(SPREAD))
+    place = lambda *keys: F.row_number().over(Window.partitionBy("search", *keys).orderBy("order_detail_id"))
+    near = hits.select("search", "depth", "order_detail_id", part.alias("part")).withColumn("place", place("part"))
+    ranked = near.where(F.col("place") <= F.col("depth")).withColumn("position", place())
+    return ranked.where(F.col("position") <= F.col("depth")).select("search", "order_detail_id", "position")
+
+
 def sale_reports_for_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
-    served, _ = split_sale_requests(requests)
-    hits = request_hits(served, sales)
+    """Total, shares and page ids for every served search request; equal searches are worked out once."""
+    served = with_search(split_sale_requests(requests)[0])
+    hits = search_hits(served, sales)
     band = age_band(F.col("user_age"))
-    counts = hits.groupBy("request_id").agg(
+    counts = hits.groupBy("search").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("user_gender") == "M").alias("m"), F.count_if(F.col("user_gender") == "F").alias("f"),
         F.count_if(band == "under_20").alias("b1"), F.count_if(band == "20_to_29").alias("b2"),
         F.count_if(band == "30_and_over").alias("b3"))
-    # Deepest row any request asks for; bounds the per-request top-k below.
-    deepest = served.agg(F.max(F.col("page") * F.col("size")).alias("k")).first()["k"] or 0
-    ranked = hits.withColumn("position", F.row_number().over(Window.partitionBy("request_id").orderBy("order_detail_id")))
-    top = ranked.where(F.col("position") <= deepest)
-    paged = (top.join(served.select("request_id", "page", "size"), "request_id")
-             .where((F.col("position") > (F.col("page") - 1) * F.col("size")) & (F.col("position") <= F.col("page") * F.col("size")))
+    last = F.col("page") * F.col("size")
+    paged = (first_hits(hits).join(served.select("search", "request_id", "page", "size"), "search")
+             .where((F.col("position") > last - F.col("size")) & (F.col("position") <= last))
              .groupBy("request_id")
              .agg(F.array_sort(F.collect_list(F.struct("position", "order_detail_id"))).alias("_p")))
-    out = served.select("request_id").join(counts, "request_id", "left").join(paged, "request_id", "left")
+    out = served.select("request_id", "search").join(counts, "search", "left").join(paged, "request_id", "left")
     t = F.coalesce(F.col("total"), F.lit(0))
     return out.select(
         "request_id", t.cast("bigint").alias("total"),

@@ -137,6 +137,7 @@ def publish_request_answers(spark: SparkSession, folder: str, out: str) -> None:
     requests = read_table(spark, folder, "dashboard_requests")
     jobs.realtime_reports_for_requests(spark, folder).write.mode("overwrite").parquet(f"{out}/realtime")
     jobs.sale_reports_for_requests(spark, folder).write.mode("overwrite").parquet(f"{out}/sale_detail")
+    jobs.dashboard_responses(spark, folder).write.mode("overwrite").parquet(f"{out}/responses")
     _, realtime_rejects = dashboard.split_realtime_requests(requests)
     _, sale_rejects = search_reports.split_sale_requests(requests)
     sinks.write_quarantine(realtime_rejects, f"{out}/realtime_rejects")

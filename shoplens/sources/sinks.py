@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..session import new_work_dir
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -79,6 +81,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def stored_by_day(df: DataFrame, day: str, label: str) -> DataFrame:
+    """``df`` written below the shared work folder, partitioned by ``day``, and read back.
+
+    Days are gathered into few files, large ones into several.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.hint("rebalance", day).write.partitionBy(day).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_quarantine(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -1,8 +1,11 @@
 """Plan checks: no Python UDFs or cartesian products, filters reach the scan, top-k stays bounded."""
 
+import re
+
 import pytest
 
 from shoplens import jobs
+from shoplens.plans import search_reports
 
 BATCH_JOBS = ["daily_active_devices", "dau_hourly_comparison", "coupon_alerts_sliding", "sale_detail_table",
               "sale_search_page", "realtime_reports_for_requests", "sale_reports_for_requests", "dau_dedup_counts",
@@ -43,8 +46,19 @@ def test_page_is_a_bounded_top_k(spark, data_root):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_request_pages_are_limited_before_the_shuffle(spark, data_root):
-    df = jobs.sale_reports_for_requests(spark, f"{data_root}/sf0.001")
-    df.collect()
-    plan = _plan(df)
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+def _operators(df):
+    """The plan's operators in order, with their depth."""
+    return re.findall(r"^([ :+*-]*\w+)", _plan(df), re.M)
+
+
+def test_request_pages_are_cut_in_parts_before_the_shuffle(spark, data_root):
+    """A popular search is ranked in parts first, and a deep page of one request changes no plan."""
+    sales = jobs.sale_rows(spark, f"{data_root}/sf0.001")
+    schema = "request_id long, endpoint string, req_date string, keyword string, start_page int, page_size int"
+    near = [(1, "sale_detail", "2025-03-10", "red", 1, 5)]
+    deep = near + [(2, "sale_detail", "2025-03-10", "red", 60, 60)]
+    few, many = (search_reports.sale_reports_for_requests(spark.createDataFrame(r, schema), sales) for r in (near, deep))
+    assert _operators(few) == _operators(many)
+    windows = [line for line in _plan(many).splitlines() if "Window [row_number()" in line]
+    assert len(windows) == 2 and "[search" in windows[0] and "part#" not in windows[0] and "part#" in windows[1], windows
+    assert few.first() == many.where("request_id = 1").first()
