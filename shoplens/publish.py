@@ -10,7 +10,7 @@ batch, so a rerun after a failure is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import jobs
@@ -21,6 +21,26 @@ from .sources import changes as change_src, collector, sinks, topics
 from .sources.tables import read_table
 
 
+#: Keyed tables: their key, the order in which rows of one key are preferred, and their partition columns.
+KEYED_TABLES = {
+    "daily_active_devices": (["log_date", "mid"], ["ts asc", "seq asc"], ["log_date"]),
+    "clean_orders": (["id"], ["_seq desc"], ["create_date"]),
+    "latest_users": (["id"], ["seq desc"], []),
+    "sale_detail": (["order_detail_id"], [], ["dt"]),
+    "alerts": (["alert_id"], ["ts desc"], []),
+}
+
+
+def _key_and_order(name: str) -> tuple[list[str], list[Column]]:
+    keys, order, _ = KEYED_TABLES[name]
+    return keys, [F.desc(c) if way == "desc" else F.asc(c) for c, way in map(str.split, order)]
+
+
+def compact_table(spark: SparkSession, table: str, name: str) -> int | None:
+    """Compacts the stored table of kind ``name`` (see ``KEYED_TABLES``); its reader then skips replaced rows."""
+    return sinks.compact(spark, table, *_key_and_order(name), partition_by=KEYED_TABLES[name][2])
+
+
 def publish_collected_logs(spark: SparkSession, folder: str, out: str) -> None:
     """Raw archive per receive date, routed topic envelopes per topic, rejected posts."""
     collector.run_collector(read_table(spark, folder, "log_posts"), out)
@@ -80,7 +100,7 @@ def publish_new_launches(spark: SparkSession, launches: DataFrame, table: str, b
 
 
 def read_daily_active_devices(spark: SparkSession, table: str) -> DataFrame:
-    rows = sinks.read_keyed(spark, table, ["log_date", "mid"], [F.asc("ts"), F.asc("seq")])
+    rows = sinks.read_keyed(spark, table, *_key_and_order("daily_active_devices"))
     return rows.select(*activity.DAU_COLUMNS)
 
 
@@ -92,7 +112,7 @@ def publish_clean_orders(spark: SparkSession, folder: str, table: str, rejects:
 
 
 def read_clean_orders(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_keyed(spark, table, ["id"], [F.desc("_seq")]).select(*order_ops.ORDER_COLUMNS)
+    return sinks.read_keyed(spark, table, *_key_and_order("clean_orders")).select(*order_ops.ORDER_COLUMNS)
 
 
 def publish_latest_users(spark: SparkSession, folder: str, table: str, batch_id: int) -> None:
@@ -100,7 +120,7 @@ def publish_latest_users(spark: SparkSession, folder: str, table: str, batch_id:
 
 
 def read_latest_users(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_keyed(spark, table, ["id"], [F.desc("seq")]).select(*users.USER_COLUMNS)
+    return sinks.read_keyed(spark, table, *_key_and_order("latest_users")).select(*users.USER_COLUMNS)
 
 
 def publish_sale_detail(spark: SparkSession, folder: str, table: str, batch_id: int, as_of: str = sales.DEFAULT_AS_OF,
@@ -119,7 +139,7 @@ def publish_sale_detail(spark: SparkSession, folder: str, table: str, batch_id:
 
 def read_sale_detail(spark: SparkSession, table: str) -> DataFrame:
     """Newest row per line id; rows carry no version, so the later batch wins."""
-    return sinks.read_keyed(spark, table, ["order_detail_id"], []).select(*sales.SALE_COLUMNS)
+    return sinks.read_keyed(spark, table, *_key_and_order("sale_detail")).select(*sales.SALE_COLUMNS)
 
 
 def publish_alerts(spark: SparkSession, folder: str, table: str, batch_id: int, sliding: bool = True) -> None:
@@ -129,7 +149,7 @@ def publish_alerts(spark: SparkSession, folder: str, table: str, batch_id: int,
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_keyed(spark, table, ["alert_id"], [F.desc("ts")])
+    return sinks.read_keyed(spark, table, *_key_and_order("alerts"))
 
 
 def publish_request_answers(spark: SparkSession, folder: str, out: str) -> None:

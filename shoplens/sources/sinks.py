@@ -2,8 +2,9 @@
 
 An upsert writes one batch of rows into its own ``batch_id=N`` folder with
 overwrite, so replaying a batch rewrites only itself.  Readers resolve each
-key to its preferred row (for instance the highest ``seq``) across batches;
-``compact`` rewrites the resolved table into a fresh snapshot folder.
+key to its preferred row (for instance the highest ``seq``) across batches.
+``compact`` stores the resolved rows in a ``compacted=N`` folder beside the
+batches; readers then take it in place of all batches up to N.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from ..session import new_work_dir
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT = "compacted"
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -31,21 +33,39 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(batch_path(path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """All batches of a keyed table with their ``batch_id``.
+def last_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last batch that a finished snapshot of the table covers."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOT}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
 
-    ``schema`` names all columns, ``batch_id`` included; with it, a table that
-    has no rows yet reads as empty.  Without it, that gives None.
-    """
-    reader = spark.read.option("basePath", path)
+
+def _read_folders(spark: SparkSession, folders: str, base: str, schema: str | None) -> DataFrame | None:
+    reader = spark.read.option("basePath", base)
     if schema is not None:
         reader = reader.schema(schema)
     try:
-        return reader.parquet(f"{path}/{BATCH_COLUMN}=*")
+        return reader.parquet(folders)
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return None if schema is None else spark.createDataFrame([], schema)
+        return None
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The last snapshot and all later batches of a keyed table, with their ``batch_id``.
+
+    ``schema`` names all columns, ``batch_id`` included; with it, a table that
+    has no rows yet reads as empty.  Without it, that gives None.
+    """
+    rows = _read_folders(spark, f"{path}/{BATCH_COLUMN}=*", path, schema)
+    covered = last_snapshot(spark, path)
+    if covered is not None:
+        snapshot = f"{path}/{SNAPSHOT}={covered}"
+        kept = _read_folders(spark, snapshot, snapshot, schema)
+        if kept is not None:
+            rows = kept if rows is None else kept.unionByName(rows.where(F.col(BATCH_COLUMN) > covered))
+    return spark.createDataFrame([], schema) if rows is None and schema is not None else rows
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
@@ -67,12 +87,20 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], prefer: Sequ
     return resolved.select(*(columns or [c for c in rows.columns if c != BATCH_COLUMN]))
 
 
-def compact(resolved: DataFrame, snapshot_path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a resolved keyed table as a fresh snapshot folder."""
-    writer = resolved.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(snapshot_path)
+def compact(spark: SparkSession, path: str, keys: Sequence[str], prefer: Sequence[Column], partition_by: Sequence[str] = ()) -> int | None:
+    """Store the preferred row of each key, so that readers skip the batches written so far.
+
+    Returns the last batch covered, or None for a table without rows.  The
+    covered folders stay as they are, for readers that have already begun;
+    writing one of them again no longer changes what is read.
+    """
+    rows = read_batches(spark, path)
+    through = None if rows is None else rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if through is None or through == last_snapshot(spark, path):
+        return through
+    resolved = newest_per_key(rows.where(F.col(BATCH_COLUMN) <= through), keys, [*prefer, F.col(BATCH_COLUMN).desc()])
+    resolved.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/{SNAPSHOT}={through}")
+    return through
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -3,7 +3,10 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from shoplens import jobs, publish
+from shoplens.sources import sinks
 
 from .conftest import rows
 
@@ -52,8 +55,6 @@ def test_typed_topics_and_routed_changes(spark, data_root, tmp_path):
 
 
 def test_incremental_load_keeps_first_arrival(spark, data_root, tmp_path):
-    from pyspark.sql import functions as F
-
     folder = f"{data_root}/odd"
     table = str(tmp_path / "dau_incremental")
     launches = jobs.launches(spark, folder)
@@ -66,15 +67,36 @@ def test_incremental_load_keeps_first_arrival(spark, data_root, tmp_path):
 
 
 def test_compaction_keeps_the_resolved_table(spark, data_root, tmp_path):
-    from shoplens.sources import sinks
-
     folder = f"{data_root}/odd"
-    table, snapshot = str(tmp_path / "orders"), str(tmp_path / "orders-snapshot")
-    publish.publish_clean_orders(spark, folder, table, str(tmp_path / "rejects"), 0)
-    publish.publish_clean_orders(spark, folder, table, str(tmp_path / "rejects"), 1)
-    resolved = publish.read_clean_orders(spark, table)
-    sinks.compact(resolved, snapshot, partition_by=["create_date"])
-    assert rows(spark.read.parquet(snapshot).select(*resolved.columns)) == rows(resolved)
+    table = str(tmp_path / "orders")
+    assert publish.compact_table(spark, table, "clean_orders") is None
+    for batch_id in (0, 1):
+        publish.publish_clean_orders(spark, folder, table, str(tmp_path / "rejects"), batch_id)
+    expected = rows(publish.read_clean_orders(spark, table))
+    assert expected == rows(jobs.clean_orders(spark, folder))
+    assert publish.compact_table(spark, table, "clean_orders") == 1
+    assert publish.compact_table(spark, table, "clean_orders") == 1
+    stored = sinks.read_batches(spark, table)
+    assert stored.count() == len(expected)
+    assert rows(publish.read_clean_orders(spark, table)) == expected
+
+
+def test_batches_after_a_snapshot_replace_its_rows(spark, tmp_path):
+    table = str(tmp_path / "users")
+    write = lambda batch_id, data: sinks.write_batch(spark.createDataFrame(data, "id string, seq long, name string"), table, batch_id)
+    prefer = [F.desc("seq")]
+    write(0, [("a", 1, "old"), ("b", 2, "kept")])
+    write(1, [("a", 3, "new")])
+    assert sinks.compact(spark, table, ["id"], prefer) == 1
+    write(2, [("a", 4, "newest"), ("b", 1, "late"), ("c", 5, "added")])
+    expected = [("a", 4, "newest"), ("b", 2, "kept"), ("c", 5, "added")]
+    assert rows(sinks.read_keyed(spark, table, ["id"], prefer)) == expected
+    os.mkdir(f"{table}/compacted=2")  # a snapshot that was cut off has no success mark
+    assert rows(sinks.read_keyed(spark, table, ["id"], prefer)) == expected
+    assert sinks.compact(spark, table, ["id"], prefer) == 2
+    # Covered folders are not read: rows put there afterwards stay unseen.
+    write(0, [("z", 9, "unseen")])
+    assert rows(sinks.read_keyed(spark, table, ["id"], prefer)) == expected
 
 
 def test_request_answers_and_rejects(spark, data_root, tmp_path):
