@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import activity, alerts as alert_ops, funnel, orders as order_ops, quality, retention, rings, sales, search, users
-from .plans import dashboard, responses, search_reports
+from .plans import dashboard, responses, restated, search_reports
+from .session import new_work_dir
 from .sources import changes as change_src, collector, sinks, topics
 from .sources.tables import read_table
 
@@ -356,3 +357,9 @@ def dashboard_responses(spark: SparkSession, folder: str) -> DataFrame:
         sinks.stored_by_day(activity.first_launches(launches(spark, folder)), "log_date", "active-devices"),
         sinks.stored_by_day(orders(spark, folder), "create_date", "orders"),
         sinks.stored_by_day(sale_rows(spark, folder), "dt", "sales"))
+
+
+def daily_figures_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """How the load of each arrival day revises the dashboard figures of earlier days."""
+    return restated.daily_figures_restated(read_table(spark, folder, "startup_log"), changes(spark, folder),
+                                           new_work_dir(spark, "daily-loads"))
