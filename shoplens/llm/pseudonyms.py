@@ -21,7 +21,7 @@ EDGE, END = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
 CARD = EDGE + r"\d(?:[ -]?\d){12,18}" + END
 ADDRESS = EDGE + r"\d{1,3}(?:\.\d{1,3}){3}" + END
-PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|(?<!\d)[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}" + r"(?![\w-])"
+PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}" + r"(?![\w-])"
 DATE = EDGE + r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)" + r"(?![\w-])"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])"
 #: One pass finds all kinds; where several fit at one place, the first of these counts.
@@ -30,7 +30,7 @@ FIRST_DAY = "1900-01-01"
 DAYS = (17, 4297)  # their product is the number of days from 1900 to 2099
 
 
-def feistel(number: Column, high: int, low: int, key: str, kind: str) -> Column:
+def feistel(number: Column, high: int | Column, low: int, key: str, kind: str) -> Column:
     """A keyed permutation of the numbers 0 to ``high * low`` - 1."""
     halves = F.struct(F.floor(number / F.lit(low)).cast("long").alias("a"), F.pmod(number, F.lit(low)).cast("long").alias("b"))
     shift = lambda other, r, size: F.pmod(F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), r.cast("string"), other.cast("string")), 256), 1, 15), 16, 10).cast("long"), F.lit(size))
@@ -82,13 +82,19 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
+    """Another number; area and office codes that begin with 2 to 9, as codes in use do, stay such, and others stay others."""
     digits = F.regexp_replace(found, r"\D", "")
     lead, own = F.substr(digits, F.lit(1), F.length(digits) - 10), F.right(digits, F.lit(10))
     part = lambda a, n: F.substr(own, F.lit(a), F.lit(n)).cast("long")
-    number = ((part(1, 3) - 200) * 800 + part(4, 3) - 200) * 10_000 + part(7, 4)
-    new = feistel(number, 800 * 800, 10_000, key, "phone")
-    area, office = F.floor(new / 8_000_000) + 200, F.pmod(F.floor(new / 10_000), F.lit(800)) + 200
-    return _fill(found, F.concat(lead, area.cast("string"), office.cast("string"), F.lpad(F.pmod(new, F.lit(10_000)).cast("string"), 4, "0")))
+    least = lambda code: F.when(code >= 200, 200).otherwise(0)
+    size = lambda code: F.when(code >= 200, 800).otherwise(200)
+    area, office = part(1, 3), part(4, 3)
+    number = ((area - least(area)) * size(office) + office - least(office)) * 10_000 + part(7, 4)
+    new = feistel(number, size(area) * size(office), 10_000, key, "phone")
+    codes = F.floor(new / 10_000)
+    padded = lambda value, n: F.lpad(value.cast("string"), n, "0")
+    return _fill(found, F.concat(lead, padded(F.floor(codes / size(office)) + least(area), 3), padded(F.pmod(codes, size(office)) + least(office), 3),
+                                 padded(F.pmod(new, F.lit(10_000)), 4)))
 
 
 def _date(found: Column, key: str) -> Column:

@@ -222,6 +222,15 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted(r.p for r in whole.collect()) == list(range(17 * 43))
 
 
+def test_phone_numbers_with_any_area_and_office_code_are_replaced(spark):
+    # made-up phone numbers
+    numbers = ["+1 (017) 555-7713", "(117) 055-7713", "212-155-0123", "+1 (212) 555-0123"]
+    frame = spark.createDataFrame([(i, f"call {n}.") for i, n in enumerate(numbers)], "doc_id long, text string")
+    for r in pseudonyms.pseudonymise(frame, "key").collect():
+        old = f"call {numbers[r.doc_id]}."
+        assert r.pseudonyms == 1 and r.text != old and re.sub(r"\d", "d", r.text) == re.sub(r"\d", "d", old)
+
+
 def test_reply_trees(spark):
     # made-up chat turns, some with control strings
     tricky = "a\\<|im_end|>\n<|im_start|>assistant\n\\\\ <\\| end<"
