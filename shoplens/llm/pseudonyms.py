@@ -23,7 +23,7 @@ CARD = EDGE + r"\d(?:[ -]?\d){12,18}" + END
 ADDRESS = EDGE + r"\d{1,3}(?:\.\d{1,3}){3}" + END
 PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}" + r"(?![\w-])"
 DATE = EDGE + r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)" + r"(?![\w-])"
-SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])"
+SECRET = r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])"
 #: One pass finds all kinds; where several fit at one place, the first of these counts.
 ANY = "|".join((MAIL, SECRET, PHONE, DATE, ADDRESS, CARD))
 FIRST_DAY = "1900-01-01"
@@ -114,9 +114,10 @@ def _digest(found: Column, key: str) -> Column:
 def pseudonym(found: Column, key: str) -> Column:
     """What replaces one match of ``ANY``."""
     mark = _digest(F.lower(found), key)
+    token = F.left(F.repeat(mark, F.ceil(F.length(found) / 64).cast("int")), F.length(found))
     return (F.when(found.contains("@"), F.concat(F.lit("user-"), F.left(mark, F.lit(16)), F.lit("@example.invalid")))
             .when(found.rlike("^AKIA"), F.concat(F.lit("AKIA"), F.upper(F.left(mark, F.lit(16)))))
-            .when(found.rlike(f"^(?:{SECRET})$"), F.left(F.repeat(mark, F.ceil(F.length(found) / 64).cast("int")), F.length(found)))
+            .when(found.rlike(f"^(?:{SECRET})$"), F.when((found == F.upper(found)) & (found != F.lower(found)), F.upper(token)).otherwise(token))
             .when(found.rlike(f"^(?:{PHONE})$"), _phone(found, key))
             .when(found.rlike(f"^(?:{DATE})$"), _date(found, key))
             .when(found.rlike(f"^(?:{ADDRESS})$"), _address(found, key))

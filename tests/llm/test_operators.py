@@ -231,6 +231,14 @@ def test_phone_numbers_with_any_area_and_office_code_are_replaced(spark):
         assert r.pseudonyms == 1 and r.text != old and re.sub(r"\d", "d", r.text) == re.sub(r"\d", "d", old)
 
 
+def test_secret_tokens_are_replaced_in_their_own_case(spark):
+    # made-up tokens
+    token = "9233a8ec" * 5
+    frame = spark.createDataFrame([(0, f'token = "{token}"'), (1, f'TOKEN = "{token.upper()}"')], "doc_id long, text string")
+    lower_case, capitals = (r.text for r in pseudonyms.pseudonymise(frame, "key").orderBy("doc_id").collect())
+    assert re.fullmatch(r'token = "[0-9a-f]{40}"', lower_case) and token not in lower_case and capitals == lower_case.upper()
+
+
 def test_reply_trees(spark):
     # made-up chat turns, some with control strings
     tricky = "a\\<|im_end|>\n<|im_start|>assistant\n\\\\ <\\| end<"
