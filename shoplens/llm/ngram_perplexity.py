@@ -5,8 +5,9 @@ counted by Spark over the whole corpus, one model per language.  Characters fall
 into 64 classes (letters keep their case), so a model has at most 64^4 n-grams,
 whatever the size of the corpus, and natural text uses under one in a hundred of
 them.  They are kept as sorted integer keys with their probabilities.  A document's perplexity is compared with
-the band of its language: text that is far more regular than the language
-(shouting, decorated words) or far less (noise) is rejected.
+the band of its language, whose limits follow from the measured spread: text that
+is far more regular than the language (shouting, decorated words) or far less
+(noise) is rejected.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ ORDER, BITS = 4, 6
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
-#: Width of a language's band in bits a character, below and above the median document.  A text of n
-#: characters gets SAMPLING / sqrt(n) more on both sides, as short texts vary by chance.
-BELOW, ABOVE, SAMPLING = 0.065, 2.0, 2.4
+#: Limits lie this many times as far from the median as the quartile on their side: 4 standard deviations of a normal spread.
+REACH = 6
+#: Texts are compared with those of about their length (within a factor of two) where a language has this many, else
+#: with all; the spread of all is then widened for shorter texts, whose chance variation grows as 1 / sqrt(length).
+ENOUGH = 100
 
 
 def _character_classes() -> np.ndarray:
@@ -197,8 +200,27 @@ def judge(docs: DataFrame) -> DataFrame:
     texts = texts_of(docs, "lang")
     scored = stored(texts.mapInArrow(run, "doc_id long, text_hash long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + "scored long, bits double")
                     .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), "perplexities")
-    middle = scored.where("not base_failed").groupBy(F.coalesce("lang", F.lit("")).alias("of")).agg(F.percentile_approx("bits", 0.5, 10_000).alias("middle"))
-    slack = SAMPLING / F.sqrt(F.greatest("scored", F.lit(1)))
-    inside = F.col("bits").between(F.col("middle") - BELOW - slack, F.col("middle") + ABOVE + slack)
-    return (scored.join(F.broadcast(middle), F.coalesce("lang", F.lit("")) == F.col("of"), "left")
+    length = F.floor(F.log2(F.greatest("scored", F.lit(1)))).cast("int")
+    scored = scored.withColumn("of", F.coalesce("lang", F.lit(""))).withColumn("length", length)
+    limits = perplexity_limits(scored.where("not base_failed"))
+    alike = limits.where("length is not null").drop("usual")
+    whole = limits.where("length is null").select("of", *(F.col(c).alias(f"all_{c}") for c in ("middle", "below", "above")), "usual")
+    wider = F.sqrt(F.greatest(F.lit(1.0), F.col("usual") / F.greatest("scored", F.lit(1))))
+    off = F.col("bits") - F.coalesce("middle", "all_middle")
+    inside = off.between(-F.coalesce("below", F.col("all_below") * wider), F.coalesce("above", F.col("all_above") * wider))
+    return (scored.join(F.broadcast(alike), ["of", "length"], "left").join(F.broadcast(whole), "of", "left")
             .select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"), F.pow(F.lit(2.0), "bits").alias("perplexity"), "text_hash"))
+
+
+def perplexity_limits(scored: DataFrame) -> DataFrame:
+    """Median bits a character per language ``of`` and ``length``, and how far ``below`` and ``above`` it is usual.
+
+    These follow from the quartiles of all texts, where copies of a text have one
+    vote.  A null length stands for all texts, whose median length is ``usual``.
+    """
+    texts = scored.where("bits is not null").groupBy("of", "length", "text_hash").agg(F.first("bits").alias("bits"), F.first("scored").alias("scored"))
+    q = F.col("q")
+    return (texts.rollup("of", "length")
+            .agg(F.count("*").alias("n"), F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q"), F.percentile_approx("scored", 0.5).alias("usual"))
+            .where("of is not null").where((F.col("n") >= ENOUGH) | F.col("length").isNull())
+            .select("of", "length", q[1].alias("middle"), (REACH * (q[1] - q[0])).alias("below"), (REACH * (q[2] - q[1])).alias("above"), "usual"))

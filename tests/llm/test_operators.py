@@ -119,6 +119,15 @@ def test_perplexity_bands_reject_noise(spark):
     assert kept == set(range(60))
 
 
+def test_perplexity_bands_follow_the_measured_spread(spark):
+    # made-up texts; the odd ones are laid out with bars
+    bars = [(i, " | ".join(prose(i, 400).split()), "en") for i in range(200, 210)]
+    rows = [(i, prose(i, 400), "en") for i in range(150)] + bars + [(300 + i, bars[0][1], "en") for i in range(200)]
+    verdicts = ngram_perplexity.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    kept = {r.doc_id for r in verdicts if r.kept}
+    assert len(kept & set(range(150))) >= 145 and not kept - set(range(150))
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     gram, count = np.unique(np.random.default_rng(1).integers(0, 5, (500, 4)) @ (64 ** np.arange(4)), return_counts=True)
     model = ngram_perplexity.KneserNey(gram, count)
