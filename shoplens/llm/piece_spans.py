@@ -110,9 +110,16 @@ class PieceEncoder:
         return b"".join(s for _, s in parts), np.array([p for p, s in parts for _ in s] + [at], np.int64)
 
     def encode(self, texts: list[bytes]) -> list[list[int]]:
-        """Ids of each text with the end id.  Chunks that the model treats apart are encoded once and looked up."""
-        if not self.by_chunk:
-            return [ids + [self.end] for ids in self.library.encode([t.decode() for t in texts], num_threads=1)]
+        """Ids of each text with the end id.  Chunks that the model treats apart are encoded once and looked up.
+
+        A text that itself holds the mark for spaces is encoded whole, as a piece may join the mark and a space.
+        """
+        whole = [i for i, t in enumerate(texts) if not self.by_chunk or MARK in t]
+        if whole:
+            out = dict(zip(whole, ([*ids, self.end] for ids in self.library.encode([texts[i].decode() for i in whole], num_threads=1))))
+            rest = [i for i in range(len(texts)) if i not in out]
+            out.update(zip(rest, self.encode([texts[i] for i in rest]) if rest else []))
+            return [out[i] for i in range(len(texts))]
         cut = [CHUNKS.findall(b" " + t) if t else [] for t in texts]
         new = set().union(*cut) - self.chunks.keys()
         if len(self.chunks) + len(new) > CACHED_CHUNKS:

@@ -180,6 +180,13 @@ def test_piece_encoding_and_spans(docs):
         assert b"".join(raw[a:b] for a, b in zip(r.span_start, r.span_end)) == raw
 
 
+def test_texts_with_the_mark_for_spaces_are_encoded_as_the_library_does():
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as f:
+        encoder = piece_spans.PieceEncoder(f.read())
+    texts = ["plain text", "a▁ b", "▁  x", "a ▁ ▁▁ b", "\n▁ a", "", "more text"]
+    assert encoder.encode([t.encode() for t in texts]) == [encoder.library.encode(t, add_eos=True) for t in texts]
+
+
 def test_compiled_character_map_normalises_as_the_library():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as proto
