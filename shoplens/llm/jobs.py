@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import block_names, line_quality, near_duplicates, ngram_perplexity, packing, permuted_shards, piece_spans, pseudonyms, url_rules
+from shoplens.llm import (block_names, line_quality, near_duplicates, near_vectors, ngram_perplexity, packing, permuted_shards, piece_spans, pseudonyms, token_links,
+                          url_rules, whitening)
 from shoplens.sources.tables import read_table as table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -72,3 +73,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", (F.octet_length(content) + 1).cast("long").alias("size"), F.crc32(content).alias("text_crc32"))
     return permuted_shards.shard(docs, ["doc_id", "text_crc32", "size"], shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of all embeddings along their 32 main directions, each with variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings"), components=32)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of the byte-level and the SentencePiece tokenizer in every document."""
+    return token_links.align_tokenizers(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.98."""
+    return near_vectors.near_vectors(table(spark, folder, "embeddings"), cosine=0.98)
