@@ -14,7 +14,7 @@ so no task holds the table of all pairs.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -24,12 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.piece_spans import piece_encoder
+from shoplens.llm.piece_spans import MARK, piece_encoder
 from shoplens.llm.shared import stored
 from shoplens.llm.words import slices
 
-CHUNK_BYTES = 4 << 20
-CACHED_WORDS = 400_000
+CHUNK_BYTES = 2 << 20
+#: How byte-level tokenizers cut a text before they merge bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOW = (1 << 32) - 1
 
 
@@ -43,43 +44,33 @@ def byte_of_character() -> dict[str, int]:
 class ByteEncoder:
     """Ids of whole texts by a byte-level ``tokenizers`` file; strings of special tokens count as text.
 
-    A word after a plain character and a space is always cut off there, so each
-    different word is encoded once and looked up.  Texts in which that is not
-    certain are encoded whole.
+    Where the file's merges make the ids in rising order, as is usual, these are
+    the ranks that the faster ``tiktoken`` library needs for the same result.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
-        code = byte_of_character()
-        entries = self.library.get_vocab(with_added_tokens=False)
+        rules, code = json.loads(definition), byte_of_character()
+        entries = rules["model"]["vocab"]
         self.bytes = [b""] * (max(entries.values()) + 1)
         for entry, number in entries.items():
             if all(c in code for c in entry):
                 self.bytes[number] = bytes(code[c] for c in entry)
-        self.known: dict[bytes, bytes] = {}
-        self.unsure: set[bytes] = set()
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of a space and each text, 4 bytes each."""
-        words = [t.split(b" ") for t in texts]
-        new = set().union(*words) - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            self.unsure.clear()
-            new = set().union(*words)
-        new = list(new)
-        for word, ids in zip(new, self._encode([" " + w.decode() for w in new])):
-            self.known[word] = ids
-            if not word or not (33 <= word[-1] < 127 or word[-4:].decode(errors="ignore")[-1:].isalnum()):
-                self.unsure.add(word)
-        return [b"".join(map(self.known.__getitem__, w)) if self.unsure.isdisjoint(w[:-1]) else self._encode([" " + t.decode()])[0] for t, w in zip(texts, words)]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in rules["model"]["merges"]]
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        ranked = (rules["normalizer"] is None and plain.items() <= rules["pre_tokenizer"].items() and not rules["model"].get("ignore_merges")
+                  and [entries[a + b] for a, b in merges] == list(range(256, 256 + len(merges))))
+        if ranked:
+            import tiktoken
+
+            ranks = {self.bytes[i]: i for i in range(256 + len(merges))}
+            library = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+            self.encode_one = lambda text: library.encode_to_numpy(text, disallowed_special=())
+        else:
+            from tokenizers import Tokenizer
+
+            library = Tokenizer.from_str(definition)
+            library.encode_special_tokens = True
+            self.encode_one = lambda text: library.encode(text, add_special_tokens=False).ids
 
 
 def terminal_tokens(end_a: np.ndarray, end_b: np.ndarray, start_a: np.ndarray, start_b: np.ndarray) -> np.ndarray:
@@ -112,12 +103,13 @@ class Aligner:
 
     def tokens(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids by A and by B of each text; none where a tokenizer does not give the text's bytes back."""
-        ids_a = [np.frombuffer(x, "<u4").astype(np.int64) for x in self.a.encode(texts)]
-        ids_b = [np.array(x[:-1], np.int64) for x in self.b.encode(texts)]
-        none = np.zeros(0, np.int64)
+        decoded = [t.decode() for t in texts]
+        ids_a = [np.asarray(self.a.encode_one(" " + t), np.int64) for t in decoded]
+        ids_b = [np.array(x, np.int64) for x in self.b.library.encode(decoded, num_threads=1)]
         for i, text in enumerate(texts):
-            if not text or any(b"".join(map(table.__getitem__, ids[i].tolist())) != b" " + text for table, ids in ((self.a.bytes, ids_a), (self.bytes_b, ids_b))):
-                ids_a[i] = ids_b[i] = none
+            given_back = self.b.by_chunk and MARK not in text  # such a model changes nothing but spaces
+            if not text or not given_back and b"".join(map(self.bytes_b.__getitem__, ids_b[i].tolist())) != b" " + text:
+                ids_a[i] = ids_b[i] = np.zeros(0, np.int64)
         return ids_a, ids_b
 
     def align(self, texts: list[bytes]) -> dict[str, np.ndarray | list[str]]:
