@@ -23,9 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timeparts import bucket_start_millis, epoch_millis, utc_date_of_timestamp
 from ..operators import activity, alerts as alert_ops, orders as order_ops, sales as sale_ops
+from ..operators.as_of import join_as_of
 from ..operators.users import USER_FIELDS
 from ..session import new_work_dir
 from ..sources import changes as change_src, collector, sinks, topics
+from .order_lines import FEED_LAG_S, pair_order_lines, timed_state
 from .sources import stream_table
 
 DAU_LATENESS_S = 600
@@ -435,100 +437,52 @@ def stream_coupon_alerts_tumbling(spark: SparkSession, folder: str) -> DataFrame
 
 # --- sale detail ---------------------------------------------------------------------
 
-def _order_side(changes: DataFrame) -> DataFrame:
-    imgs = order_ops.order_images(changes).where(F.col("reason").isNull())
-    return imgs.select(F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
-                       F.to_date(F.substring("create_time", 1, 10)).alias("dt"),
-                       F.col("seq").alias("o_seq"), F.col("row_index").alias("o_pos"), F.col("arrival").alias("o_arrival"))
-
-
-def _line_side(changes: DataFrame) -> DataFrame:
-    l = sale_ops.line_images(changes)
-    return l.select(F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name", "order_price",
-                    F.col("seq").alias("l_seq"), F.col("row_index").alias("l_pos"), F.col("arrival").alias("l_arrival"))
-
-
-ORDER_STORE = ("o_id string, order_status string, create_time string, user_id string, dt date, o_seq bigint, o_pos int, "
-               "o_arrival timestamp, hour bigint, batch_id int")
-LINE_STORE = ("order_detail_id string, order_id string, sku_id string, sku_name string, order_price string, l_seq bigint, l_pos int, "
-              "l_arrival timestamp, hour bigint, batch_id int")
 SALE_STORE = ("order_detail_id string, order_id string, order_status string, create_time string, user_id string, sku_id string, "
               "user_gender string, user_age int, user_level string, sku_price decimal(18,2), sku_name string, dt date, "
-              "l_seq bigint, l_pos int, o_seq bigint, o_pos int, batch_id int")
-
-
-def _store_and_pair(batch: DataFrame, table: str, batch_id: int, tolerance_s: int = sale_ops.JOIN_TOLERANCE_S) -> DataFrame:
-    """Store a micro-batch's order and line images, and join them with all partners within ``tolerance_s`` of arrival.
-
-    Images are stored by arrival hour.  A record pairs with partners of its own
-    hours, so a batch reads few of them, and one that comes hours late still
-    finds its partner.
-    """
-    spark, hours = batch.sparkSession, set()
-    hour = lambda c: F.floor(epoch_millis(c) / HOUR_MS)
-    for side, name, at in ((_order_side(batch), "orders", "o_arrival"), (_line_side(batch), "lines", "l_arrival")):
-        rows = side.withColumn("hour", hour(at)).persist()
-        sinks.write_batch(rows, f"{table}-{name}", batch_id, partition_by=["hour"])
-        hours |= {r[0] + d for r in rows.select("hour").distinct().collect() for d in (-1, 0, 1)}
-        rows.unpersist()
-    near = lambda name, schema: (sinks.read_batches(spark, f"{table}-{name}", schema)
-                                 .where((F.col(sinks.BATCH_COLUMN) <= batch_id) & F.col("hour").isin(sorted(hours))).drop("hour"))
-    o = near("orders", ORDER_STORE).withColumnRenamed(sinks.BATCH_COLUMN, "o_batch")
-    l = near("lines", LINE_STORE).withColumnRenamed(sinks.BATCH_COLUMN, "l_batch")
-    gap = F.abs(F.unix_micros("l_arrival") - F.unix_micros("o_arrival"))
-    pairs = o.join(l, (F.col("o_id") == F.col("order_id")) & (gap <= tolerance_s * 1_000_000))
-    return pairs.where((F.col("o_batch") == batch_id) | (F.col("l_batch") == batch_id)).drop("o_batch", "l_batch")
+              "l_seq bigint, l_pos int, o_seq bigint, o_pos int, joined boolean, batch_id int")
+ORDER_VERSIONS = "order_id string, o_seq bigint, o_pos int, batch_id int"
 
 
 def enrich_as_of(pairs: DataFrame, versions: DataFrame, as_of: str) -> DataFrame:
     """Buyer profile from the newest user version that arrived by the later of the two arrivals."""
-    t = F.greatest("o_arrival", "l_arrival")
-    p = pairs.withColumn("_t", t).withColumn("id_bucket", user_bucket("user_id"))
-    v = versions.select(F.col("id").alias("user_id"), "id_bucket", F.col("seq").alias("u_seq"), F.col("row_index").alias("u_pos"),
-                        F.col("arrival").alias("u_arrival"), *USER_FIELDS)
-    cand = p.join(v, ["user_id", "id_bucket"], "left").where(F.col("u_arrival").isNull() | (F.col("u_arrival") <= F.col("_t")))
-    best = F.max(F.struct("u_seq", "u_pos", "gender", "user_level", "birthday")).alias("_u")
-    keys = [c for c in p.columns]
-    chosen = cand.groupBy(*keys).agg(best)
-    known = F.col("_u.u_seq").isNotNull()
-    age = F.when(known, sale_ops.age_years(F.col("_u.birthday"), F.to_date(F.lit(as_of)))).otherwise(F.lit(0))
-    unmatched = p.join(chosen.select("order_detail_id", "o_seq", "o_pos"), ["order_detail_id", "o_seq", "o_pos"], "left_anti")
-    base = chosen.select(*keys, F.col("_u.gender").alias("user_gender"), F.col("_u.user_level").alias("user_level"),
-                         age.cast("int").alias("user_age"))
-    return base.unionByName(unmatched.select(*keys, F.lit(None).cast("string").alias("user_gender"),
-                                             F.lit(None).cast("string").alias("user_level"), F.lit(0).alias("user_age")))
+    known = versions.select(F.col("id").alias("user_id"), F.unix_micros("arrival").alias("at"), "seq", "row_index", *USER_FIELDS)
+    sales = join_as_of(pairs.withColumn("at", F.greatest("o_at", "l_at")), known, "user_id", "at", ["seq", "row_index"], "buyer", day=86_400_000_000)
+    age = F.when(F.col("buyer").isNull(), F.lit(0)).otherwise(sale_ops.age_years(F.col("buyer.birthday"), F.to_date(F.lit(as_of))))
+    return sales.select("*", F.col("buyer.gender").alias("user_gender"), F.col("buyer.user_level").alias("user_level"), age.cast("int").alias("user_age"))
 
 
 def start_sale_detail(changes: DataFrame, users_table: str, table: str, checkpoint: str,
-                      as_of: str = sale_ops.DEFAULT_AS_OF, **kw) -> StreamingQuery:
-    """Upserts enriched sale rows by line id; the user-version table is re-read in every micro-batch."""
+                      as_of: str = sale_ops.DEFAULT_AS_OF, lag_s: int = FEED_LAG_S, **kw) -> StreamingQuery:
+    """Upserts enriched sale rows by line id; the user-version table is re-read in every micro-batch.
+
+    Orders and lines wait for each other in the stream's own state, until 600 s of
+    arrival have passed (``lag_s`` later, as parts of the feed may be behind).
+    """
     spark = changes.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _store_and_pair(batch, table, batch_id).persist()
+        batch = batch.persist()
+        sinks.write_batch(batch.where("order_detail_id is null").select("order_id", "o_seq", "o_pos"), f"{table}-orders", batch_id)
+        lines = batch.where("order_detail_id is not null")
         # Read only the version partitions of this batch's buyers.
-        versions = read_user_versions(spark, users_table).where(F.col("id_bucket").isin(buckets_of(batch, "user_id")))
-        enriched = enrich_as_of(batch, versions, as_of)
-        out = enriched.select("order_detail_id", F.col("o_id").alias("order_id"), "order_status", "create_time", "user_id",
-                              "sku_id", "user_gender", "user_age", "user_level",
-                              order_ops.parse_amount("order_price").alias("sku_price"), "sku_name", "dt",
-                              "l_seq", "l_pos", "o_seq", "o_pos")
+        versions = read_user_versions(spark, users_table).where(F.col("id_bucket").isin(buckets_of(lines, "user_id")))
+        out = enrich_as_of(lines, versions, as_of).select(
+            "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "user_gender", "user_age", "user_level",
+            order_ops.parse_amount("order_price").alias("sku_price"), "sku_name", F.to_date(F.substring("create_time", 1, 10)).alias("dt"),
+            "l_seq", "l_pos", "o_seq", "o_pos", F.col("o_at").isNotNull().alias("joined"))
         sinks.write_batch(out, table, batch_id, partition_by=["dt"])
         batch.unpersist()
-    return _run(changes, handle, checkpoint, **kw)
+    with timed_state(spark):
+        return _run(pair_order_lines(changes, sale_ops.JOIN_TOLERANCE_S, lag_s), handle, checkpoint, **kw)
 
 
 def read_sale_detail(spark: SparkSession, table: str) -> DataFrame:
     """One row per line whose newest image joined the newest image of its order; replaced images give no row."""
-    def newest(name: str, schema: str, key: str, seq: str, pos: str) -> DataFrame:
-        images = sinks.read_batches(spark, f"{table}-{name}", schema)
-        return images.groupBy(key).agg(F.max(F.struct(seq, pos)).alias("_n")).select(key, f"_n.{seq}", f"_n.{pos}")
-
-    rows = sinks.read_keyed(spark, table, ["order_detail_id", "l_seq", "l_pos", "o_seq", "o_pos"], [], schema=SALE_STORE)
-    lines = newest("lines", LINE_STORE, "order_detail_id", "l_seq", "l_pos")
-    orders = newest("orders", ORDER_STORE, "o_id", "o_seq", "o_pos").withColumnRenamed("o_id", "order_id")
-    return (rows.join(lines, ["order_detail_id", "l_seq", "l_pos"], "left_semi")
-            .join(orders, ["order_id", "o_seq", "o_pos"], "left_semi").select(*sale_ops.SALE_COLUMNS))
+    newest = [F.desc("l_seq"), F.desc("l_pos"), F.desc_nulls_last("o_seq"), F.desc_nulls_last("o_pos")]
+    rows = sinks.read_keyed(spark, table, ["order_detail_id"], newest, schema=SALE_STORE).where("joined")
+    orders = sinks.read_batches(spark, f"{table}-orders", ORDER_VERSIONS).groupBy("order_id").agg(F.max(F.struct("o_seq", "o_pos")).alias("_n"))
+    current = orders.select("order_id", "_n.o_seq", "_n.o_pos")
+    return rows.join(current, ["order_id", "o_seq", "o_pos"], "left_semi").select(*sale_ops.SALE_COLUMNS)
 
 
 def stream_sale_detail(spark: SparkSession, folder: str, as_of: str = sale_ops.DEFAULT_AS_OF) -> DataFrame:
