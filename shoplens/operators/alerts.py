@@ -1,12 +1,12 @@
 """Coupon-abuse alerts: 3+ accounts take coupons on one device in a window with no item click.
 
-Sliding windows are evaluated with panes: events are first reduced to one
-row per (device, pane) where the pane is the slide (10 s by default), and
-each pane row is then fanned out to the window starts that cover it.  The
-fan-out copies small pane summaries instead of every event, so a 300 s
-window sliding by 10 s costs 30 copies of a pane row, not of each event.
-Item ids and the ordered event list are gathered afterwards, only for the
-windows that survive as alerts.
+An action lies in a whole range of windows, named by their starts.  The ranges of
+one account are merged, each merged range adds one account at its beginning and
+takes it away at its end, and a running sum over a device's time line then gives the
+number of accounts in every window.  Clicks are summed in the same way.  So the cost
+follows the number of ranges, not the number of windows that overlap.
+Accounts, items and the ordered event list are gathered afterwards, only for the
+windows that become alerts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timeparts import bucket_start_millis, epoch_millis, millis_to_timestamp, utc_date_of_millis
+from ..functions.timeparts import MS_PER_DAY, bucket_start_millis, epoch_millis, millis_to_timestamp, utc_date_of_millis
 
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -33,60 +33,58 @@ def _with_time(events: DataFrame, time_col: str) -> DataFrame:
     return events.withColumn("_t", epoch_millis(time_col))
 
 
-def _windows_of(pane: F.Column, pane_ms: int, k: int) -> F.Column:
-    """Start times of the ``k`` sliding windows that cover a pane."""
-    return F.explode(F.sequence(pane - (k - 1) * pane_ms, pane, F.lit(pane_ms)))
-
-
-def window_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts",
-                  min_accounts: int = 3) -> DataFrame:
-    """Alerting windows: ``mid, window_start_ms, uids`` (sorted distinct coupon accounts).
+def alert_ranges(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts", min_accounts: int = 3) -> DataFrame:
+    """Runs of alerting windows of a device: their first start ``low`` and the start after their last, ``high``, in ms.
 
     Windows are [s, s + window) for every ``s`` a multiple of ``slide`` since the
     epoch, over ``time_col`` (``ts`` in ms, or a timestamp column such as arrival).
-    Coupon events are reduced to distinct (device, account, pane) rows.  A
-    2-fold fan-out to window-length blocks first finds where enough accounts
-    meet at all; only panes near such blocks are fanned out to their windows.
-    Counting accounts per window and removing windows that hold a click are
-    hash aggregations and an anti-join on plain columns.
+    Ranges are cut at midnight, so a busy device is spread over its days.
     """
     if window_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
-    pane_ms, k, block_ms = slide_s * 1000, window_s // slide_s, window_s * 1000
-    t = _with_time(events, time_col).withColumn("pane", bucket_start_millis("_t", pane_ms))
-    t = t.withColumn("block", bucket_start_millis("_t", block_ms))
-    coupon_panes = (t.where((F.col("evid") == COUPON) & F.col("uid").isNotNull())
-                    .select("mid", "uid", "pane", "block").distinct())
-    # A window starting in block b lies inside blocks b and b + 1, so it can only
-    # alert where those two blocks together hold enough accounts.
-    candidates = (coupon_panes.select("mid", "uid", F.explode(F.array("block", F.col("block") - block_ms)).alias("start_block"))
-                  .distinct().groupBy("mid", "start_block").agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") >= min_accounts).select("mid", "start_block"))
-
-    def near_candidates(panes: DataFrame) -> DataFrame:
-        starts = panes.select("*", F.explode(F.array("block", F.col("block") - block_ms)).alias("start_block"))
-        return starts.join(candidates, ["mid", "start_block"], "left_semi").drop("start_block", "block").distinct()
-
-    account_windows = (near_candidates(coupon_panes)
-                       .select("mid", "uid", _windows_of(F.col("pane"), pane_ms, k).alias("window_start_ms")).distinct())
-    crowded = (account_windows.groupBy("mid", "window_start_ms").agg(F.count(F.lit(1)).alias("accounts"))
-               .where(F.col("accounts") >= min_accounts))
-    click_panes = near_candidates(t.where(F.col("evid") == CLICK).select("mid", "pane", "block").distinct())
-    clicked = click_panes.select("mid", _windows_of(F.col("pane"), pane_ms, k).alias("window_start_ms"))
-    alerting = crowded.join(clicked, ["mid", "window_start_ms"], "left_anti").select("mid", "window_start_ms")
-    return (account_windows.join(alerting, ["mid", "window_start_ms"], "left_semi")
-            .groupBy("mid", "window_start_ms").agg(F.array_sort(F.collect_list("uid")).alias("uids")))
-
-
-def one_alert_per_minute(windows: DataFrame, window_s: int) -> DataFrame:
-    """At most one alert per device and minute of its end time: the latest window wins."""
-    keyed = windows.withColumn("ts", F.col("window_start_ms") + window_s * 1000).withColumn("alert_id", alert_key("mid", "ts"))
-    best = F.max(F.struct("ts", "window_start_ms", "mid", "uids")).alias("_b")
-    return keyed.groupBy("alert_id").agg(best).select("alert_id", "_b.*")
+    pane_ms, day = slide_s * 1000, F.col("day")
+    day_ms = max(1, MS_PER_DAY // pane_ms) * pane_ms
+    click = F.col("evid") == CLICK
+    actions = _with_time(events, time_col).where(click | (F.col("evid") == COUPON) & F.col("uid").isNotNull())
+    panes = actions.select("mid", F.when(~click, F.col("uid")).alias("uid"), bucket_start_millis("_t", pane_ms).alias("pane")).distinct()
+    first, beyond = F.col("pane") - window_s * 1000 + pane_ms, F.col("pane") + pane_ms
+    days = F.array_distinct(F.transform(F.array(first, beyond - 1), lambda t: F.floor(t / day_ms)))
+    ranges = panes.select("mid", "uid", first.alias("first"), beyond.alias("beyond"), F.explode(F.sequence(F.array_min(days), F.array_max(days))).alias("day")).select(
+        "mid", "uid", "day", F.greatest("first", day * day_ms).alias("low"), F.least("beyond", (day + 1) * day_ms).alias("high"))
+
+    own = Window.partitionBy("mid", "day", "uid").orderBy("low", "high")
+    opens = F.coalesce(F.lag("high").over(own) < F.col("low"), F.lit(True))
+    closes = F.coalesce(F.lead("low").over(own) > F.col("high"), F.lit(True))
+    steps = ranges.select("mid", "day", F.col("uid").isNull().alias("click"), F.when(opens, F.col("low")).alias("up"), F.when(closes, F.col("high")).alias("down"))
+    steps = steps.select("mid", "day", "click", F.explode(F.array(F.struct(F.col("up").alias("at"), F.lit(1).alias("by")), F.struct(F.col("down").alias("at"), F.lit(-1).alias("by")))).alias("s"))
+    changed = steps.where("s.at is not null").groupBy("mid", "day", F.col("s.at").alias("low")).agg(
+        F.sum(F.when(~F.col("click"), F.col("s.by")).otherwise(0)).alias("accounts"), F.sum(F.when(F.col("click"), F.col("s.by")).otherwise(0)).alias("clicks"))
+    line = Window.partitionBy("mid", "day").orderBy("low")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = changed.select("mid", "low", F.lead("low").over(line).alias("high"), F.sum("accounts").over(so_far).alias("accounts"), F.sum("clicks").over(so_far).alias("clicks"))
+    return counted.where((F.col("accounts") >= min_accounts) & (F.col("clicks") == 0)).select("mid", "low", "high")
+
+
+def window_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts", min_accounts: int = 3) -> DataFrame:
+    """Every alerting window: ``mid, window_start_ms``."""
+    ranges = alert_ranges(events, window_s, slide_s, time_col, min_accounts)
+    step = slide_s * 1000
+    return ranges.select("mid", F.explode(F.sequence("low", F.col("high") - step, F.lit(step))).alias("window_start_ms"))
+
+
+def one_alert_per_minute(ranges: DataFrame, window_s: int, slide_s: int) -> DataFrame:
+    """At most one alert per device and minute of its end time (``ts``): the latest window of the minute."""
+    step, minute = slide_s * 1000, F.col("minute")
+    first, last = F.col("low") + window_s * 1000, F.col("high") - step + window_s * 1000
+    minutes = ranges.select("mid", first.alias("first"), last.alias("last"), F.explode(F.sequence(F.floor(first / 60_000), F.floor(last / 60_000))).alias("minute"))
+    ends = minutes.withColumn("ts", F.least("last", F.floor(((minute + 1) * 60_000 - 1) / step) * step))
+    ends = ends.where((F.col("ts") >= F.col("first")) & (F.col("ts") >= minute * 60_000))
+    best = ends.groupBy("mid", "minute").agg(F.max("ts").alias("ts"))
+    return best.select(alert_key("mid", "ts").alias("alert_id"), "mid", "ts", (F.col("ts") - window_s * 1000).alias("window_start_ms"))
 
 
 def gather_evidence(alerts: DataFrame, events: DataFrame, window_s: int, slide_s: int, time_col: str) -> DataFrame:
-    """Adds ``item_ids`` (sorted distinct coupon items) and ``events`` (evids by ts, seq) per alert.
+    """Adds ``uids`` and ``item_ids`` (sorted distinct coupon accounts and items) and ``events`` (evids by ts, seq) per alert.
 
     Each alert window is expanded into its panes and equi-joined to the events
     of those panes, so only events inside alerting windows are collected.
@@ -99,12 +97,11 @@ def gather_evidence(alerts: DataFrame, events: DataFrame, window_s: int, slide_s
     # Equal message text counts once, as its lowest seq; copies share every decoded field.
     inside = inside.groupBy("alert_id", "value").agg(
         F.min("seq").alias("seq"), *[F.first(c).alias(c) for c in ("ts", "evid", "uid", "itemid")])
-    ev = (inside.groupBy("alert_id")
-          .agg(F.array_sort(F.collect_set(F.when(F.col("evid") == COUPON, F.col("itemid")))).alias("item_ids"),
-               F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid")))).alias("_ev")))
-    return (alerts.join(ev, "alert_id", "left")
-            .select("alert_id", "mid", "uids", F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                    F.transform(F.coalesce("_ev", F.array()), lambda e: e["evid"]).alias("events"), "ts"))
+    of_coupons = lambda c: F.array_sort(F.collect_set(F.when(F.col("evid") == COUPON, F.col(c))))
+    ev = inside.groupBy("alert_id").agg(
+        of_coupons("uid").alias("uids"), of_coupons("itemid").alias("item_ids"),
+        F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid")))).alias("_ev"))
+    return alerts.join(ev, "alert_id").select("alert_id", "mid", "uids", "item_ids", F.transform("_ev", lambda e: e["evid"]).alias("events"), "ts")
 
 
 def coupon_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts") -> DataFrame:
@@ -119,8 +116,7 @@ def coupon_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, tim
     de-duplicate first anyway: the de-duplicated events are one shuffle that
     every branch of this plan reuses, so the log is parsed once.
     """
-    windows = window_alerts(events, window_s, slide_s, time_col)
-    alerts = one_alert_per_minute(windows, window_s)
+    alerts = one_alert_per_minute(alert_ranges(events, window_s, slide_s, time_col), window_s, slide_s)
     return gather_evidence(alerts, events, window_s, slide_s, time_col).select(*ALERT_COLUMNS)
 
 

@@ -344,13 +344,11 @@ def _closed_before(spark: SparkSession, clock: str, upto_batch: int | None = Non
 
 def _alerts_between(events: DataFrame, since_ms: int | None, before_ms: int | None, window_s: int, slide_s: int) -> DataFrame:
     """Alerts of the windows that end in a range of whole minutes."""
-    windows = alert_ops.window_alerts(events, window_s, slide_s)
-    end = F.col("window_start_ms") + window_s * 1000
+    alerts = alert_ops.one_alert_per_minute(alert_ops.alert_ranges(events, window_s, slide_s), window_s, slide_s)
     if since_ms is not None:
-        windows = windows.where(end >= since_ms)
+        alerts = alerts.where(F.col("ts") >= since_ms)
     if before_ms is not None:
-        windows = windows.where(end < before_ms)
-    alerts = alert_ops.one_alert_per_minute(windows, window_s)
+        alerts = alerts.where(F.col("ts") < before_ms)
     return alert_ops.gather_evidence(alerts, events, window_s, slide_s, "ts").select(*alert_ops.ALERT_COLUMNS)
 
 
