@@ -33,13 +33,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(batch_path(path, batch_id))
 
 
-def last_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The last batch that a finished snapshot of the table covers."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOT}=*/_SUCCESS")
+def _last_finished(spark: SparkSession, path: str, kind: str) -> int | None:
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}=*/_SUCCESS")
     found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
     return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
 
 
+def last_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last batch that a finished snapshot of the table covers."""
+    return _last_finished(spark, path, SNAPSHOT)
+
+
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The last batch that was written whole."""
+    return _last_finished(spark, path, BATCH_COLUMN)
+
+
 def _read_folders(spark: SparkSession, folders: str, base: str, schema: str | None) -> DataFrame | None:
     reader = spark.read.option("basePath", base)
     if schema is not None:

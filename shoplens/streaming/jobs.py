@@ -312,7 +312,9 @@ def stream_realtime_totals(spark: SparkSession, folder: str) -> DataFrame:
 # --- coupon alerts -------------------------------------------------------------------
 
 EVENT_STORE = "seq bigint, arrival timestamp, value string, mid string, uid string, evid string, itemid string, ts bigint, ts_hour bigint, batch_id int"
-CLOCK = "latest timestamp, batch_id int"
+CLOCK = "topic_partition int, latest timestamp, heard int"
+#: A partition without messages for so many micro-batches does not hold up the others.
+IDLE_BATCHES = 12
 ALERTS = "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint, batch_id int"
 EVIDENCE = "mid string, window_start timestamp, coupon_accounts bigint, coupon_events bigint, clicks bigint, alert boolean, ts_hour bigint, batch_id int"
 
@@ -334,12 +336,27 @@ def _stored_events(spark: SparkSession, store: str, since_ms: int | None, before
     return events if upto_batch is None else events.where(F.col(sinks.BATCH_COLUMN) <= upto_batch)
 
 
-def _closed_before(spark: SparkSession, clock: str, upto_batch: int | None = None) -> int | None:
-    """The minute (epoch ms) before which no window can change any more, by the topic's arrival clock."""
-    seen = sinks.read_batches(spark, clock, CLOCK)
-    seen = seen if upto_batch is None else seen.where(F.col(sinks.BATCH_COLUMN) <= upto_batch)
-    latest = seen.agg(epoch_millis(F.max("latest")).alias("ms")).first()["ms"]
-    return None if latest is None else (latest - ALERT_LATENESS_S * 1000) // 60_000 * 60_000
+def _read_clock(spark: SparkSession, clock: str, batch_id: int) -> DataFrame:
+    """How far each topic partition had come after a micro-batch; empty before the first."""
+    return (spark.read.schema(CLOCK).parquet(sinks.batch_path(clock, batch_id)) if batch_id >= 0 else spark.createDataFrame([], CLOCK))
+
+
+def _advance_clock(batch: DataFrame, clock: str, batch_id: int) -> None:
+    """Store the latest arrival of every partition, and the micro-batch that last heard of it.
+
+    Each micro-batch writes all partitions anew, so the next one reads one small folder.
+    """
+    heard = batch.groupBy("topic_partition").agg(F.max("arrival").alias("latest")).withColumn("heard", F.lit(batch_id))
+    both = _read_clock(batch.sparkSession, clock, batch_id - 1).unionByName(heard)
+    now = both.groupBy("topic_partition").agg(F.max("latest").alias("latest"), F.max("heard").cast("int").alias("heard"))
+    sinks.write_batch(now.coalesce(1), clock, batch_id)
+
+
+def _closed_before(spark: SparkSession, clock: str, batch_id: int) -> int | None:
+    """The minute (epoch ms) before which no window can change any more, by the slowest partition that is not idle."""
+    active = _read_clock(spark, clock, batch_id).where(F.col("heard") > batch_id - IDLE_BATCHES)
+    slowest = active.agg(epoch_millis(F.min("latest")).alias("ms")).first()["ms"]
+    return None if slowest is None else (slowest - ALERT_LATENESS_S * 1000) // 60_000 * 60_000
 
 
 def _alerts_between(events: DataFrame, since_ms: int | None, before_ms: int | None, window_s: int, slide_s: int) -> DataFrame:
@@ -356,15 +373,17 @@ def start_coupon_alerts(events: DataFrame, table: str, checkpoint: str, window_s
                         **kw) -> StreamingQuery:
     """Writes an alert once the arrival clock has passed its minute by the lateness limit, so it is never withdrawn.
 
-    Events wait in ``<table>-events``.  Arrival never decreases along the topic,
-    so an event that would still count for a closed window cannot come any more.
+    Events wait in ``<table>-events``.  Arrival never decreases along a topic
+    partition, so once all partitions have passed a window, no event that would
+    count for it can come any more.  A partition that has been idle and then
+    brings older messages sets the clock back, and its minutes are worked out again.
     """
     spark = events.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _store_events(batch, f"{table}-events", batch_id)
-        sinks.write_batch(batch.agg(F.max("arrival").alias("latest")), f"{table}-clock", batch_id)
+        _advance_clock(batch, f"{table}-clock", batch_id)
         since, before = (_closed_before(spark, f"{table}-clock", b) for b in (batch_id - 1, batch_id))
         if before is not None and (since is None or before > since):
             first = None if since is None else since - window_s * 1000
@@ -381,7 +400,8 @@ def read_alerts(spark: SparkSession, table: str) -> DataFrame:
 
 def read_alerts_at_end(spark: SparkSession, table: str, window_s: int = 300, slide_s: int = 10) -> DataFrame:
     """All alerts of a topic that has ended: the written ones and those of windows still open."""
-    since = _closed_before(spark, f"{table}-clock")
+    last = sinks.last_batch(spark, f"{table}-clock")
+    since = None if last is None else _closed_before(spark, f"{table}-clock", last)
     first = None if since is None else since - window_s * 1000
     rest = _alerts_between(_stored_events(spark, f"{table}-events", first, None), since, None, window_s, slide_s)
     return read_alerts(spark, table).unionByName(rest)

@@ -49,6 +49,42 @@ def test_alerts_survive_a_fast_clock_and_the_end_of_the_feed(spark, tmp_path):
     assert sj.read_alerts_at_end(spark, table, 5, 5).count() == 2
 
 
+def _burst(first_seq, arrived, happened, device):
+    """Three accounts take coupons on a device within seconds."""
+    return [(first_seq + i, f"2025-03-10 {arrived}:0{i + 1}", action(device, f"2025-03-10 {happened}:0{i}", "coupon", f"u{i}", f"i{i}")) for i in range(3)]
+
+
+def _partitions(spark, ahead, behind):
+    return topic(spark, ahead).unionByName(topic(spark, behind).withColumn("topic_partition", F.lit(1)))
+
+
+def test_a_lagging_partition_loses_no_alert(spark, tmp_path):
+    # partition 1 is read 20 minutes behind partition 0; the accounts of device "both" are spread over the two
+    both = _burst(40, "08:25", "08:25", "both")
+    batches = [_partitions(spark, _burst(1, "08:20", "08:20", "a"), _burst(10, "08:00", "08:00", "b")),
+               _partitions(spark, both[:2], _burst(20, "08:05", "08:05", "c")),
+               _partitions(spark, _burst(50, "08:50", "08:50", "d"), both[2:] + _burst(60, "08:30", "08:30", "e"))]
+    table = str(tmp_path / "alerts")
+    _feed(spark, tmp_path, "event_log", batches, lambda s, c: sj.start_coupon_alerts(s, table, c, 300, 10))
+    written = {m for m, in rows(sj.read_alerts(spark, table), "mid")}
+    assert written == {"a", "b", "c"} | {"both"} and {m for m, in rows(sj.read_alerts_at_end(spark, table), "mid")} == {"a", "b", "c", "both", "d", "e"}
+
+
+def test_an_idle_partition_does_not_hold_up_alerts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sj, "IDLE_BATCHES", 2)
+    batches = [_partitions(spark, _burst(1, "08:01", "08:01", "a"), [(9, "2025-03-10 08:00:00", action("x", "2025-03-10 08:00:00", "addCart"))]),
+               topic(spark, _burst(10, "08:20", "08:20", "b")), topic(spark, _burst(20, "08:40", "08:40", "c"))]
+    table = str(tmp_path / "alerts")
+    _feed(spark, tmp_path, "event_log", batches[:2], lambda s, c: sj.start_coupon_alerts(s, table, c, 5, 5))
+    assert rows(sj.read_alerts(spark, table), "mid") == []
+    late = tmp_path / "later"
+    late.mkdir()
+    batches[2].coalesce(1).write.parquet(str(late / "part"))
+    next((late / "part").glob("*.parquet")).rename(tmp_path / "inbox-event_log" / "event_log-009.parquet")
+    sj._finish(sj.start_coupon_alerts(stream_table(spark, str(tmp_path / "inbox-event_log"), "event_log"), table, str(tmp_path / "checkpoint-event_log"), 5, 5))
+    assert rows(sj.read_alerts(spark, table), "mid") == [("a",), ("b",)]
+
+
 def test_window_evidence_is_replaced_as_a_window_fills(spark, tmp_path):
     batches = [topic(spark, [(i, f"2025-03-10 08:00:0{i}", action("m", f"2025-03-10 08:00:0{i}", "coupon", f"u{i}"))]) for i in range(1, 4)]
     table = str(tmp_path / "evidence")
