@@ -37,16 +37,26 @@ def between_brackets(value: Column) -> Column:
     """The text as first element of a JSON array of two.
 
     A JSON reader stops after the first value of a text.  In the array, anything
-    after the first object is an error or changes the array's length.
+    after the first object is an error or changes the array's length, unless the
+    text itself closes the array.
     """
     return F.concat(F.lit("["), value, F.lit(",{}]"))
 
 
+def closes_no_bracket(value: Column) -> Column:
+    """False for text that ends an array it has not begun; only text with a ']' is parsed for that.
+
+    No text can close both an array and an object around it and go on as valid JSON.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when(value.contains("]"), inside.isNotNull()).otherwise(True)
+
+
 def decode(value, fields: list[str]) -> Column:
     """Struct of the decoded payload (``mid``/``ts`` as VARIANT, the rest as STRING); null unless it is one object."""
     v = F.col(value) if isinstance(value, str) else value
     parsed = F.from_json(between_brackets(v), f"array<struct<{payload_schema(fields).replace(' ', ':').replace(',:', ',')}>>", JSON_OPTIONS)
-    return F.try_element_at(F.filter(F.array(parsed), lambda a: F.size(a) == 2), F.lit(1))[0]
+    return F.when(closes_no_bracket(v), F.try_element_at(F.filter(F.array(parsed), lambda a: F.size(a) == 2), F.lit(1))[0])
 
 
 def is_one_object(value) -> Column:

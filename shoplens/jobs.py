@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import activity, alerts as alert_ops, funnel, orders as order_ops, quality, retention, rings, sales, search, users
+from .operators import (activity, alerts as alert_ops, buyers, funnel, orders as order_ops, quality, reach, retention, rings, sale_index, sales, status_times,
+                        users)
 from .plans import dashboard, responses, restated, search_reports
-from .session import new_work_dir
+from .session import new_work_dir, path_exists, shared_root
 from .sources import changes as change_src, collector, sinks, topics
-from .sources.tables import read_table
+from .sources.tables import read_table, table_version
 
 DEFAULT_DAY = "2025-03-10"
 DEFAULT_KEYWORD = "red"
@@ -53,9 +54,21 @@ def sale_rows(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame
     return sales.sale_detail_table(changes(spark, folder), as_of)
 
 
-def hits(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
-    """Sale-detail rows of ``day`` whose product name holds every token of ``keyword``."""
-    return search.search_hits(sale_rows(spark, folder), day, keyword)
+_indexes: dict[tuple, str] = {}
+
+
+def sale_search(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD) -> sale_index.SaleSearch:
+    """A search of the sales of ``day`` for ``keyword``.
+
+    The first search of a folder stores the index of its sales below the shared work
+    folder; later ones read it until the change feed has new files.
+    """
+    version = (shared_root(spark), table_version(spark, folder, "db_changes"))
+    if version not in _indexes or not path_exists(spark, _indexes[version]):
+        path = new_work_dir(spark, "sale-index")
+        sale_index.write_sale_index(sale_rows(spark, folder), path)
+        _indexes[version] = path
+    return sale_index.SaleSearch(spark, _indexes[version], day, keyword)
 
 
 # --- ingestion ----------------------------------------------------------------
@@ -153,6 +166,13 @@ def app_visits(spark: SparkSession, folder: str, gap_minutes: int = retention.VI
     return retention.app_visits(opened, distinct_actions(spark, folder), gap_minutes)
 
 
+def active_devices_week_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices active in the week and the month up to each day, estimated from sketches stored per day."""
+    table = new_work_dir(spark, "device-sketches")
+    reach.add_device_sketches(launches(spark, folder), table, 0)
+    return reach.active_devices_week_month(spark, table)
+
+
 # --- alerts -------------------------------------------------------------------
 
 def coupon_alerts_sliding(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,6 +285,26 @@ def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     return order_ops.order_status_daily(orders(spark, folder))
 
 
+def order_status_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders stay in each status before the next one, to find where they stall."""
+    return status_times.order_status_times(changes(spark, folder))
+
+
+def orders_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders credited to the channel through which their buyer last opened the app."""
+    return buyers.orders_by_channel(orders(spark, folder), launches(spark, folder))
+
+
+def buyer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers scored by how recently, how often and for how much they order."""
+    return buyers.buyer_value_scores(orders(spark, folder))
+
+
+def sales_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by day, province, gender and age band in every combination, with subtotals."""
+    return buyers.sales_drilldown(orders(spark, folder), users.latest_users(changes(spark, folder)))
+
+
 def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders for which no order line was ever inserted."""
     return sales.orders_without_lines(changes(spark, folder))
@@ -310,39 +350,38 @@ def unjoined_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_search_total(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """Number of keyword hits of ``day``."""
-    return search.sale_search_total(hits(spark, folder, day, keyword))
+    return sale_search(spark, folder, day, keyword).total()
 
 
 def sale_gender_share(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """Male and female shares of the keyword hits."""
-    return search.sale_gender_share(hits(spark, folder, day, keyword))
+    return sale_search(spark, folder, day, keyword).gender_share()
 
 
 def sale_age_band_share(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """Shares of the keyword hits under 20, in their twenties and 30 or older."""
-    return search.sale_age_band_share(hits(spark, folder, day, keyword))
+    return sale_search(spark, folder, day, keyword).age_band_share()
 
 
 def sale_search_page(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD,
                      page: int = 1, size: int = 10) -> DataFrame:
     """One page of keyword hits ordered by line id."""
-    return search.sale_search_page(hits(spark, folder, day, keyword), page, size)
+    return sale_search(spark, folder, day, keyword).page(page, size)
 
 
 def sales_by_gender_top(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """Hit counts of the two commonest buyer genders."""
-    return search.sales_by_gender_top(hits(spark, folder, day, keyword))
+    return sale_search(spark, folder, day, keyword).top_genders()
 
 
 def sales_by_age_top(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """Hit counts of the 120 commonest buyer ages."""
-    return search.sales_by_age_top(hits(spark, folder, day, keyword))
+    return sale_search(spark, folder, day, keyword).top_ages()
 
 
 def rank_sale_hits(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str | None = DEFAULT_KEYWORD) -> DataFrame:
     """Keyword hits ranked by BM25 relevance of the product name."""
-    all_sales = sale_rows(spark, folder)
-    return search.rank_sale_hits(all_sales, search.search_hits(all_sales, day, keyword), keyword)
+    return sale_search(spark, folder, day, keyword).ranked()
 
 
 def sale_reports_for_requests(spark: SparkSession, folder: str) -> DataFrame:

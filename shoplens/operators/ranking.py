@@ -31,3 +31,16 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_offset"))
+
+
+def with_running_total(df: DataFrame, order: str, amount: str, name: str = "total") -> DataFrame:
+    """Adds ``name``: the sum of ``amount`` over all rows up to this one, in the order of distinct values of ``order``."""
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
+    folder = new_work_dir(spark, "running-total")
+    ranged.write.parquet(folder)
+    stored = spark.read.schema(ranged.schema).parquet(folder)
+    sums = stored.groupBy("_part").agg(F.sum(amount).alias("_n"))
+    offsets = sums.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    local = F.sum(amount).over(Window.partitionBy("_part").orderBy(order))
+    return stored.withColumn("_local", local).join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")

@@ -25,7 +25,7 @@ SELECT l.id AS order_detail_id, l.order_id, o.order_status, o.create_time, o.use
        u.gender AS user_gender,
        CASE WHEN u.id IS NULL THEN 0
             WHEN regexp_full_match(u.birthday, '\d{4}-\d{2}-\d{2}') AND try_strptime(u.birthday, '%Y-%m-%d') IS NOT NULL
-            THEN CAST(floor(date_diff('day', CAST(u.birthday AS DATE), DATE '2025-03-17') / 365) AS INTEGER)
+            THEN CAST(trunc(date_diff('day', CAST(u.birthday AS DATE), DATE '2025-03-17') / 365) AS INTEGER)
        END AS user_age,
        u.user_level,
        CASE WHEN trim(l.order_price, ' ' || chr(9) || chr(10) || chr(13)) = '' THEN NULL

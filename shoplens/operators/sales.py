@@ -51,9 +51,9 @@ def join_order_lines(orders: DataFrame, lines: DataFrame, tolerance_s: int | Non
 
 
 def age_years(birthday, as_of) -> F.Column:
-    """Whole 365-day periods from birthday to as_of; null when birthday is not a valid date."""
+    """Whole 365-day periods from birthday to as_of (0 in the year before it); null when birthday is not a valid date."""
     b = date_of_text(birthday)
-    return F.floor(F.datediff(as_of, b) / 365).cast("int")
+    return (F.datediff(as_of, b) / 365).cast("int")
 
 
 def enrich_buyers(sales: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF, unknown_age: int | None = 0) -> DataFrame:

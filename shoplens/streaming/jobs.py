@@ -218,50 +218,45 @@ def _order_changes(changes: DataFrame) -> DataFrame:
     return change_src.shop_rows(changes).where((F.col("table_name") == "order_info") & (F.col("event_type") == "INSERT"))
 
 
-def refresh_order_hours(spark: SparkSession, table: str, totals: str, days: list, batch_id: int) -> None:
-    """Recomputes order count and amount per creation hour of ``days`` from the order table."""
-    if not days:
-        return
-    orders = read_clean_orders(spark, table).where(F.col("create_date").isin(days))
-    agg = orders.groupBy("create_date", "create_hour").agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("order_amount"))
-    markers = spark.createDataFrame([(d,) for d in days], "create_date date").select(
-        "create_date", F.lit(None).cast("string").alias("create_hour"), F.lit(None).cast("bigint").alias("orders"),
-        F.lit(None).cast("decimal(28,2)").alias("order_amount"))
-    sinks.write_day_snapshots(agg.unionByName(markers), totals, batch_id, "create_date")
+ORDER_FIGURES = "id string, _seq bigint, create_date date, create_hour string, total_amount decimal(18,2), id_bucket int, batch_id int"
+ORDER_CHANGES = "create_hour string, orders bigint, amounts bigint, order_amount decimal(28,2), create_date date, batch_id int"
+
+
+def write_order_changes(cleaned: DataFrame, figures: str, totals: str, batch_id: int) -> None:
+    """Writes how a micro-batch changes the order count and amount of creation hours.
+
+    An order adds its own figures and takes away those of its earlier version, which
+    are looked up in ``figures``, a table by id bucket.  So only the hours that
+    change are written, and neither the order table nor other days are read.
+    """
+    spark = cleaned.sparkSession
+    new = cleaned.select("id", "_seq", "create_date", "create_hour", "total_amount", user_bucket("id").alias("id_bucket"))
+    stored = sinks.read_batches(spark, figures, ORDER_FIGURES).where((F.col(sinks.BATCH_COLUMN) < batch_id) & F.col("id_bucket").isin(buckets_of(cleaned, "id")))
+    values = F.struct("_seq", "create_date", "create_hour", "total_amount")
+    old = stored.join(new.select("id", "id_bucket"), ["id", "id_bucket"], "left_semi").groupBy("id").agg(F.max(values).alias("_old"))
+    changed = new.join(old, "id", "left").where(F.col("_old").isNull() | (F.col("_seq") > F.col("_old._seq")))
+    signed = changed.select(F.explode(F.array(F.struct(F.lit(1).alias("by"), values.alias("v")), F.struct(F.lit(-1).alias("by"), F.col("_old").alias("v")))).alias("c")).where("c.v is not null")
+    steps = signed.select("c.by", "c.v.*").groupBy("create_date", "create_hour").agg(
+        F.sum("by").alias("orders"), F.sum(F.when(F.col("total_amount").isNotNull(), F.col("by")).otherwise(0)).alias("amounts"),
+        F.coalesce(F.sum(F.col("by") * F.col("total_amount")), F.lit(0)).cast("decimal(28,2)").alias("order_amount"))
+    sinks.write_batch(steps, totals, batch_id, partition_by=["create_date"])
+    sinks.write_batch(new, figures, batch_id, partition_by=["id_bucket"])
 
 
 def start_clean_orders(changes: DataFrame, table: str, rejects: str, checkpoint: str, totals: str | None = None,
                        **kw) -> StreamingQuery:
     """Cleans each micro-batch's order inserts into the keyed order table and quarantines rejects.
 
-    With ``totals``, the hourly totals of every creation day the batch touched
-    are recomputed: the days of its orders and the days their earlier
-    versions had, so an order that moves day leaves the old one.  Earlier
-    days are looked up in a small (id, day) index partitioned by id bucket,
-    so a micro-batch reads only the buckets of its own order ids.
+    With ``totals``, also maintains the order count and amount per creation hour
+    there, as changes that readers add up.
     """
-    spark = changes.sparkSession
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         cleaned = order_ops.resolved_orders(batch).persist()
-        days = set()
-        if totals is not None:
-            index = f"{table}-days-by-id"
-            keys = cleaned.select("id", user_bucket("id").alias("id_bucket"))
-            earlier = sinks.read_batches(spark, index)
-            if earlier is not None:
-                moved = (earlier.where((F.col(sinks.BATCH_COLUMN) != batch_id) & F.col("id_bucket").isin(buckets_of(cleaned, "id")))
-                         .join(keys, ["id", "id_bucket"], "left_semi"))
-                days.update(_touched_days(moved, "create_date"))
-            days.update(_touched_days(cleaned, "create_date"))
-            index_rows = cleaned.select("id", "create_date", user_bucket("id").alias("id_bucket"))
-            sinks.write_batch(index_rows, index, batch_id, partition_by=["id_bucket"])
         sinks.write_batch(cleaned, table, batch_id, partition_by=["create_date"])
         sinks.write_batch(order_ops.order_rejects(batch), rejects, batch_id)
         if totals is not None:
-            refresh_order_hours(spark, table, totals, sorted(days), batch_id)
+            write_order_changes(cleaned, f"{table}-figures", totals, batch_id)
         cleaned.unpersist()
         batch.unpersist()
     return _run(_order_changes(changes), handle, checkpoint, **kw)
@@ -273,8 +268,10 @@ def read_clean_orders(spark: SparkSession, table: str, with_meta: bool = False)
 
 
 def read_order_hours(spark: SparkSession, totals: str) -> DataFrame:
-    return sinks.read_day_snapshots(spark, totals, "create_date", "create_hour").select(
-        "create_date", "create_hour", "orders", "order_amount")
+    """Order count and amount per creation hour; the amount is null where no order has one."""
+    added = sinks.read_batches(spark, totals, ORDER_CHANGES).groupBy("create_date", "create_hour").agg(
+        *[F.sum(c).alias(c) for c in ("orders", "amounts", "order_amount")])
+    return added.where("orders > 0").select("create_date", "create_hour", "orders", F.when(F.col("amounts") > 0, F.col("order_amount")).cast("decimal(28,2)").alias("order_amount"))
 
 
 def _orders_table(spark: SparkSession, folder: str, work: str) -> tuple[str, str]:
@@ -290,7 +287,7 @@ def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Order count and amount per creation hour, re-emitted for every day a micro-batch touches.
+    """Order count and amount per creation hour, kept current by adding what each micro-batch changes.
 
     Each id contributes only its current version, so replays and second
     inserts in later micro-batches are never counted twice.

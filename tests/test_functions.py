@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from shoplens.functions import payloads
 from shoplens.functions.text import contains_all_tokens, is_date_text, is_datetime_text, mask_phone, parse_amount, tokens
 from shoplens.functions.timeparts import utc_date_of_millis, utc_hour_of_millis
 from shoplens.operators.sales import age_years
@@ -67,3 +68,16 @@ def test_previous_day_crosses_leap_day(spark):
     from shoplens.functions.timeparts import previous_day
 
     assert str(one(spark, previous_day(F.to_date(F.lit("2024-03-01"))))) == "2024-02-29"
+
+
+def test_text_that_closes_the_array_around_it_is_no_message(spark):
+    # deliberately malformed bodies, and valid ones with brackets inside
+    texts = ['{"mid":"a","ts":1},{}]{}', '{"mid":"a","ts":1} ,{}]{"b":2}', '{"mid":"a]","ts":1}', '{"mid":"a","ts":1,"x":[1,[2]]}', '{"mid":"a","ts":1}']
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, value string")
+    usable = frame.where(payloads.reject_reason("value", payloads.decode("value", payloads.STARTUP_FIELDS)).isNull())
+    assert sorted(r.i for r in usable.collect()) == [2, 3, 4]
+
+
+def test_age_in_the_year_before_the_birthday_is_zero(spark):
+    born = spark.createDataFrame([("2025-03-20",), ("2024-03-17",), ("2020-01-01",), ("x",)], "b string")
+    assert [r[0] for r in born.select(age_years("b", F.to_date(F.lit("2025-03-17")))).collect()] == [0, 1, 5, None]

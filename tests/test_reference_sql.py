@@ -29,6 +29,6 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    expected = sorted(tuple(_norm(x) for x in r) for r in con.sql(reference_queries()[name]).fetchall())
-    got = sorted(tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect())
+    expected = sorted((tuple(_norm(x) for x in r) for r in con.sql(reference_queries()[name]).fetchall()), key=repr)
+    got = sorted((tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect()), key=repr)
     assert got == expected
