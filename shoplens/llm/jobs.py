@@ -6,6 +6,7 @@ Tokenizer files come from the folder named by ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from shoplens.llm import (block_names, line_quality, near_duplicates, near_vecto
 from shoplens.sources.tables import read_table as table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-PSEUDONYM_KEY = "corpus"
 HELD_OUT, GOOD_SCORE = 5, 0.3
 
 
@@ -23,6 +23,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key() -> str:
+    """The secret named by ``PSEUDONYM_KEY``; without one, a new secret, so that pseudonyms agree within this run only."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the SentencePiece model and decode it again."""
     return piece_spans.encoded_digests(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
@@ -54,7 +59,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Replace personal data in all documents by pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(table(spark, folder, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymise(table(spark, folder, "documents"), pseudonym_key())
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Replaces personal data in texts by keyed pseudonyms of the same format.
 
-Card numbers, phone numbers, IP addresses and dates are validated, turned into a
-number of their format's range, and permuted there by a Feistel network: each
+Card, account, social security and phone numbers, IPv4 addresses and dates are turned
+into a number of their format's range, and permuted there by a Feistel network: each
 half is shifted in turn by a keyed hash of the other, modulo its size.  So every
 pseudonym is a valid value of the same format, two values never share one, and a
-value has the same one in every document, which keeps records linked.  Mail
+value has the same one in every document, which keeps records linked.  Mail and IPv6
 addresses and secret tokens have no small range; they get keyed digests of the
 same shape.
 
+Whoever has the key can restore the permuted values.  It is part of the query's plan,
+so event logs of the run need the same protection as the key.
+
 All of it is column expressions, evaluated inside Spark.
 """
 
@@ -18,14 +21,20 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 EDGE, END = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
-MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
+MAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9.-]*\.[A-Za-z]{2,}"  # loops over single characters need no stack, however long the text
 CARD = EDGE + r"\d(?:[ -]?\d){12,18}" + END
 ADDRESS = EDGE + r"\d{1,3}(?:\.\d{1,3}){3}" + END
 PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}" + r"(?![\w-])"
-DATE = EDGE + r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)" + r"(?![\w-])"
+DATE = EDGE + r"(?:(?:19|20)\d\d-\d\d-\d\d|\d{1,2}[./]\d{1,2}[./](?:19|20)\d\d)" + r"(?![\w-])"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])"
+FOREIGN = r"(?<![\w+])\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,5}\)?){2,5}(?![\w-])"
+SOCIAL = EDGE + r"\d{3}-\d{2}-\d{4}" + END
+ACCOUNT = r"(?<![\w-])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w-])"
+ADDRESS_6 = r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{1,4}(?![\w:])"
+#: Texts without any of these hold nothing to replace.
+HINT = "[0-9@]|AKIA[A-Z]{16}|[A-Fa-f]{32}"
 #: One pass finds all kinds; where several fit at one place, the first of these counts.
-ANY = "|".join((MAIL, SECRET, PHONE, DATE, ADDRESS, CARD))
+ANY = "|".join((MAIL, SECRET, PHONE, FOREIGN, SOCIAL, DATE, ADDRESS, ADDRESS_6, ACCOUNT, CARD))
 FIRST_DAY = "1900-01-01"
 DAYS = (17, 4297)  # their product is the number of days from 1900 to 2099
 
@@ -98,13 +107,41 @@ def _phone(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Another day between 1900 and 2099 in the same notation; impossible dates stay."""
-    year_first = found.rlike(r"^\d{4}")
-    iso = F.when(year_first, found).otherwise(F.concat_ws("-", F.substr(found, F.lit(7), F.lit(4)), F.substr(found, F.lit(4), F.lit(2)), F.substr(found, F.lit(1), F.lit(2))))
-    day = F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(day, *DAYS, key, "date").cast("int")), "yyyyMMdd")
-    ordered = F.when(year_first, new).otherwise(F.concat(F.right(new, F.lit(2)), F.substr(new, F.lit(5), F.lit(2)), F.left(new, F.lit(4))))
-    return F.when(day.isNull(), found).otherwise(_fill(found, ordered))
+    """Another day between 1900 and 2099 in the same notation; impossible dates stay.
+
+    Of day and month, the first is the day unless only the other order gives a date.
+    """
+    iso, parts, sign = found.rlike(r"^\d{4}"), F.split(found, "[./-]"), F.regexp_extract(found, "[./]", 0)
+    date = lambda y, m, d: F.try_to_date(F.concat_ws("-", parts[y], parts[m], parts[d]), "y-M-d")
+    day_first = date(2, 1, 0)
+    old = F.when(iso, date(0, 1, 2)).otherwise(F.coalesce(day_first, date(2, 0, 1)))
+    start = F.lit(FIRST_DAY).cast("date")
+    new = F.date_add(start, feistel(F.datediff(old, start), *DAYS, key, "date").cast("int"))
+    shown = lambda n, part: F.when(F.length(part) == 2, F.lpad(n.cast("string"), 2, "0")).otherwise(n.cast("string"))
+    first, second = F.when(day_first.isNotNull(), F.day(new)).otherwise(F.month(new)), F.when(day_first.isNotNull(), F.month(new)).otherwise(F.day(new))
+    return (F.when(old.isNull(), found).when(iso, F.date_format(new, "yyyy-MM-dd"))
+            .otherwise(F.concat(shown(first, parts[0]), sign, shown(second, parts[1]), sign, F.year(new).cast("string"))))
+
+
+def _last_digits(found: Column, count: int, key: str, kind: str) -> Column:
+    """The last ``count`` digits permuted, the others as they are."""
+    digits = F.regexp_replace(found, r"\D", "")
+    high, low = 10 ** (count - count // 2), 10 ** (count // 2)
+    new = F.lpad(feistel(F.right(digits, F.lit(count)).cast("long"), high, low, key, kind).cast("string"), count, "0")
+    return _fill(found, F.concat(F.substr(digits, F.lit(1), F.length(digits) - count), new))
+
+
+def _account(found: Column, key: str) -> Column:
+    """An international bank account number with its last eight digits permuted and right check digits; others stay."""
+    plain = F.regexp_replace(found, " ", "")
+    value = lambda c: F.when(c.rlike("[A-Z]"), F.ascii(c) - 55).otherwise(c.try_cast("int"))
+    rest = lambda text: F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), F.lit(0), lambda r, c: (r * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
+    land, own = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5), F.length(plain))
+    valid = (rest(F.concat(own, land, F.substr(plain, F.lit(3), F.lit(2)))) == 1) & own.rlike(r"\d{8}$")
+    new = F.concat(F.substr(own, F.lit(1), F.length(own) - 8), _last_digits(F.right(own, F.lit(8)), 8, key, "account"))
+    check = F.lpad((98 - rest(F.concat(new, land, F.lit("00")))).cast("string"), 2, "0")
+    spaced = F.regexp_replace(F.concat(land, check, new), "(.{4})(?=.)", "$1 ")
+    return F.when(~valid, found).when(found.contains(" "), spaced).otherwise(F.concat(land, check, new))
 
 
 def _digest(found: Column, key: str) -> Column:
@@ -115,11 +152,16 @@ def pseudonym(found: Column, key: str) -> Column:
     """What replaces one match of ``ANY``."""
     mark = _digest(F.lower(found), key)
     token = F.left(F.repeat(mark, F.ceil(F.length(found) / 64).cast("int")), F.length(found))
+    address_6 = F.concat(F.lit("2001:db8"), F.regexp_replace(F.left(mark, F.lit(24)), "(.{4})", ":$1"))
     return (F.when(found.contains("@"), F.concat(F.lit("user-"), F.left(mark, F.lit(16)), F.lit("@example.invalid")))
             .when(found.rlike("^AKIA"), F.concat(F.lit("AKIA"), F.upper(F.left(mark, F.lit(16)))))
             .when(found.rlike(f"^(?:{SECRET})$"), F.when((found == F.upper(found)) & (found != F.lower(found)), F.upper(token)).otherwise(token))
             .when(found.rlike(f"^(?:{PHONE})$"), _phone(found, key))
+            .when(found.startswith("+"), _last_digits(found, 7, key, "foreign"))
+            .when(found.rlike(f"^(?:{SOCIAL})$"), _last_digits(found, 9, key, "social"))
             .when(found.rlike(f"^(?:{DATE})$"), _date(found, key))
+            .when(found.contains(":"), F.when(found.contains("::") | (F.length(F.regexp_replace(found, "[^:]", "")) == 7), address_6).otherwise(found))
+            .when(found.rlike("^[A-Z]"), _account(found, key))
             .when(found.rlike(f"^(?:{ADDRESS})$"), _address(found, key))
             .otherwise(_card(found, key)))
 
@@ -130,8 +172,10 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     A null text stays null, with a count of 0.  All other columns and rows are
     kept as they are; a column named ``pseudonyms`` is replaced.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     text = F.col(f"`{column}`")
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)))
+    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)))
     between = F.split(text, ANY)
     new = F.transform(found, lambda f: pseudonym(f, key))
     joined = F.concat_ws("", F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
