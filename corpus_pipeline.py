@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import block_names, near_duplicates, ngram_perplexity, packing, pseudonyms
-from shoplens.llm.jobs import PSEUDONYM_KEY, tokenizer_file
+from shoplens.llm.jobs import pseudonym_key, tokenizer_file
 from shoplens.llm.shared import stored
 
 
@@ -38,7 +38,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put pseudonyms in the place of personal data."""
-    return pseudonyms.pseudonymise(docs, PSEUDONYM_KEY).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = pseudonyms.pseudonymise(docs.select("text", F.struct(*docs.columns).alias("row")), pseudonym_key())
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
