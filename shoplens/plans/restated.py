@@ -1,8 +1,8 @@
 """Daily loads into stored tables, and how each load revises the dashboard figures of earlier days.
 
 One load takes the launches and database changes of one UTC arrival day.  It
-adds them as a batch to stored tables of active devices, orders and order
-lines, from which the figures per day are then read.
+adds them as a batch to stored tables of active devices, orders, order lines and
+sale details, from which the figures per day are then read.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import activity, orders as order_ops, sales
+from ..session import path_exists
 from ..sources import sinks, topics
 
 DAY_SECONDS = 86_400
@@ -19,7 +20,14 @@ SCHEMA = "load_date date, day date, dau bigint, orders bigint, order_amount deci
 #: Stored tables: key, column that decides between rows of one key, whether its largest value wins, partition column.
 TABLES = {"devices": (["log_date", "mid"], "ts", False, ["log_date"]),
           "orders": (["id"], "_seq", True, ["create_date"]),
-          "lines": (["order_detail_id"], "seq", True, [])}
+          "lines": (["order_detail_id"], "seq", True, []),
+          "sales": (["order_detail_id", "seq", "_seq"], "order_id", True, ["dt"])}
+SCHEMAS = {"devices": "log_date date, mid string, ts bigint, batch_id int",
+           "orders": "id string, order_status string, create_time string, user_id string, total_amount decimal(18,2), "
+                     "create_date date, _seq bigint, _arrival timestamp, batch_id int",
+           "lines": "order_detail_id string, order_id string, sku_id string, sku_name string, order_price string, seq bigint, arrival timestamp, batch_id int",
+           "sales": "order_detail_id string, order_id string, order_status string, create_time string, user_id string, sku_id string, "
+                    "sku_name string, sku_price decimal(18,2), seq bigint, _seq bigint, dt date, batch_id int"}
 
 
 def _key_and_order(name: str) -> tuple:
@@ -43,9 +51,36 @@ def load_day(startup_log: DataFrame, changes: DataFrame, root: str, day: int) ->
     fed = arrived(changes)
     rows = {"devices": activity.first_launches(topics.launches(arrived(startup_log))),
             "orders": order_ops.resolved_orders(fed),
-            "lines": sales.latest_lines(fed).select("order_detail_id", "order_id", "seq", "arrival")}
+            "lines": sales.latest_lines(fed).drop("row_index")}
     for name, df in rows.items():
         sinks.write_batch(df, f"{root}/{name}", day, partition_by=TABLES[name][3])
+    sinks.write_batch(joined_sales(changes.sparkSession, root, day), f"{root}/sales", day, partition_by=TABLES["sales"][3])
+
+
+def joined_sales(spark: SparkSession, root: str, day: int) -> DataFrame:
+    """Sales whose order or line arrived on ``day``; the other came then or in the last minutes of the day before.
+
+    Each sale keeps the ``seq`` of its line and order (``_seq``), which tell readers
+    whether either has been replaced since.
+    """
+    def recent(name: str, arrival: str) -> DataFrame:
+        start = F.timestamp_seconds(F.lit(day * DAY_SECONDS - sales.JOIN_TOLERANCE_S))
+        folders = [p for p in (sinks.batch_path(f"{root}/{name}", d) for d in (day - 1, day)) if path_exists(spark, p)]
+        rows = spark.read.schema(SCHEMAS[name]).option("basePath", f"{root}/{name}").parquet(*folders)
+        return rows.where(F.col(arrival) >= start)
+
+    orders, lines = recent("orders", "_arrival"), recent("lines", "arrival").withColumnRenamed("batch_id", "_line_day")
+    seqs = orders.select(F.col("id").alias("order_id"), F.col("_arrival").alias("order_arrival"), "_seq", F.col("batch_id").alias("_order_day")).distinct()
+    pairs = sales.join_order_lines(orders, lines).join(seqs, ["order_id", "order_arrival"])
+    return pairs.where((F.col("_line_day") == day) | (F.col("_order_day") == day)).select(
+        "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_name", sales.parse_amount("order_price").alias("sku_price"), "seq", "_seq", "dt")
+
+
+def stored_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The stored sale details whose line and order are still the newest of their ids."""
+    rows, orders, lines = (sinks.read_keyed(spark, f"{root}/{n}", *_key_and_order(n), schema=SCHEMAS[n]) for n in ("sales", "orders", "lines"))
+    return (rows.join(lines.select("order_detail_id", "seq"), ["order_detail_id", "seq"], "left_semi")
+            .join(orders.select(F.col("id").alias("order_id"), "_seq"), ["order_id", "_seq"], "left_semi"))
 
 
 def compact_tables(spark: SparkSession, root: str) -> None:
@@ -55,15 +90,11 @@ def compact_tables(spark: SparkSession, root: str) -> None:
 
 def stored_figures(spark: SparkSession, root: str) -> DataFrame:
     """``day`` and its figures from the stored tables, for every day that has any row."""
-    schemas = {"devices": "log_date date, mid string, ts bigint, batch_id int",
-               "orders": "id string, order_status string, create_time string, user_id string, total_amount decimal(18,2), "
-                         "create_date date, _seq bigint, _arrival timestamp, batch_id int",
-               "lines": "order_detail_id string, order_id string, seq bigint, arrival timestamp, batch_id int"}
-    devices, orders, lines = (sinks.read_keyed(spark, f"{root}/{n}", *_key_and_order(n), schema=schemas[n]) for n in TABLES)
+    devices, orders = (sinks.read_keyed(spark, f"{root}/{n}", *_key_and_order(n), schema=SCHEMAS[n]) for n in ("devices", "orders"))
     counted = lambda df, day, name: df.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias(name))
     ordered = orders.groupBy(F.col("create_date").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("order_amount"))
-    sold = counted(sales.join_order_lines(orders, lines), "dt", "sale_lines")
+    sold = counted(stored_sales(spark, root), "dt", "sale_lines")
     return (counted(devices, "log_date", "dau").join(ordered, "day", "full_outer").join(sold, "day", "full_outer")
             .select("day", *FIGURES))
 
