@@ -5,12 +5,12 @@ micro-batch overwrites its own ``batch_id`` folder, so a batch replayed after
 a failure rewrites itself and a restart from the checkpoint neither loses
 nor repeats rows.  Readers resolve every key to its preferred row.
 
-No job keeps event-time state in the stream, so one device with a wrong clock
-cannot make Spark drop the records of others, and nothing is lost by being late
-for a watermark.  What a micro-batch needs of earlier ones (events of open
-windows, partners of an order line, records already routed) is read from stored
-tables that are partitioned so that a batch reads only the hours or days it is
-about.
+Only sale detail keeps state in the stream, timed by the arrival of records (see
+``order_lines``).  The other jobs keep none, so one device with a wrong clock cannot
+make Spark drop the records of others.  What a micro-batch needs of earlier ones
+(events of open windows, earlier figures of an order, records already routed) is
+read from stored tables that are partitioned so that a batch reads only the hours,
+days or ids it is about.
 """
 
 from __future__ import annotations
