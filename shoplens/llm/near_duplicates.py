@@ -85,7 +85,7 @@ def _linked(sets: list[np.ndarray], blocks: np.ndarray, left: int, right: int, p
     where = column[code[shared]]
     np.bitwise_or.at(bits, (owner[shared], where // 64), np.uint64(1) << (where % 64).astype(np.uint64))
     weight = np.bincount(owner[shared], weights=count[code[shared]], minlength=len(sets))
-    group, links = np.arange(len(sets)), []
+    group, links, step = np.arange(len(sets)), [], max(1, (1 << 20) // bits.shape[1])  # 8 MB of sets at a time
     for i in np.argsort(-weight, kind="stable"):  # the set that most others resemble joins most of them at once
         other = group != group[i]
         if left != right:
@@ -94,7 +94,7 @@ def _linked(sets: list[np.ndarray], blocks: np.ndarray, left: int, right: int, p
         js = np.flatnonzero(other)
         if not len(js):
             continue
-        common = np.concatenate([np.bitwise_count(bits[js[k:k + 1024]] & bits[i]).sum(1, dtype=np.int64) for k in range(0, len(js), 1024)])
+        common = np.concatenate([np.bitwise_count(bits[js[k:k + step]] & bits[i]).sum(1, dtype=np.int64) for k in range(0, len(js), step)])
         for j in js[100 * common >= percent * (size[js] + size[i] - common)]:
             if group[j] != group[i]:
                 links.append((int(i), int(j)))
