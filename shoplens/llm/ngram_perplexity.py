@@ -1,13 +1,16 @@
 """Quality rules for documents: repetition counts and language-specific perplexity bands.
 
-The language model is a modified Kneser-Ney model over runs of four characters,
-counted by Spark over the whole corpus, one model per language.  Characters fall
-into 64 classes (letters keep their case), so a model has at most 64^4 n-grams,
-whatever the size of the corpus, and natural text uses under one in a hundred of
-them.  They are kept as sorted integer keys with their probabilities.  A document's perplexity is compared with
-the band of its language, whose limits follow from the measured spread: text that
-is far more regular than the language (shouting, decorated words) or far less
-(noise) is rejected.
+The language model is a modified Kneser-Ney model of word pairs (``word_pairs``),
+counted by Spark over the whole corpus.  It grows with the corpus and stays spread
+over it.  Below it lies a model of spelling over runs of four characters, in 64
+classes (letters keep their case), which also judges words never seen before.
+
+A document has two perplexities, and each is compared with the band of its
+language, whose limits follow from the measured spread.  By spelling, text that is
+far more regular than the language (shouting, decorated words) or far less (noise)
+is rejected.  By word order, text whose words do not follow each other as they do
+elsewhere is rejected; copies of a text vouch for each other, so this band has no
+lower limit.
 """
 
 from __future__ import annotations
@@ -16,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm import word_pairs
 from shoplens.llm.shared import stored, texts_of
 from shoplens.llm.words import NEWLINE, SPACE, find_words, repeated, slices
 
@@ -31,6 +36,10 @@ REACH = 6
 #: Texts are compared with those of about their length (within a factor of two) where a language has this many, else
 #: with all; the spread of all is then widened for shorter texts, whose chance variation grows as 1 / sqrt(length).
 ENOUGH = 100
+#: Bits a word by which word order may differ from the median in any corpus.
+ORDER_SLACK = 0.5
+#: Languages with less than this share of all text have one model of spelling together, so there are at most 33.
+OWN_MODEL_SHARE = 1 / 32
 
 
 def _character_classes() -> np.ndarray:
@@ -71,9 +80,7 @@ class KneserNey:
             levels.append((grams, counts.astype(np.float64)))
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         for grams, counts in reversed(levels):
-            n = [max(1.0, float((counts == c).sum())) for c in (1, 2, 3, 4)]
-            y = n[0] / (n[0] + 2 * n[1])
-            cut = np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [0.95, 1.95, 2.95])
+            cut = word_pairs.discounts(counts)
             if len(self.levels) == ORDER - 1:  # seen once: only its own document vouches for it
                 cut[0] = 1.0
             taken = np.minimum(cut[np.minimum(counts, 3).astype(int) - 1], counts)
@@ -160,67 +167,102 @@ def repetition(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Counts, perplexity and verdict of every document.
+def spelling_models(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages with a model of spelling, the bits of every character after every context, and the contexts' rows.
 
-    ``base_failed`` marks documents with fewer than 10 words or with over 20 %
-    of their words in repeated five-word windows.  ``kept`` is false for these
-    and for documents outside the perplexity band of their language.  Null texts
-    count as empty (no perplexity, not kept); a null language is a language of
-    its own.  Every row is judged by itself, repeated rows alike.
+    The first model, named "", is for all languages that are too rare for their own.
     """
-    counted = count_grams(docs).toPandas()  # bounded by the number of n-grams, see above
+    counted = stored(count_grams(docs), "spelling")
+    sizes = counted.groupBy("lang").agg(F.sum("n").alias("n"))
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    own = [r.lang for r in sizes.where(F.col("n") >= OWN_MODEL_SHARE * total).collect()]
+    lang = F.when(F.col("lang").isin(own), F.col("lang")).otherwise(F.lit(""))
+    counted = counted.groupBy(lang.alias("lang"), "gram").agg(F.sum("n").alias("n")).toPandas()  # at most 33 models, see OWN_MODEL_SHARE
     langs, models, base = [], [], 0
-    for lang, own in counted.groupby("lang"):
-        bits, row = KneserNey(own["gram"].to_numpy(), own["n"].to_numpy()).table()
-        langs.append(lang)
+    for name, grams in counted.groupby("lang"):
+        bits, row = KneserNey(grams["gram"].to_numpy(), grams["n"].to_numpy()).table()
+        langs.append(name)
         models.append((bits, row + base))
         base += len(bits) >> BITS
-    shipped = docs.sparkSession.sparkContext.broadcast((langs, *(np.concatenate(x) for x in zip(*models))) if models else ([], np.zeros(0), np.zeros(0)))
+    return (langs, *(np.concatenate(x) for x in zip(*models))) if models else ([], np.zeros(1 << BITS), np.zeros(1 << BITS * (ORDER - 1), np.int32))
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """Counts of every document, its ``bits`` a character by spelling, and its ``gain``: bits a word that the word before adds to them."""
+    texts = texts_of(docs, "lang", F.xxhash64("lang").alias("lang_hash"))
+    context = docs.sparkSession.sparkContext
+    shipped = context.broadcast((*spelling_models(docs), word_pairs.find_common(texts)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs, bits, row = shipped.value
-        number = {x: i for i, x in enumerate(langs)}
+        langs, bits, row, common = shipped.value
+        model_of = {x: i for i, x in enumerate(langs)}
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
                 counts = repetition(data, offsets)
                 gram, inside = grams_of(data, offsets)
-                model = np.array([number.get(x or "", 0) for x in rows.column("lang").to_pylist()], np.int64)
-                cost = np.zeros(len(data) + 1)
-                n = np.zeros(len(data) + 1, np.int64)
+                model = np.array([model_of.get(x or "", 0) for x in rows.column("lang").to_pylist()], np.int64)
+                cost, n = np.zeros(len(data) + 1), np.zeros(len(data) + 1, np.int64)
                 if len(data):
-                    context = row[(gram >> BITS) + np.repeat(model << BITS * (ORDER - 1), np.diff(offsets))]
-                    np.cumsum(np.where(inside, bits[(context << BITS) + (gram & ((1 << BITS) - 1))], 0), out=cost[1:])
+                    before = row[(gram >> BITS) + np.repeat(model << BITS * (ORDER - 1), np.diff(offsets))]
+                    np.cumsum(np.where(inside, bits[(before << BITS) + (gram & ((1 << BITS) - 1))], 0), out=cost[1:])
                     np.cumsum(inside, out=n[1:])
                 total, size = np.diff(cost[offsets]), np.diff(n[offsets])
-                mean = pa.array(total / np.maximum(size, 1), mask=size == 0)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), rows.column("lang"), *(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(size, pa.int64()), mean],
-                                                 ["doc_id", "text_hash", "lang", *COUNTS, "scored", "bits"])
+                del gram, inside
+                sent, known, gains = word_pairs.fragments(word_pairs.pairs_of(data, offsets, rows.column("lang_hash").to_numpy()), cost, common, number)
+                seen = pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("text_hash"), rows.column("lang"), *(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(size, pa.int64()), pa.array(total / np.maximum(size, 1), mask=size == 0),
+                     pa.array(np.bincount(known, weights=gains, minlength=rows.num_rows).astype(float)), pa.array(np.bincount(known, minlength=rows.num_rows))],
+                    ["doc_id", "text_hash", "lang", *COUNTS, "scored", "bits", "gain", "pairs"])
+                spread = number * 2654435761 % (1 << common.bits)
+                sent.append({"slice": number, "bucket": spread, "texts_seen": word_pairs.pack_rows(seen)})
+                yield pa.RecordBatch.from_pylist(sent, fragment)
+                number += 1
+
+    fragment = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("contexts", "runs", "words", "texts", "costs", "common", "texts_seen"))])
+    return (texts.mapInArrow(run, word_pairs.FRAGMENT)
+            .groupBy("bucket").applyInArrow(word_pairs.score_bucket, word_pairs.SUMS)
+            .groupBy("slice").applyInArrow(word_pairs.add_up, "doc_id long, text_hash long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + "scored long, bits double, gain double"))
+
 
-    texts = texts_of(docs, "lang")
-    scored = stored(texts.mapInArrow(run, "doc_id long, text_hash long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + "scored long, bits double")
-                    .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), "perplexities")
+def judge(docs: DataFrame) -> DataFrame:
+    """Counts, perplexity and verdict of every document.
+
+    ``base_failed`` marks documents with fewer than 10 words or with over 20 %
+    of their words in repeated five-word windows.  ``kept`` is false for these
+    and for documents outside the perplexity bands of their language.
+    ``perplexity`` is per character, by spelling; ``order_gain`` is the bits a word
+    that the word before adds (below 0: it announces the word).  Null texts
+    count as empty (no perplexity, not kept); a null language is a language of
+    its own.  Every row is judged by itself, repeated rows alike.
+    """
+    scored = stored(measure(docs).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), "perplexities")
     length = F.floor(F.log2(F.greatest("scored", F.lit(1)))).cast("int")
     scored = scored.withColumn("of", F.coalesce("lang", F.lit(""))).withColumn("length", length)
     limits = perplexity_limits(scored.where("not base_failed"))
     alike = limits.where("length is not null").drop("usual")
-    whole = limits.where("length is null").select("of", *(F.col(c).alias(f"all_{c}") for c in ("middle", "below", "above")), "usual")
+    whole = limits.where("length is null").select("of", *(F.col(c).alias(f"all_{c}") for c in ("middle", "below", "above", "order", "looser")), "usual")
     wider = F.sqrt(F.greatest(F.lit(1.0), F.col("usual") / F.greatest("scored", F.lit(1))))
     off = F.col("bits") - F.coalesce("middle", "all_middle")
     inside = off.between(-F.coalesce("below", F.col("all_below") * wider), F.coalesce("above", F.col("all_above") * wider))
-    return (scored.join(F.broadcast(alike), ["of", "length"], "left").join(F.broadcast(whole), "of", "left")
-            .select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"), F.pow(F.lit(2.0), "bits").alias("perplexity"), "text_hash"))
+    ordered = F.col("gain") - F.coalesce("order", "all_order") <= F.coalesce("looser", F.col("all_looser") * wider)
+    return (scored.join(alike, ["of", "length"], "left").join(whole, "of", "left")
+            .select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside & ordered, F.lit(False))).alias("kept"),
+                    F.pow(F.lit(2.0), "bits").alias("perplexity"), F.col("gain").alias("order_gain"), "text_hash"))
 
 
 def perplexity_limits(scored: DataFrame) -> DataFrame:
     """Median bits a character per language ``of`` and ``length``, and how far ``below`` and ``above`` it is usual.
 
-    These follow from the quartiles of all texts, where copies of a text have one
-    vote.  A null length stands for all texts, whose median length is ``usual``.
+    ``order`` is the median gain by word order, and ``looser`` how far above it is
+    usual.  All follow from the quartiles of all texts, where copies of a text have
+    one vote.  A null length stands for all texts, whose median length is ``usual``.
     """
-    texts = scored.where("bits is not null").groupBy("of", "length", "text_hash").agg(F.first("bits").alias("bits"), F.first("scored").alias("scored"))
-    q = F.col("q")
+    texts = scored.where("bits is not null").groupBy("of", "length", "text_hash").agg(*(F.first(c).alias(c) for c in ("bits", "scored", "gain")))
+    q, g = F.col("q"), F.col("g")
+    quartiles = lambda c: F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000)
     return (texts.rollup("of", "length")
-            .agg(F.count("*").alias("n"), F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q"), F.percentile_approx("scored", 0.5).alias("usual"))
+            .agg(F.count("*").alias("n"), quartiles("bits").alias("q"), quartiles("gain").alias("g"), F.percentile_approx("scored", 0.5).alias("usual"))
             .where("of is not null").where((F.col("n") >= ENOUGH) | F.col("length").isNull())
-            .select("of", "length", q[1].alias("middle"), (REACH * (q[1] - q[0])).alias("below"), (REACH * (q[2] - q[1])).alias("above"), "usual"))
+            .select("of", "length", q[1].alias("middle"), (REACH * (q[1] - q[0])).alias("below"), (REACH * (q[2] - q[1])).alias("above"),
+                    g[1].alias("order"), F.greatest(F.lit(ORDER_SLACK), REACH * (g[2] - g[1])).alias("looser"), "usual"))
