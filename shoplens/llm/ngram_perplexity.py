@@ -221,7 +221,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     fragment = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("contexts", "runs", "words", "texts", "costs", "common", "texts_seen"))])
     return (texts.mapInArrow(run, word_pairs.FRAGMENT)
-            .groupBy("bucket").applyInArrow(word_pairs.score_bucket, word_pairs.SUMS)
+            .groupBy("bucket").applyInArrow(word_pairs.score_bucket, word_pairs.MEANS)
             .groupBy("slice").applyInArrow(word_pairs.add_up, "doc_id long, text_hash long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + "scored long, bits double, gain double"))
 
 

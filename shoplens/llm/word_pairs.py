@@ -26,9 +26,10 @@ from shoplens.llm.words import find_words, mix, slices
 BUCKET_PAIRS = 4 << 20
 #: Only words and pairs with at least this share of all pairs can be common, so there are at most 131,072 of them.
 COMMON_SHARE = 2.0 ** -17
+COST_STEPS = 25
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 FRAGMENT = "slice long, bucket int, contexts binary, runs binary, words binary, texts binary, costs binary, common binary, texts_seen binary"
-SUMS = "slice long, texts binary, gains binary, pairs binary, texts_seen binary"
+MEANS = "slice long, texts binary, gains binary, pairs binary, texts_seen binary"
 _COMMON = np.dtype([("context", "<u4"), ("pieces", "<i4"), ("total", "<f8")])
 
 
@@ -129,18 +130,27 @@ def fragments(pairs: Pairs, spelling: np.ndarray, common: Common, number: int, b
         listed = np.zeros(len(split), _COMMON)
         listed["context"], listed["pieces"], listed["total"] = context[split], pieces[split], around[split]
         out.append({"slice": number, "bucket": int(bucket[lo]), "contexts": context[first].tobytes(), "runs": _small(np.diff(np.append(first, hi))), "words": (word[lo:hi] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                    "texts": _small(text[lo:hi]), "costs": np.minimum(cost[lo:hi], 60_000).astype(np.float16).tobytes(), "common": listed.tobytes(), "texts_seen": None})
+                    "texts": _small(text[lo:hi]), "costs": _pack_costs(cost[lo:hi]), "common": listed.tobytes(), "texts_seen": None})
     return out, pairs.text[known], gains
 
 
 def _small(numbers: np.ndarray) -> bytes:
-    """Numbers in two bytes each where they fit, else in four; the first byte tells which."""
-    wide = len(numbers) > 0 and numbers.max() > 0xFFFF
-    return bytes([2 + 2 * wide]) + numbers.astype(np.uint32 if wide else np.uint16).tobytes()
+    """Numbers in one, two or four bytes each, as the largest needs; the first byte tells which."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
 
 
 def _numbers(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint32 if packed[0] == 4 else np.uint16, offset=1).astype(np.int64)
+    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
+
+
+def _pack_costs(bits: np.ndarray) -> bytes:
+    """Costs in one byte each, in steps of 3 %, up to some 1,000 bits."""
+    return np.rint(np.log2(np.clip(bits, 1, 1000)) * COST_STEPS).astype(np.uint8).tobytes()
+
+
+def _costs(packed: bytes) -> np.ndarray:
+    return np.exp2(np.frombuffer(packed, np.uint8) / COST_STEPS)
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -163,23 +173,23 @@ def pair_gains(contexts: np.ndarray, words: np.ndarray, costs: np.ndarray, commo
         total[at], rest[at] = np.maximum(total[at], common["total"]), rest[at] * common["pieces"]
     share = np.minimum(rest / total, 1.0)
     p = ((n - taken) / total[group])[where] + share[group][where] * np.exp2(-costs)
-    return -np.log2(np.maximum(p, 1e-300)) - np.minimum(costs, 900)
+    return -np.log2(np.maximum(p, 1e-300)) - costs
 
 
 def score_bucket(table: pa.Table) -> pa.Table:
-    """Sums per text of one bucket's pairs; other contents pass through."""
+    """Mean gain and number of one bucket's pairs per text; other contents pass through."""
     rows = table.to_pylist()
     join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
     filled = [r for r in rows if r["texts_seen"] is None]
     contexts = join([np.repeat(np.frombuffer(r["contexts"], np.uint32), _numbers(r["runs"])) for r in filled], np.uint32)
     gains = pair_gains(contexts, join([np.frombuffer(r["words"], np.uint32) for r in filled], np.uint32),
-                       join([np.frombuffer(r["costs"], np.float16) for r in filled], np.float16).astype(np.float64), join([np.frombuffer(r["common"], _COMMON) for r in filled], _COMMON))
+                       join([_costs(r["costs"]) for r in filled], np.float64), join([np.frombuffer(r["common"], _COMMON) for r in filled], _COMMON))
     out, lo = [{"slice": r["slice"], "texts_seen": r["texts_seen"]} for r in rows if r["texts_seen"] is not None], 0
     for r in filled:
         texts, where, n = np.unique(_numbers(r["texts"]), return_inverse=True, return_counts=True)
-        sums = np.bincount(where, weights=gains[lo:lo + len(where)])
+        means = np.bincount(where, weights=gains[lo:lo + len(where)]) / n
         lo += len(where)
-        out.append({"slice": r["slice"], "texts": _small(texts), "gains": sums.astype(np.float32).tobytes(), "pairs": _small(n)})
+        out.append({"slice": r["slice"], "texts": _small(texts), "gains": means.astype(np.float16).tobytes(), "pairs": _small(n)})
     return pa.Table.from_pylist(out, pa.schema([("slice", pa.int64()), *((c, pa.binary()) for c in ("texts", "gains", "pairs", "texts_seen"))]))
 
 
@@ -197,7 +207,7 @@ def add_up(table: pa.Table) -> pa.Table:
     gain, pairs = rows.column("gain").to_numpy().copy(), rows.column("pairs").to_numpy().copy()
     for r in parts:
         if r["texts_seen"] is None:
-            at = _numbers(r["texts"])
-            gain[at] += np.frombuffer(r["gains"], np.float32)
-            pairs[at] += _numbers(r["pairs"])
+            at, n = _numbers(r["texts"]), _numbers(r["pairs"])
+            gain[at] += np.frombuffer(r["gains"], np.float16) * n.astype(float)
+            pairs[at] += n
     return rows.drop_columns(["gain", "pairs"]).append_column("gain", pa.array(gain / np.maximum(pairs, 1), mask=pairs == 0))
