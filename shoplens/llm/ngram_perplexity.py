@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import word_pairs
 from shoplens.llm.shared import stored, texts_of
-from shoplens.llm.words import NEWLINE, SPACE, find_words, repeated, slices
+from shoplens.llm.words import NEWLINE, SLICE_BYTES, SPACE, find_words, repeated, slices
 
 ORDER, BITS = 4, 6
 SYMBOLS = b"#*$%&|<>"
@@ -182,11 +182,28 @@ def spelling_models(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]
     for name, grams in counted.groupby("lang"):
         bits, row = KneserNey(grams["gram"].to_numpy(), grams["n"].to_numpy()).table()
         langs.append(name)
-        models.append((bits, row + base))
+        models.append((bits, (row + base).astype(np.int32)))
         base += len(bits) >> BITS
     return (langs, *(np.concatenate(x) for x in zip(*models))) if models else ([], np.zeros(1 << BITS), np.zeros(1 << BITS * (ORDER - 1), np.int32))
 
 
+def spelling_costs(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, bits: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Bits that all characters before each byte need; ``model`` numbers each text's model of spelling."""
+    cost = np.zeros(len(data) + 1)
+    if len(data):
+        gram, inside = grams_of(data, offsets)
+        at = np.repeat(model << BITS * (ORDER - 1), np.diff(offsets))
+        at += gram >> BITS
+        at = row[at]
+        at <<= BITS
+        at += gram & ((1 << BITS) - 1)
+        del gram
+        each = bits[at]
+        each[~inside] = 0
+        np.cumsum(each, out=cost[1:])
+    return cost
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Counts of every document, its ``bits`` a character by spelling, and its ``gain``: bits a word that the word before adds to them."""
     texts = texts_of(docs, "lang", F.xxhash64("lang").alias("lang_hash"))
@@ -198,17 +215,11 @@ def measure(docs: DataFrame) -> DataFrame:
         model_of = {x: i for i, x in enumerate(langs)}
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text"):
+            for rows, data, offsets in slices(batch, "text", SLICE_BYTES // 2):
                 counts = repetition(data, offsets)
-                gram, inside = grams_of(data, offsets)
-                model = np.array([model_of.get(x or "", 0) for x in rows.column("lang").to_pylist()], np.int64)
-                cost, n = np.zeros(len(data) + 1), np.zeros(len(data) + 1, np.int64)
-                if len(data):
-                    before = row[(gram >> BITS) + np.repeat(model << BITS * (ORDER - 1), np.diff(offsets))]
-                    np.cumsum(np.where(inside, bits[(before << BITS) + (gram & ((1 << BITS) - 1))], 0), out=cost[1:])
-                    np.cumsum(inside, out=n[1:])
-                total, size = np.diff(cost[offsets]), np.diff(n[offsets])
-                del gram, inside
+                model = np.array([model_of.get(x or "", 0) for x in rows.column("lang").to_pylist()], np.int32)
+                cost = spelling_costs(data, offsets, model, bits, row)
+                total, size = np.diff(cost[offsets]), np.maximum(np.diff(offsets) - (ORDER - 1), 0)
                 sent, known, gains = word_pairs.fragments(word_pairs.pairs_of(data, offsets, rows.column("lang_hash").to_numpy()), cost, common, number)
                 seen = pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_hash"), rows.column("lang"), *(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(size, pa.int64()), pa.array(total / np.maximum(size, 1), mask=size == 0),

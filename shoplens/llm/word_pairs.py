@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.words import find_words, mix, slices
 
 #: Word pairs that one bucket holds, about; words and pairs with a quarter of this are common.
-BUCKET_PAIRS = 4 << 20
+BUCKET_PAIRS = 2 << 20
 #: Only words and pairs with at least this share of all pairs can be common, so there are at most 131,072 of them.
 COMMON_SHARE = 2.0 ** -17
 COST_STEPS = 25
