@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: Terms that mark an address as unwanted on their own.
 STRICT_TERMS = ("porn", "xxx", "hentai", "casino", "viagra", "cialis", "escort", "escorts", "warez", "malware", "phishing",
-                "adult-x", "spam-farm", "free-bets", "onlinecasino", "sexcam", "camgirls", "payday-loans")
+                "onlinecasino", "sexcam", "camgirls", "payday-loans")
 #: Terms that mark an address as unwanted when several different ones occur.
 SOFT_TERMS = ("adult", "bet", "bets", "betting", "bonus", "cam", "cams", "cheap", "crack", "dating", "free", "gamble", "jackpot",
               "keygen", "loan", "loans", "lottery", "nude", "pills", "poker", "sex", "sexy", "slots", "spam", "torrent", "win")
@@ -36,15 +36,18 @@ def vocabulary(strict: tuple[str, ...] = STRICT_TERMS, soft: tuple[str, ...] = S
 
 
 def terms_in(url: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
-    """How many different strict and soft terms stand in ``url`` between characters that are not letters."""
+    """How many different strict and soft terms stand in ``url`` between characters that are not letters.
+
+    Soft terms of which one begins with the other, like loan and loans, count once.
+    """
     text = unquote_plus(url).lower()
     found = set()
     for end, (term, kind) in automaton.iter(text):
         start = end - len(term) + 1
         if not (start and text[start - 1].isalpha()) and not text[end + 1:end + 2].isalpha():
             found.add((kind, term))
-    strict = sum(kind == "strict" for kind, _ in found)
-    return strict, len(found) - strict
+    soft = {term for kind, term in found if kind == "soft"}
+    return len(found) - len(soft), sum(not any(term != other and term.startswith(other) for other in soft) for term in soft)
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -68,14 +71,18 @@ def matching_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
     return best
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id", soft_limit: int = SOFT_LIMIT) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id", soft_limit: int = SOFT_LIMIT,
+               strict: tuple[str, ...] = STRICT_TERMS, soft: tuple[str, ...] = SOFT_TERMS) -> DataFrame:
     """Host, path, rule and verdict of every address, with the counts of terms found.
 
-    ``rules`` maps ``host/path`` prefixes to ``allow`` or ``block``.  A null
+    ``rules`` maps ``host/path`` prefixes to ``allow`` or ``block``; ``strict``
+    and ``soft`` are the terms of the vocabulary, in lower case.  A null
     address has no host, no path and no terms, and is allowed.
     """
+    strict_terms, soft_terms = strict, soft
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = vocabulary()
+        automaton = vocabulary(strict_terms, soft_terms)
         for batch in batches:
             rows = []
             for url in batch.column("url").to_pylist():
