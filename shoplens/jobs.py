@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import (activity, alerts as alert_ops, buyers, funnel, orders as order_ops, quality, reach, retention, rings, sale_index, sales, status_times,
+from .operators import (activity, alerts as alert_ops, buyers, funnel, orders as order_ops, quality, reach, recommendations, retention, rings, sale_index, sales, status_times,
                         users)
-from .plans import dashboard, responses, restated, search_reports
+from .plans import dashboard, erasure, responses, restated, search_reports
 from .session import new_work_dir, path_exists, shared_root
 from .sources import changes as change_src, collector, sinks, topics
 from .sources.tables import read_table, table_version
@@ -265,6 +265,14 @@ def user_history(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_history(changes(spark, folder))
 
 
+def deleted_user_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erases deleted users from stored launches, actions, orders, sales and profiles; reports how many rows named them."""
+    stored = erasure.PersonalTables(spark, {
+        "launches": typed_startups(spark, folder), "active_devices": daily_active_devices(spark, folder), "events": typed_events(spark, folder),
+        "orders": orders(spark, folder), "sales": sale_rows(spark, folder), "users": latest_users(spark, folder)})
+    return stored.erase(users.deleted_users(changes(spark, folder)))
+
+
 def order_amount_hourly_comparison(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Order amount per hour of ``day`` against the day before, all 24 hours."""
     return order_ops.order_amount_hourly_comparison(orders(spark, folder), day)
@@ -338,6 +346,11 @@ def item_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.item_purchase_funnel(actions(spark, folder), sale_detail_plain_join(spark, folder))
 
 
+def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten items for each account that accounts with similar taste view, cart, favour and buy."""
+    return recommendations.item_recommendations(recommendations.item_interests(actions(spark, folder), sale_detail_plain_join(spark, folder)))
+
+
 def pair_orders_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per 5 s arrival batch: order-line pairs, orders without lines, lines without orders."""
     return sales.pair_orders_per_batch(changes(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.changes import explode_images, field, shop_rows, topic_rows
+from ..sources.changes import explode_images, field, shop_rows, table_images, topic_rows
 
 USER_FIELDS = ["login_name", "user_level", "birthday", "gender"]
 USER_COLUMNS = ["id", *USER_FIELDS, "seq"]
@@ -28,6 +28,13 @@ def latest_users(changes: DataFrame) -> DataFrame:
     return user_images(changes).groupBy("id").agg(best).select("id", *[f"_b.{f}" for f in USER_FIELDS], "_b.seq")
 
 
+def deleted_users(changes: DataFrame) -> DataFrame:
+    """``id`` of every user whose change that ran last is a delete."""
+    images = table_images(changes.where(F.col("table_name") == "user_info")).where(F.col("reason").isNull())
+    last = F.max_by("event_type", F.struct("executed_at", "seq", "row_index")).alias("last")
+    return images.groupBy("id").agg(last).where(F.col("last") == "DELETE").select("id")
+
+
 def user_history(changes: DataFrame) -> DataFrame:
     """Every version of every user with ``valid_from``/``valid_to`` from the record arrivals."""
     recs = shop_rows(changes).where((F.col("table_name") == "user_info") & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
