@@ -19,18 +19,26 @@ from ..session import new_work_dir
 
 BATCH_COLUMN = "batch_id"
 SNAPSHOT = "compacted"
+#: Tasks that write into one partition folder of a batch, where the folders are few and large.
+FOLDER_WRITERS = 4
 
 
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_COLUMN}={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one batch of a keyed table; rewriting the same ``batch_id`` replaces it."""
-    writer = df.write.mode("overwrite")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), writers: int = FOLDER_WRITERS) -> None:
+    """Write one batch of a keyed table; rewriting the same ``batch_id`` replaces it.
+
+    Rows of one partition folder are gathered in ``writers`` tasks first.  Otherwise
+    every task writes a file into every folder, and small files take most of the time.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(path, batch_id))
+        shares = df.withColumn("_share", F.pmod(F.spark_partition_id(), F.lit(writers)))
+        writer = shares.repartition(*partition_by, "_share").drop("_share").write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
 def _last_finished(spark: SparkSession, path: str, kind: str) -> int | None:

@@ -188,7 +188,7 @@ def start_latest_users(changes: DataFrame, table: str, checkpoint: str, **kw) ->
         rows = change_src.explode_images(batch.select("seq", "arrival", "row_images"))
         v = rows.select("seq", "row_index", "arrival", change_src.field("id").alias("id"),
                         *[change_src.field(f).alias(f) for f in USER_FIELDS]).where(F.col("id").isNotNull())
-        sinks.write_batch(v.withColumn("id_bucket", user_bucket("id")), table, batch_id, partition_by=["id_bucket"])
+        sinks.write_batch(v.withColumn("id_bucket", user_bucket("id")), table, batch_id, partition_by=["id_bucket"], writers=1)
     users = change_src.shop_rows(changes).where((F.col("table_name") == "user_info") & F.col("event_type").isin("INSERT", "UPDATE"))
     return _run(users, handle, checkpoint, **kw)
 
@@ -240,7 +240,7 @@ def write_order_changes(cleaned: DataFrame, figures: str, totals: str, batch_id:
         F.sum("by").alias("orders"), F.sum(F.when(F.col("total_amount").isNotNull(), F.col("by")).otherwise(0)).alias("amounts"),
         F.coalesce(F.sum(F.col("by") * F.col("total_amount")), F.lit(0)).cast("decimal(28,2)").alias("order_amount"))
     sinks.write_batch(steps, totals, batch_id, partition_by=["create_date"])
-    sinks.write_batch(new, figures, batch_id, partition_by=["id_bucket"])
+    sinks.write_batch(new, figures, batch_id, partition_by=["id_bucket"], writers=1)
 
 
 def start_clean_orders(changes: DataFrame, table: str, rejects: str, checkpoint: str, totals: str | None = None,
@@ -320,7 +320,7 @@ def _store_events(batch: DataFrame, store: str, batch_id: int) -> None:
     """Keep the usable, timely events of a micro-batch by the hour of their ``ts``."""
     kept = timely(topics.actions(batch), ALERT_LATENESS_S).select(
         "seq", "arrival", "value", "mid", "uid", "evid", "itemid", "ts", F.floor(F.col("ts") / HOUR_MS).alias("ts_hour"))
-    sinks.write_batch(kept, store, batch_id, partition_by=["ts_hour"])
+    sinks.write_batch(kept, store, batch_id, partition_by=["ts_hour"], writers=1)
 
 
 def _stored_events(spark: SparkSession, store: str, since_ms: int | None, before_ms: int | None, upto_batch: int | None = None) -> DataFrame:
@@ -427,7 +427,7 @@ def start_coupon_window_evidence(events: DataFrame, table: str, checkpoint: str,
         touched = (stored.where(F.col("ts_hour").isin(hours)).withColumn("start", bucket_start_millis("ts", 5000))
                    .join(own, ["ts_hour", "mid", "start"], "left_semi").dropDuplicates(["value"]))
         found = alert_ops.coupon_window_evidence(touched).withColumn("ts_hour", F.floor(epoch_millis("window_start") / HOUR_MS))
-        sinks.write_batch(found, table, batch_id, partition_by=["ts_hour"])
+        sinks.write_batch(found, table, batch_id, partition_by=["ts_hour"], writers=1)
     return _run(events, handle, checkpoint, **kw)
 
 

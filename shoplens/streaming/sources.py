@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files named ``<name>*.parquet`` in ``folder`` as a stream of the raw table.
+    """The files of a raw table as a stream: ``<folder>/<name>*.parquet``, each one a file or a folder of part files.
 
-    New files dropped into the folder become new micro-batches in arrival
-    order.  The schema is taken from the files present when the job starts.
+    New files dropped there become new micro-batches in arrival order.  The
+    schema is taken from the files present when the job starts.
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    files = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
