@@ -10,6 +10,7 @@ from .helpers import action, changes, launch, topic
 #: Each stream and the batch job with the same result when nothing arrives late.
 SAME_AS_BATCH = [
     ("stream_clean_orders", "clean_orders"),
+    ("stream_collect_app_logs", "collect_app_logs"),
 ]
 
 
