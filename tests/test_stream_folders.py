@@ -11,6 +11,7 @@ from .helpers import action, changes, launch, topic
 SAME_AS_BATCH = [
     ("stream_clean_orders", "clean_orders"),
     ("stream_collect_app_logs", "collect_app_logs"),
+    ("stream_coupon_alerts_tumbling", "coupon_alerts_tumbling"),
 ]
 
 
