@@ -12,6 +12,7 @@ SAME_AS_BATCH = [
     ("stream_clean_orders", "clean_orders"),
     ("stream_collect_app_logs", "collect_app_logs"),
     ("stream_coupon_alerts_tumbling", "coupon_alerts_tumbling"),
+    ("stream_coupon_alerts_sliding", "coupon_alerts_sliding"),
 ]
 
 
