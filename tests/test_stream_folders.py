@@ -13,6 +13,7 @@ SAME_AS_BATCH = [
     ("stream_collect_app_logs", "collect_app_logs"),
     ("stream_coupon_alerts_tumbling", "coupon_alerts_tumbling"),
     ("stream_coupon_alerts_sliding", "coupon_alerts_sliding"),
+    ("stream_coupon_window_evidence", "coupon_window_evidence"),
 ]
 
 
