@@ -14,6 +14,7 @@ SAME_AS_BATCH = [
     ("stream_coupon_alerts_tumbling", "coupon_alerts_tumbling"),
     ("stream_coupon_alerts_sliding", "coupon_alerts_sliding"),
     ("stream_coupon_window_evidence", "coupon_window_evidence"),
+    ("stream_daily_active_devices", "daily_active_devices"),
 ]
 
 
