@@ -48,3 +48,14 @@ def test_a_batch_writes_few_files_into_each_folder(spark, tmp_path):
     sinks.write_batch(many, str(tmp_path), 0, partition_by=["half"])
     assert len(list(tmp_path.glob("batch_id=0/half=1/*.parquet"))) <= sinks.FOLDER_WRITERS
     assert sinks.read_batches(spark, str(tmp_path)).count() == 400
+
+
+#: Streams of figures that no batch job gives in the same form.
+FIGURES = [
+    ("stream_dau_hourly_counts", [("2025-03-10", "08", "2")]),
+]
+
+
+@pytest.mark.parametrize("stream, expected", FIGURES)
+def test_figures_over_part_files(spark, shop, stream, expected):
+    assert [tuple(map(str, r)) for r in rows(getattr(streaming, stream)(spark, shop))] == expected
