@@ -15,6 +15,7 @@ SAME_AS_BATCH = [
     ("stream_coupon_alerts_sliding", "coupon_alerts_sliding"),
     ("stream_coupon_window_evidence", "coupon_window_evidence"),
     ("stream_daily_active_devices", "daily_active_devices"),
+    ("stream_latest_users", "latest_users"),
 ]
 
 
