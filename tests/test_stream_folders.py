@@ -54,6 +54,7 @@ def test_a_batch_writes_few_files_into_each_folder(spark, tmp_path):
 #: Streams of figures that no batch job gives in the same form.
 FIGURES = [
     ("stream_dau_hourly_counts", [("2025-03-10", "08", "2")]),
+    ("stream_order_totals", [("2025-03-10", "08", "1", "5.00")]),
 ]
 
 
