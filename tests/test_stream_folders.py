@@ -55,6 +55,7 @@ def test_a_batch_writes_few_files_into_each_folder(spark, tmp_path):
 FIGURES = [
     ("stream_dau_hourly_counts", [("2025-03-10", "08", "2")]),
     ("stream_order_totals", [("2025-03-10", "08", "1", "5.00")]),
+    ("stream_realtime_totals", [("2025-03-10", "2", "5.00")]),
 ]
 
 
