@@ -16,6 +16,7 @@ SAME_AS_BATCH = [
     ("stream_coupon_window_evidence", "coupon_window_evidence"),
     ("stream_daily_active_devices", "daily_active_devices"),
     ("stream_latest_users", "latest_users"),
+    ("stream_route_change_feed", "route_change_feed"),
 ]
 
 
