@@ -17,6 +17,7 @@ SAME_AS_BATCH = [
     ("stream_daily_active_devices", "daily_active_devices"),
     ("stream_latest_users", "latest_users"),
     ("stream_route_change_feed", "route_change_feed"),
+    ("stream_sale_detail", "sale_detail_table"),
 ]
 
 
