@@ -87,13 +87,15 @@ def gather_evidence(alerts: DataFrame, events: DataFrame, window_s: int, slide_s
     """Adds ``uids`` and ``item_ids`` (sorted distinct coupon accounts and items) and ``events`` (evids by ts, seq) per alert.
 
     Each alert window is expanded into its panes and equi-joined to the events
-    of those panes, so only events inside alerting windows are collected.
+    of those panes, so only events inside alerting windows are collected.  Both joins
+    are merge joins: Spark takes the expanded panes for as small as the alerts, and
+    a broadcast would bring them all to the driver.
     """
     pane_ms, k = slide_s * 1000, window_s // slide_s
     alert_panes = alerts.select("alert_id", "mid", F.explode(
         F.sequence(F.col("window_start_ms"), F.col("window_start_ms") + (k - 1) * pane_ms, F.lit(pane_ms))).alias("pane"))
     t = _with_time(events, time_col).withColumn("pane", bucket_start_millis("_t", pane_ms))
-    inside = alert_panes.join(t.select("mid", "pane", "value", "ts", "seq", "evid", "uid", "itemid"), ["mid", "pane"])
+    inside = alert_panes.hint("merge").join(t.select("mid", "pane", "value", "ts", "seq", "evid", "uid", "itemid"), ["mid", "pane"])
     # Equal message text counts once, as its lowest seq; copies share every decoded field.
     inside = inside.groupBy("alert_id", "value").agg(
         F.min("seq").alias("seq"), *[F.first(c).alias(c) for c in ("ts", "evid", "uid", "itemid")])
@@ -101,7 +103,7 @@ def gather_evidence(alerts: DataFrame, events: DataFrame, window_s: int, slide_s
     ev = inside.groupBy("alert_id").agg(
         of_coupons("uid").alias("uids"), of_coupons("itemid").alias("item_ids"),
         F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid")))).alias("_ev"))
-    return alerts.join(ev, "alert_id").select("alert_id", "mid", "uids", "item_ids", F.transform("_ev", lambda e: e["evid"]).alias("events"), "ts")
+    return alerts.hint("merge").join(ev, "alert_id").select("alert_id", "mid", "uids", "item_ids", F.transform("_ev", lambda e: e["evid"]).alias("events"), "ts")
 
 
 def coupon_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts") -> DataFrame:
@@ -135,14 +137,19 @@ def coupon_window_evidence(events: DataFrame, window_s: int = 5) -> DataFrame:
                     ((F.col("coupon_accounts") >= 3) & (F.col("clicks") == 0)).alias("alert")))
 
 
+def _per_account(alerts: DataFrame, *keys) -> DataFrame:
+    """A row for each account of an alert (one without accounts keeps a row); ``pos`` is 0 or null once per alert."""
+    return alerts.select(*keys, F.posexplode_outer("uids").alias("pos", "uid"))
+
+
+def _alert_count() -> F.Column:
+    return F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("alerts")
+
+
 def alerts_daily_summary(alerts: DataFrame) -> DataFrame:
-    d = alerts.withColumn("alert_date", utc_date_of_millis("ts"))
-    counts = d.groupBy("alert_date").agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices"))
-    accounts = (d.select("alert_date", F.explode("uids").alias("uid")).groupBy("alert_date")
-                .agg(F.count_distinct("uid").alias("accounts")))
-    return counts.join(accounts, "alert_date", "left").select(
-        "alert_date", F.col("alerts").cast("bigint"), F.col("devices").cast("bigint"),
-        F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"))
+    """Alerts, devices and accounts per day, in one pass over the alerts."""
+    return _per_account(alerts, utc_date_of_millis("ts").alias("alert_date"), "mid").groupBy("alert_date").agg(
+        _alert_count(), F.count_distinct("mid").alias("devices"), F.count_distinct("uid").alias("accounts"))
 
 
 def top_alert_devices(alerts: DataFrame, n: int = 10) -> DataFrame:

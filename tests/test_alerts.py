@@ -106,3 +106,14 @@ def test_copies_and_resends_do_not_change_alerts(spark, data_root):
     once = topics.actions(topics.one_per_value(raw))
     for window_s, slide_s in [(300, 10), (5, 5)]:
         assert rows(alerts.coupon_alerts(every, window_s, slide_s)) == rows(alerts.coupon_alerts(once, window_s, slide_s))
+
+
+def test_figures_of_alerts_bring_no_alert_windows_to_the_driver(spark, tmp_path):
+    # the last window of each minute from 08:00 to 08:05 gives an alert
+    taken = _events(spark, [("m1", f"2025-03-10 08:00:0{i}", "coupon", f"u{i}", 1) for i in range(3)])
+    taken.write.parquet(str(tmp_path / "actions"))
+    found = alerts.coupon_alerts(spark.read.parquet(str(tmp_path / "actions")))
+    daily = alerts.alerts_daily_summary(found)
+    assert [tuple(r)[1:] for r in daily.collect()] == [(6, 1, 3)]
+    for df in (daily,):
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
