@@ -153,14 +153,11 @@ def alerts_daily_summary(alerts: DataFrame) -> DataFrame:
 
 
 def top_alert_devices(alerts: DataFrame, n: int = 10) -> DataFrame:
-    counts = alerts.groupBy("mid").agg(F.count(F.lit(1)).alias("alerts"))
-    accounts = (alerts.select("mid", F.explode("uids").alias("uid")).groupBy("mid")
-                .agg(F.count_distinct("uid").alias("accounts")))
+    """The ``n`` devices with the most alerts, in one pass over the alerts."""
+    counts = _per_account(alerts, "mid").groupBy("mid").agg(_alert_count(), F.count_distinct("uid").alias("accounts"))
     top = counts.orderBy(F.desc("alerts"), F.asc("mid")).limit(n)
-    ranked = top.join(accounts, "mid", "left")
     w = Window.orderBy(F.desc("alerts"), F.asc("mid"))
-    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "mid",
-                         F.col("alerts").cast("bigint"), F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "mid", "alerts", "accounts")
 
 
 def device_account_sharing(events: DataFrame) -> DataFrame:

@@ -113,7 +113,8 @@ def test_figures_of_alerts_bring_no_alert_windows_to_the_driver(spark, tmp_path)
     taken = _events(spark, [("m1", f"2025-03-10 08:00:0{i}", "coupon", f"u{i}", 1) for i in range(3)])
     taken.write.parquet(str(tmp_path / "actions"))
     found = alerts.coupon_alerts(spark.read.parquet(str(tmp_path / "actions")))
-    daily = alerts.alerts_daily_summary(found)
+    daily, top = alerts.alerts_daily_summary(found), alerts.top_alert_devices(found)
     assert [tuple(r)[1:] for r in daily.collect()] == [(6, 1, 3)]
-    for df in (daily,):
+    assert [tuple(r) for r in top.collect()] == [(1, "m1", 6, 3)]
+    for df in (daily, top):
         assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
