@@ -161,12 +161,12 @@ def top_alert_devices(alerts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def device_account_sharing(events: DataFrame) -> DataFrame:
-    is_coupon = F.col("evid") == COUPON
-    return (events.groupBy("log_date", "mid")
-            .agg(F.count_distinct("uid").alias("accounts"),
-                 F.count_distinct(F.when(is_coupon, F.col("uid"))).alias("coupon_accounts"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("evid") == CLICK).alias("clicks"))
+    """Events are summed up per account first, so no event is held once for each distinct count."""
+    by_account = events.groupBy("log_date", "mid", "uid").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("evid") == COUPON).alias("coupons"), F.count_if(F.col("evid") == CLICK).alias("clicks"))
+    return (by_account.groupBy("log_date", "mid")
+            .agg(F.count("uid").alias("accounts"), F.count_if(F.col("uid").isNotNull() & (F.col("coupons") > 0)).alias("coupon_accounts"),
+                 F.sum("events").alias("events"), F.sum("clicks").alias("clicks"))
             .select("log_date", "mid", *[F.col(c).cast("bigint") for c in ("accounts", "coupon_accounts", "events", "clicks")]))
 
 

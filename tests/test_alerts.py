@@ -118,3 +118,11 @@ def test_figures_of_alerts_bring_no_alert_windows_to_the_driver(spark, tmp_path)
     assert [tuple(r) for r in top.collect()] == [(1, "m1", 6, 3)]
     for df in (daily, top):
         assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_device_sharing_counts_accounts_without_copying_events(spark):
+    found = alerts.device_account_sharing(_events(spark, [
+        ("d1", "2025-03-10 10:00:00", "coupon", "a", 1), ("d1", "2025-03-10 10:00:01", "coupon", "a", 2), ("d1", "2025-03-10 10:00:02", "coupon", None, 2),
+        ("d1", "2025-03-10 10:00:03", "clickItem", "b", 1), ("d2", "2025-03-10 10:00:00", "clickItem", None, 1)]))
+    assert rows(found, "mid", "accounts", "coupon_accounts", "events", "clicks") == [("d1", 2, 1, 4, 1), ("d2", 0, 0, 1, 1)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
