@@ -83,30 +83,32 @@ def one_alert_per_minute(ranges: DataFrame, window_s: int, slide_s: int) -> Data
     return best.select(alert_key("mid", "ts").alias("alert_id"), "mid", "ts", (F.col("ts") - window_s * 1000).alias("window_start_ms"))
 
 
-def gather_evidence(alerts: DataFrame, events: DataFrame, window_s: int, slide_s: int, time_col: str) -> DataFrame:
+def gather_evidence(alerts: DataFrame, events: DataFrame, window_s: int, slide_s: int, time_col: str, counted_once: bool = False) -> DataFrame:
     """Adds ``uids`` and ``item_ids`` (sorted distinct coupon accounts and items) and ``events`` (evids by ts, seq) per alert.
 
     Each alert window is expanded into its panes and equi-joined to the events
-    of those panes, so only events inside alerting windows are collected.  Both joins
-    are merge joins: Spark takes the expanded panes for as small as the alerts, and
+    of those panes, so only events inside alerting windows are collected.  An alert
+    always has events, so it travels with them and is worked out once.  The join is
+    a merge join: Spark takes the expanded panes for as small as the alerts, and
     a broadcast would bring them all to the driver.
     """
     pane_ms, k = slide_s * 1000, window_s // slide_s
-    alert_panes = alerts.select("alert_id", "mid", F.explode(
+    alert_panes = alerts.select("alert_id", "mid", F.col("ts").alias("alert_ts"), F.explode(
         F.sequence(F.col("window_start_ms"), F.col("window_start_ms") + (k - 1) * pane_ms, F.lit(pane_ms))).alias("pane"))
     t = _with_time(events, time_col).withColumn("pane", bucket_start_millis("_t", pane_ms))
-    inside = alert_panes.hint("merge").join(t.select("mid", "pane", "value", "ts", "seq", "evid", "uid", "itemid"), ["mid", "pane"])
-    # Equal message text counts once, as its lowest seq; copies share every decoded field.
-    inside = inside.groupBy("alert_id", "value").agg(
-        F.min("seq").alias("seq"), *[F.first(c).alias(c) for c in ("ts", "evid", "uid", "itemid")])
+    fields = ["ts", "evid", "uid", "itemid"]
+    inside = alert_panes.hint("merge").join(t.select("mid", "pane", "seq", *fields, *([] if counted_once else ["value"])), ["mid", "pane"])
+    alert = ["alert_id", "mid", "alert_ts"]
+    if not counted_once:  # equal message text counts once, as its lowest seq; copies share every decoded field
+        inside = inside.groupBy(*alert, "value").agg(F.min("seq").alias("seq"), *[F.first(c).alias(c) for c in fields])
     of_coupons = lambda c: F.array_sort(F.collect_set(F.when(F.col("evid") == COUPON, F.col(c))))
-    ev = inside.groupBy("alert_id").agg(
+    ev = inside.groupBy(*alert).agg(
         of_coupons("uid").alias("uids"), of_coupons("itemid").alias("item_ids"),
         F.array_sort(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid")))).alias("_ev"))
-    return alerts.hint("merge").join(ev, "alert_id").select("alert_id", "mid", "uids", "item_ids", F.transform("_ev", lambda e: e["evid"]).alias("events"), "ts")
+    return ev.select("alert_id", "mid", "uids", "item_ids", F.transform("_ev", lambda e: e["evid"]).alias("events"), F.col("alert_ts").alias("ts"))
 
 
-def coupon_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts") -> DataFrame:
+def coupon_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, time_col: str = "ts", counted_once: bool = False) -> DataFrame:
     """Alerts ``alert_id, mid, uids, item_ids, events, ts`` with ts the window end in epoch ms.
 
     ``events`` are usable actions with their ``value`` text.  Over ``ts`` they
@@ -114,12 +116,11 @@ def coupon_alerts(events: DataFrame, window_s: int = 300, slide_s: int = 10, tim
     distinct accounts, items and click windows, and the event list of an
     alert counts each message text once.  Over ``arrival`` pass events
     already counted once per text (``sources.topics.one_per_value``), because
-    a resend can arrive in a later batch than its first copy.  The batch jobs
-    de-duplicate first anyway: the de-duplicated events are one shuffle that
-    every branch of this plan reuses, so the log is parsed once.
+    a resend can arrive in a later batch than its first copy.  With
+    ``counted_once`` every message text is there once, and ``value`` is not needed.
     """
     alerts = one_alert_per_minute(alert_ranges(events, window_s, slide_s, time_col), window_s, slide_s)
-    return gather_evidence(alerts, events, window_s, slide_s, time_col).select(*ALERT_COLUMNS)
+    return gather_evidence(alerts, events, window_s, slide_s, time_col, counted_once).select(*ALERT_COLUMNS)
 
 
 def coupon_window_evidence(events: DataFrame, window_s: int = 5) -> DataFrame:

@@ -126,3 +126,12 @@ def test_device_sharing_counts_accounts_without_copying_events(spark):
         ("d1", "2025-03-10 10:00:03", "clickItem", "b", 1), ("d2", "2025-03-10 10:00:00", "clickItem", None, 1)]))
     assert rows(found, "mid", "accounts", "coupon_accounts", "events", "clicks") == [("d1", 2, 1, 4, 1), ("d2", 0, 0, 1, 1)]
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_alerts_are_worked_out_once(spark, tmp_path):
+    taken = _events(spark, [("m1", f"2025-03-10 08:00:0{i}", "coupon", f"u{i}", i) for i in range(3)])
+    taken.drop("value").write.parquet(str(tmp_path / "actions"))
+    found = alerts.coupon_alerts(spark.read.parquet(str(tmp_path / "actions")), 5, 5, counted_once=True)
+    assert rows(found, "mid", "uids", "item_ids", "events") == [("m1", ["u0", "u1", "u2"], ["0", "1", "2"], ["coupon"] * 3)]
+    # read once for the rule and once for the evidence
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
