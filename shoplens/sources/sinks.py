@@ -126,6 +126,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written below the shared work folder and read back."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored_by_day(df: DataFrame, day: str, label: str) -> DataFrame:
     """``df`` written below the shared work folder, partitioned by ``day``, and read back.
 

@@ -1,10 +1,11 @@
 import random
 
+from shoplens import jobs
 from shoplens.operators import alerts, rings
 from shoplens.sources import topics
 
 from .conftest import rows
-from .helpers import action, ms, topic
+from .helpers import action, changes, ms, topic
 
 
 def _events(spark, acts):
@@ -135,3 +136,13 @@ def test_alerts_are_worked_out_once(spark, tmp_path):
     assert rows(found, "mid", "uids", "item_ids", "events") == [("m1", ["u0", "u1", "u2"], ["0", "1", "2"], ["coupon"] * 3)]
     # read once for the rule and once for the evidence
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
+def test_ring_orders_decode_the_event_log_once(spark, tmp_path):
+    start = "2025-03-10 08:00:0"
+    topic(spark, [(i, f"{start}{i}", action("m1", f"{start}{i}", "coupon", f"u{i}", i)) for i in (1, 2, 3)]).write.parquet(str(tmp_path / "event_log.parquet"))
+    order = {"id": "o1", "user_id": "u1", "order_status": "1", "create_time": f"{start}2", "total_amount": "5"}
+    changes(spark, [(1, f"{start}2", "order_info", "INSERT", [order])]).write.parquet(str(tmp_path / "db_changes.parquet"))
+    assert "from_json" not in jobs.coupon_alerts_sliding(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    found = jobs.coupon_ring_orders(spark, str(tmp_path))
+    assert rows(found, "ring_id", "accounts", "devices", "buyers", "orders") == [("u1", 3, 1, 1, 1)]
