@@ -16,15 +16,16 @@ lower limit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import word_pairs
-from shoplens.llm.shared import stored, texts_of
+from shoplens.llm.shared import shuffle_files_freed, stored, texts_of
 from shoplens.llm.words import NEWLINE, SLICE_BYTES, SPACE, find_words, repeated, slices
 
 ORDER, BITS = 4, 6
@@ -207,22 +208,34 @@ def spelling_costs(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, bit
 def measure(docs: DataFrame) -> DataFrame:
     """Counts of every document, its ``bits`` a character by spelling, and its ``gain``: bits a word that the word before adds to them."""
     texts = texts_of(docs, "lang", F.xxhash64("lang").alias("lang_hash"))
-    context = docs.sparkSession.sparkContext
-    shipped = context.broadcast((*spelling_models(docs), word_pairs.find_common(texts)))
+    shipped = docs.sparkSession.sparkContext.broadcast((*spelling_models(docs), word_pairs.find_common(texts)))
+    with shuffle_files_freed(docs.sparkSession):
+        shares = [stored(_measure_share(texts, shipped, share), "word-order") for share in range(word_pairs.SHARES)]
+    # rows are put together by what they are about, so it does not matter in which order each turn read them
+    sums = reduce(DataFrame.unionByName, shares).groupBy("doc_id", "text_hash", "lang").agg(
+        *(F.max(c).alias(c) for c in (*COUNTS, "scored", "bits")), F.try_divide(F.sum("gain"), F.sum("pairs")).alias("gain"), F.count("n_words").cast("int").alias("copies"))
+    return sums.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("copies")
 
+
+def _measure_share(texts: DataFrame, shipped: Broadcast, share: int) -> DataFrame:
+    """Sums over one share of every text's word pairs; the first share also has the counts and ``bits``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, bits, row, common = shipped.value
         model_of = {x: i for i, x in enumerate(langs)}
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, data, offsets in slices(batch, "text", SLICE_BYTES // 2):
-                counts = repetition(data, offsets)
                 model = np.array([model_of.get(x or "", 0) for x in rows.column("lang").to_pylist()], np.int32)
                 cost = spelling_costs(data, offsets, model, bits, row)
-                total, size = np.diff(cost[offsets]), np.maximum(np.diff(offsets) - (ORDER - 1), 0)
-                sent, known, gains = word_pairs.fragments(word_pairs.pairs_of(data, offsets, rows.column("lang_hash").to_numpy()), cost, common, number)
+                if share == 0:
+                    counts = repetition(data, offsets)
+                    total, size = np.diff(cost[offsets]), np.maximum(np.diff(offsets) - (ORDER - 1), 0)
+                    once = [*(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(size, pa.int64()), pa.array(total / np.maximum(size, 1), mask=size == 0)]
+                else:
+                    once = [*(pa.nulls(rows.num_rows, pa.int64()) for _ in (*COUNTS, "scored")), pa.nulls(rows.num_rows, pa.float64())]
+                sent, known, gains = word_pairs.fragments(word_pairs.pairs_of(data, offsets, rows.column("lang_hash").to_numpy(), share), cost, common, number)
                 seen = pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("text_hash"), rows.column("lang"), *(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(size, pa.int64()), pa.array(total / np.maximum(size, 1), mask=size == 0),
+                    [rows.column("doc_id"), rows.column("text_hash"), rows.column("lang"), *once,
                      pa.array(np.bincount(known, weights=gains, minlength=rows.num_rows).astype(float)), pa.array(np.bincount(known, minlength=rows.num_rows))],
                     ["doc_id", "text_hash", "lang", *COUNTS, "scored", "bits", "gain", "pairs"])
                 spread = number * 2654435761 % (1 << common.bits)
@@ -233,7 +246,7 @@ def measure(docs: DataFrame) -> DataFrame:
     fragment = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("contexts", "runs", "words", "texts", "costs", "common", "texts_seen"))])
     return (texts.mapInArrow(run, word_pairs.FRAGMENT)
             .groupBy("bucket").applyInArrow(word_pairs.score_bucket, word_pairs.MEANS)
-            .groupBy("slice").applyInArrow(word_pairs.add_up, "doc_id long, text_hash long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + "scored long, bits double, gain double"))
+            .groupBy("slice").applyInArrow(word_pairs.add_up, "doc_id long, text_hash long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + "scored long, bits double, gain double, pairs long"))
 
 
 def judge(docs: DataFrame) -> DataFrame:

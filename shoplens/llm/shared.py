@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the shuffle files of each query that ends within this block at once, not when memory is tidied up."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def partition_offsets(spark: SparkSession, totals: dict[int, int]) -> tuple[DataFrame, int]:
     """Where each partition starts when they are laid end to end, as a table (``__part``, ``__base``), and the sum.
 

@@ -5,6 +5,10 @@ to every task.  Each slice of texts sends its word pairs, as sorted hashes, to
 buckets by their first word.  A bucket then holds all that is known about its
 words, works out the probabilities and returns one sum per text.
 
+The pairs take more room than the texts.  They are therefore compared in ``SHARES``
+turns, each with the pairs of other first words, so that only one turn's pairs are on
+disk at a time.
+
 A pair counts once per text.  A pair that no other text has gets no share of its
 own, so a text cannot vouch for itself.  Unseen pairs fall back on the spelling of
 the second word, whose cost in bits comes with the pair.
@@ -26,6 +30,8 @@ from shoplens.llm.words import find_words, mix, slices
 BUCKET_PAIRS = 2 << 20
 #: Only words and pairs with at least this share of all pairs can be common, so there are at most 131,072 of them.
 COMMON_SHARE = 2.0 ** -17
+#: Turns in which pairs are compared; more turns take less disk and read the texts more often.
+SHARES = 3
 COST_STEPS = 25
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 FRAGMENT = "slice long, bucket int, contexts binary, runs binary, words binary, texts binary, costs binary, common binary, texts_seen binary"
@@ -47,20 +53,24 @@ class Pairs:
         return mix(self.before * _STEP + self.word)
 
 
-def pairs_of(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray) -> Pairs:
-    """Word pairs of the texts in ``data``; ``langs`` has a number for each text's language."""
+def pairs_of(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, share: int | None = None) -> Pairs:
+    """Word pairs of the texts in ``data``, or those of one ``share``; ``langs`` has a number for each text's language."""
     words = find_words(data, offsets)
     hashes = words.hashes()
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
     at = np.flatnonzero(text[1:] == text[:-1]) + 1
-    pairs = Pairs(text[at], mix(hashes[at - 1] ^ langs.astype(np.uint64)[text[at]]), hashes[at], words.start[at], np.minimum(words.end[at] + 1, offsets[text[at] + 1]))
+    before = mix(hashes[at - 1] ^ langs.astype(np.uint64)[text[at]])
+    if share is not None:
+        mine = before % np.uint64(SHARES) == share
+        at, before = at[mine], before[mine]
+    pairs = Pairs(text[at], before, hashes[at], words.start[at], np.minimum(words.end[at] + 1, offsets[text[at] + 1]))
     once = np.unique(mix(pairs.keys() + pairs.text.astype(np.uint64) * _STEP), return_index=True)[1]
     return Pairs(*(x[once] for x in vars(pairs).values()))
 
 
 @dataclass
 class Common:
-    """Words and pairs so common that a bucket could not hold them, with the pairs they occur in, and the number of buckets as a power of two."""
+    """Words and pairs so common that a bucket could not hold them, with the pairs they occur in, and a share's number of buckets as a power of two."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -102,7 +112,7 @@ def find_common(texts: DataFrame, bucket_pairs: int = BUCKET_PAIRS) -> Common:
         counted.unpersist()
     keys = np.array([r.key for r in rows], np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return Common(keys[order], np.array([r.n for r in rows], np.float64)[order], min(30, max(0, int(total // bucket_pairs).bit_length())))
+    return Common(keys[order], np.array([r.n for r in rows], np.float64)[order], min(30, max(0, int(total // (SHARES * bucket_pairs)).bit_length())))
 
 
 def fragments(pairs: Pairs, spelling: np.ndarray, common: Common, number: int, bucket_pairs: int = BUCKET_PAIRS) -> tuple[list[dict], np.ndarray, np.ndarray]:
@@ -201,7 +211,7 @@ def pack_rows(rows: pa.RecordBatch) -> bytes:
 
 
 def add_up(table: pa.Table) -> pa.Table:
-    """The rows of one slice with the mean ``gain`` of their word pairs, null without any; sums so far are in ``gain`` and ``pairs``."""
+    """The rows of one slice with the sum ``gain`` of their word pairs and how many ``pairs`` these are."""
     parts = table.to_pylist()
     rows = pa.ipc.open_stream(next(r["texts_seen"] for r in parts if r["texts_seen"] is not None)).read_all()
     gain, pairs = rows.column("gain").to_numpy().copy(), rows.column("pairs").to_numpy().copy()
@@ -210,4 +220,4 @@ def add_up(table: pa.Table) -> pa.Table:
             at, n = _numbers(r["texts"]), _numbers(r["pairs"])
             gain[at] += np.frombuffer(r["gains"], np.float16) * n.astype(float)
             pairs[at] += n
-    return rows.drop_columns(["gain", "pairs"]).append_column("gain", pa.array(gain / np.maximum(pairs, 1), mask=pairs == 0))
+    return rows.drop_columns(["gain", "pairs"]).append_column("gain", pa.array(gain)).append_column("pairs", pa.array(pairs))

@@ -40,6 +40,23 @@ def test_many_languages_share_one_model_of_spelling(spark):
     assert ngram_perplexity.judge(docs).where("kept").count() >= 195
 
 
+def test_one_share_of_the_pairs_is_on_disk_at_a_time(spark, monkeypatch):
+    """Each turn sends a part of the word pairs, and Spark deletes its shuffle files when it ends."""
+    data = np.frombuffer(" ".join(sentences(1, 4000)).encode(), np.uint8)
+    args = data, np.array([0, len(data)]), np.zeros(1, np.int64)
+    every = word_pairs.pairs_of(*args).keys()
+    shares = [word_pairs.pairs_of(*args, share).keys() for share in range(word_pairs.SHARES)]
+    assert sorted(np.concatenate(shares)) == sorted(every) and max(map(len, shares)) < len(every) / 2
+
+    name, freed, store = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], ngram_perplexity.stored
+    monkeypatch.setattr(ngram_perplexity, "stored", lambda df, label: freed.append((label, spark.conf.get(name, None))) or store(df, label))
+    before = spark.conf.get(name, None)
+    rows = [(i % 40, " ".join(sentences(i % 40, 50)), "en") for i in range(45)]
+    found = ngram_perplexity.measure(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows) and {r.n_words for r in found} == {50}
+    assert [on for label, on in freed if label == "word-order"] == ["true"] * word_pairs.SHARES and spark.conf.get(name, None) == before
+
+
 def plain_gains(texts, costs):
     """Gains by the formula of modified Kneser-Ney, pair by pair."""
     count = collections.Counter(p for pairs in texts for p in pairs)
