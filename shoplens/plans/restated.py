@@ -2,7 +2,9 @@
 
 One load takes the launches and database changes of one UTC arrival day.  It
 adds them as a batch to stored tables of active devices, orders, order lines and
-sale details, from which the figures per day are then read.
+sale details.  A stored row counts from the load that brought it to the load that
+replaced it, so one reading of the tables gives the figures after each of the loads
+since they were last compacted.
 """
 
 from __future__ import annotations
@@ -76,11 +78,27 @@ def joined_sales(spark: SparkSession, root: str, day: int) -> DataFrame:
         "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_name", sales.parse_amount("order_price").alias("sku_price"), "seq", "_seq", "dt")
 
 
-def stored_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The stored sale details whose line and order are still the newest of their ids."""
-    rows, orders, lines = (sinks.read_keyed(spark, f"{root}/{n}", *_key_and_order(n), schema=SCHEMAS[n]) for n in ("sales", "orders", "lines"))
-    return (rows.join(lines.select("order_detail_id", "seq"), ["order_detail_id", "seq"], "left_semi")
-            .join(orders.select(F.col("id").alias("order_id"), "_seq"), ["order_id", "_seq"], "left_semi"))
+def row_lives(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of a stored table that were ever the preferred one of their key, from load ``since`` until before load ``until`` (null: still)."""
+    keys, column, largest, _ = TABLES[name]
+    by_load = Window.partitionBy(*keys).orderBy(sinks.BATCH_COLUMN)
+    earlier = by_load.rowsBetween(Window.unboundedPreceding, -1)
+    best = (F.max if largest else F.min)(column).over(earlier)
+    wins = F.col(column) >= best if largest else F.col(column) <= best  # the later load wins ties
+    rows = sinks.read_batches(spark, f"{root}/{name}", SCHEMAS[name]).withColumn("_wins", F.coalesce(wins, best.isNull()))
+    return rows.where("_wins").withColumn("until", F.lead(sinks.BATCH_COLUMN).over(by_load)).withColumnRenamed(sinks.BATCH_COLUMN, "since").drop("_wins")
+
+
+def sale_lives(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
+    """Stored sale details with the loads in which their line and order were the newest of their ids."""
+    life = F.struct("since", "until")
+    sold, lines = row_lives(spark, root, "sales"), row_lives(spark, root, "lines")
+    joined = (sold.select("order_detail_id", "order_id", "seq", "_seq", "dt", life.alias("_sale"))
+              .join(lines.select("order_detail_id", "seq", life.alias("_line")), ["order_detail_id", "seq"])
+              .join(orders.select(F.col("id").alias("order_id"), "_seq", life.alias("_order")), ["order_id", "_seq"]))
+    parts = ("_sale", "_line", "_order")
+    common = joined.select("dt", F.greatest(*[f"{p}.since" for p in parts]).alias("since"), F.least(*[f"{p}.until" for p in parts]).alias("until"))
+    return common.where(F.col("until").isNull() | (F.col("since") < F.col("until")))
 
 
 def compact_tables(spark: SparkSession, root: str) -> None:
@@ -88,15 +106,26 @@ def compact_tables(spark: SparkSession, root: str) -> None:
         sinks.compact(spark, f"{root}/{name}", *_key_and_order(name), partition_by=partition_by)
 
 
-def stored_figures(spark: SparkSession, root: str) -> DataFrame:
-    """``day`` and its figures from the stored tables, for every day that has any row."""
-    devices, orders = (sinks.read_keyed(spark, f"{root}/{n}", *_key_and_order(n), schema=SCHEMAS[n]) for n in ("devices", "orders"))
-    counted = lambda df, day, name: df.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias(name))
-    ordered = orders.groupBy(F.col("create_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(28,2)").alias("order_amount"))
-    sold = counted(stored_sales(spark, root), "dt", "sale_lines")
-    return (counted(devices, "log_date", "dau").join(ordered, "day", "full_outer").join(sold, "day", "full_outer")
-            .select("day", *FIGURES))
+def stored_figures(spark: SparkSession, root: str, loads: list[int]) -> DataFrame:
+    """``load``, ``day`` and the day's figures after each of ``loads`` from the stored tables, for every day that has had any row.
+
+    ``loads`` are the last ones, and the tables have not been compacted since the first of them.
+    """
+    none = F.lit(0).cast("decimal(18,2)")
+    orders = row_lives(spark, root, "orders")
+    amount = F.col("total_amount")
+    counted = (row_lives(spark, root, "devices").select(F.col("log_date").alias("day"), "since", "until", F.lit("dau").alias("figure"), none.alias("amount"), F.lit(0).alias("paid"))
+               .unionByName(orders.select(F.col("create_date").alias("day"), "since", "until", F.lit("orders").alias("figure"), F.coalesce(amount, none).alias("amount"), amount.isNotNull().cast("int").alias("paid")))
+               .unionByName(sale_lives(spark, root, orders).select(F.col("dt").alias("day"), "since", "until", F.lit("sale_lines").alias("figure"), none.alias("amount"), F.lit(0).alias("paid"))))
+    ends = F.array(F.struct(F.greatest("since", F.lit(loads[0])).alias("load"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("load"), F.lit(-1).alias("sign")))
+    changes = counted.where(F.col("until").isNull() | (F.col("until") > loads[0])).select("day", "figure", "amount", "paid", F.inline(ends)).where("load is not null")
+    counts = [F.sum(F.when(F.col("figure") == f, F.col("sign"))).alias(f) for f in ("dau", "orders", "sale_lines")]
+    sums = changes.groupBy("day", "load").agg(*counts, F.sum(F.col("amount") * F.col("sign")).cast("decimal(28,2)").alias("amount"), F.sum(F.col("paid") * F.col("sign")).alias("paid"))
+    grid = sums.select("day").distinct().withColumn("load", F.explode(F.lit(loads)))
+    so_far = lambda c: F.sum(c).over(Window.partitionBy("day").orderBy("load"))
+    return (grid.join(sums, ["day", "load"], "left")
+            .select("load", "day", so_far("dau").alias("dau"), so_far("orders").alias("orders"),
+                    F.when(so_far("paid") > 0, so_far("amount")).cast("decimal(28,2)").alias("order_amount"), so_far("sale_lines").alias("sale_lines")))
 
 
 def revisions(figures: DataFrame, loads: list[int]) -> DataFrame:
@@ -117,11 +146,17 @@ def revisions(figures: DataFrame, loads: list[int]) -> DataFrame:
 def daily_figures_restated(startup_log: DataFrame, changes: DataFrame, root: str, compact_every: int = 7) -> DataFrame:
     """Loads every arrival day in order into new tables below ``root`` and returns the revisions of each load."""
     spark = changes.sparkSession
-    loads = arrival_days(startup_log, changes)
-    for number, day in enumerate(loads, 1):
-        load_day(startup_log, changes, root, day)
-        if number % compact_every == 0:
+    day_of = F.floor(F.unix_seconds("arrival") / DAY_SECONDS).cast("int")
+    log, fed = (sinks.stored_by_day(df.withColumn("_arrival_day", day_of), "_arrival_day", "arrivals") for df in (startup_log, changes))
+    loads = arrival_days(log, fed)
+    for first in range(0, len(loads), compact_every):
+        period = loads[first:first + compact_every]
+        for day in period:
+            load_day(*(df.where(F.col("_arrival_day") == day) for df in (log, fed)), root, day)
+        sinks.write_batch(stored_figures(spark, root, period).coalesce(1), f"{root}/figures", period[-1])
+        if len(period) == compact_every:
             compact_tables(spark, root)
-        sinks.write_batch(stored_figures(spark, root).coalesce(1), f"{root}/figures", day)
-    figures = sinks.read_batches(spark, f"{root}/figures", SCHEMA.replace("load_date date", "batch_id int"))
-    return revisions(figures, loads) if loads else spark.createDataFrame([], SCHEMA)
+    if not loads:
+        return spark.createDataFrame([], SCHEMA)
+    figures = sinks.read_batches(spark, f"{root}/figures", SCHEMA.replace("load_date date", "load int, batch_id int"))
+    return revisions(figures.drop("batch_id").withColumnRenamed("load", "batch_id"), loads)
