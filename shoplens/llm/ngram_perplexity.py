@@ -208,9 +208,10 @@ def spelling_costs(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, bit
 def measure(docs: DataFrame) -> DataFrame:
     """Counts of every document, its ``bits`` a character by spelling, and its ``gain``: bits a word that the word before adds to them."""
     texts = texts_of(docs, "lang", F.xxhash64("lang").alias("lang_hash"))
-    shipped = docs.sparkSession.sparkContext.broadcast((*spelling_models(docs), word_pairs.find_common(texts)))
+    spelling, common = spelling_models(docs), word_pairs.find_common(texts)
+    shipped = docs.sparkSession.sparkContext.broadcast((*spelling, common))
     with shuffle_files_freed(docs.sparkSession):
-        shares = [stored(_measure_share(texts, shipped, share), "word-order") for share in range(word_pairs.SHARES)]
+        shares = [stored(_measure_share(texts, shipped, share), "word-order") for share in range(common.shares)]
     # rows are put together by what they are about, so it does not matter in which order each turn read them
     sums = reduce(DataFrame.unionByName, shares).groupBy("doc_id", "text_hash", "lang").agg(
         *(F.max(c).alias(c) for c in (*COUNTS, "scored", "bits")), F.try_divide(F.sum("gain"), F.sum("pairs")).alias("gain"), F.count("n_words").cast("int").alias("copies"))
@@ -233,7 +234,7 @@ def _measure_share(texts: DataFrame, shipped: Broadcast, share: int) -> DataFram
                     once = [*(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(size, pa.int64()), pa.array(total / np.maximum(size, 1), mask=size == 0)]
                 else:
                     once = [*(pa.nulls(rows.num_rows, pa.int64()) for _ in (*COUNTS, "scored")), pa.nulls(rows.num_rows, pa.float64())]
-                sent, known, gains = word_pairs.fragments(word_pairs.pairs_of(data, offsets, rows.column("lang_hash").to_numpy(), share), cost, common, number)
+                sent, known, gains = word_pairs.fragments(word_pairs.pairs_of(data, offsets, rows.column("lang_hash").to_numpy(), share, common.shares), cost, common, number)
                 seen = pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_hash"), rows.column("lang"), *once,
                      pa.array(np.bincount(known, weights=gains, minlength=rows.num_rows).astype(float)), pa.array(np.bincount(known, minlength=rows.num_rows))],

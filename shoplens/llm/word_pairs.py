@@ -7,7 +7,7 @@ words, works out the probabilities and returns one sum per text.
 
 The pairs take more room than the texts.  They are therefore compared in ``SHARES``
 turns, each with the pairs of other first words, so that only one turn's pairs are on
-disk at a time.
+disk at a time.  Pairs that fit into one bucket need one turn only.
 
 A pair counts once per text.  A pair that no other text has gets no share of its
 own, so a text cannot vouch for itself.  Unseen pairs fall back on the spelling of
@@ -53,15 +53,15 @@ class Pairs:
         return mix(self.before * _STEP + self.word)
 
 
-def pairs_of(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, share: int | None = None) -> Pairs:
-    """Word pairs of the texts in ``data``, or those of one ``share``; ``langs`` has a number for each text's language."""
+def pairs_of(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, share: int = 0, shares: int = 1) -> Pairs:
+    """Word pairs of the texts in ``data``, or those of one ``share`` of several; ``langs`` has a number for each text's language."""
     words = find_words(data, offsets)
     hashes = words.hashes()
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
     at = np.flatnonzero(text[1:] == text[:-1]) + 1
     before = mix(hashes[at - 1] ^ langs.astype(np.uint64)[text[at]])
-    if share is not None:
-        mine = before % np.uint64(SHARES) == share
+    if shares > 1:
+        mine = before % np.uint64(shares) == share
         at, before = at[mine], before[mine]
     pairs = Pairs(text[at], before, hashes[at], words.start[at], np.minimum(words.end[at] + 1, offsets[text[at] + 1]))
     once = np.unique(mix(pairs.keys() + pairs.text.astype(np.uint64) * _STEP), return_index=True)[1]
@@ -70,10 +70,11 @@ def pairs_of(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, share: in
 
 @dataclass
 class Common:
-    """Words and pairs so common that a bucket could not hold them, with the pairs they occur in, and a share's number of buckets as a power of two."""
+    """Words and pairs so common that a bucket could not hold them, with the pairs they occur in, the number of shares, and that of a share's buckets as a power of two."""
 
     keys: np.ndarray
     counts: np.ndarray
+    shares: int
     bits: int
 
     def count(self, keys: np.ndarray) -> np.ndarray:
@@ -112,7 +113,8 @@ def find_common(texts: DataFrame, bucket_pairs: int = BUCKET_PAIRS) -> Common:
         counted.unpersist()
     keys = np.array([r.key for r in rows], np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return Common(keys[order], np.array([r.n for r in rows], np.float64)[order], min(30, max(0, int(total // (SHARES * bucket_pairs)).bit_length())))
+    shares = SHARES if total > bucket_pairs else 1
+    return Common(keys[order], np.array([r.n for r in rows], np.float64)[order], shares, min(30, max(0, int(total // (shares * bucket_pairs)).bit_length())))
 
 
 def fragments(pairs: Pairs, spelling: np.ndarray, common: Common, number: int, bucket_pairs: int = BUCKET_PAIRS) -> tuple[list[dict], np.ndarray, np.ndarray]:

@@ -45,11 +45,13 @@ def test_one_share_of_the_pairs_is_on_disk_at_a_time(spark, monkeypatch):
     data = np.frombuffer(" ".join(sentences(1, 4000)).encode(), np.uint8)
     args = data, np.array([0, len(data)]), np.zeros(1, np.int64)
     every = word_pairs.pairs_of(*args).keys()
-    shares = [word_pairs.pairs_of(*args, share).keys() for share in range(word_pairs.SHARES)]
+    shares = [word_pairs.pairs_of(*args, share, word_pairs.SHARES).keys() for share in range(word_pairs.SHARES)]
     assert sorted(np.concatenate(shares)) == sorted(every) and max(map(len, shares)) < len(every) / 2
 
     name, freed, store = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], ngram_perplexity.stored
     monkeypatch.setattr(ngram_perplexity, "stored", lambda df, label: freed.append((label, spark.conf.get(name, None))) or store(df, label))
+    monkeypatch.setattr(word_pairs.find_common, "__defaults__", (500,))
+    monkeypatch.setattr(word_pairs.fragments, "__defaults__", (500,))
     before = spark.conf.get(name, None)
     rows = [(i % 40, " ".join(sentences(i % 40, 50)), "en") for i in range(45)]
     found = ngram_perplexity.measure(spark.createDataFrame(rows, SCHEMA)).collect()
