@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import word_pairs
 from shoplens.llm.shared import shuffle_files_freed, stored, texts_of
-from shoplens.llm.words import NEWLINE, SLICE_BYTES, SPACE, find_words, repeated, slices
+from shoplens.llm.words import NEWLINE, SLICE_BYTES, SPACE, Words, find_words, repeated, slices
 
 ORDER, BITS = 4, 6
 SYMBOLS = b"#*$%&|<>"
@@ -56,14 +56,17 @@ def _character_classes() -> np.ndarray:
 
 
 CLASSES = _character_classes()
+IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
+#: First bytes of characters other than white space.
+IN_WORDS = ~SPACE & ((np.arange(256) & 0xC0) != 0x80)
 
 
 def grams_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte, and which of these lie in one text."""
-    code = CLASSES[data]
-    gram, inside = code.copy(), np.ones(len(code), bool)
+    gram, inside = CLASSES[data], np.ones(len(data), bool)
+    for k in (1, 2):  # runs of two characters, then of ORDER = 4
+        gram[k:] += gram[:-k] << (BITS * k)
     for k in range(1, ORDER):
-        gram[k:] += code[:-k] << (BITS * k)
         start = offsets[:-1] + k - 1
         inside[start[start < offsets[1:]]] = False
     return gram, inside
@@ -132,11 +135,14 @@ def count_grams(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
                 gram, inside = grams_of(data, offsets)
-                langs = np.array([x or "" for x in rows.column("lang").to_pylist()], object)
-                for lang in set(langs):
-                    mine = np.repeat(langs == lang, np.diff(offsets)) & inside
+                names, lang = np.unique([x or "" for x in rows.column("lang").to_pylist()], return_inverse=True)
+                keys = np.repeat(lang << BITS * ORDER, np.diff(offsets))
+                keys += gram
+                keys, n = np.unique(keys[inside], return_counts=True)
+                bounds = np.searchsorted(keys, np.arange(len(names) + 1) << BITS * ORDER)
+                for lang, lo, hi in zip(names.tolist(), bounds[:-1], bounds[1:]):
                     parts = counts.setdefault(lang, [])
-                    parts.append(np.unique(gram[mine], return_counts=True))
+                    parts.append(((keys[lo:hi] & ((1 << BITS * ORDER) - 1)).astype(np.int32), n[lo:hi]))
                     if len(parts) > 16:
                         counts[lang] = [total(parts)]
         for lang, parts in counts.items():
@@ -147,21 +153,21 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def repetition(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Per text: words, their characters, symbols, repeated lines, and words in windows that occur twice."""
-    words, lines = find_words(data, offsets), find_words(data, offsets, NEWLINE)
-    per_text = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
+def repetition(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """Per text: words (with these ``hashes``), their characters, symbols, repeated lines, and words in windows that occur twice."""
+    data, offsets = words.data, words.offsets
+    lines = find_words(data, offsets, NEWLINE)
+    per_text = lambda flags: np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
     filled = np.diff(np.searchsorted(words.start, np.append(lines.start, len(data)))) > 0
     again = repeated(lines.hashes(), lines.first)[1] & filled
-    windows, bounds = words.windows(words.hashes(), WINDOW)
+    windows, bounds = words.windows(hashes, WINDOW)
     twice = repeated(windows, bounds)[0]
     at = (np.arange(len(windows)) + np.repeat(words.first[:-1] - bounds[:-1], np.diff(bounds)))[twice]
     cover = np.zeros(len(words.start) + WINDOW, np.int64)
-    np.add.at(cover, at, 1)
-    np.add.at(cover, at + WINDOW, -1)
+    cover[at] += 1  # every window begins at another word
+    cover[at + WINDOW] -= 1
     covered = np.concatenate([[0], np.cumsum(np.cumsum(cover)[:len(words.start)] > 0)])
-    return {"n_words": np.diff(words.first), "word_chars": per_text(~SPACE[data] & ((data & 0xC0) != 0x80)),
-            "n_symbols": per_text(np.isin(np.arange(256), list(SYMBOLS))[data]),
+    return {"n_words": np.diff(words.first), "word_chars": per_text(IN_WORDS[data]), "n_symbols": per_text(IS_SYMBOL[data]),
             "n_dup_lines": np.diff(np.concatenate([[0], np.cumsum(again)])[lines.first]), "n_repeat_words": np.diff(covered[words.first])}
 
 
@@ -227,14 +233,17 @@ def _measure_share(texts: DataFrame, shipped: Broadcast, share: int) -> DataFram
         for batch in batches:
             for rows, data, offsets in slices(batch, "text", SLICE_BYTES // 2):
                 model = np.array([model_of.get(x or "", 0) for x in rows.column("lang").to_pylist()], np.int32)
+                words = find_words(data, offsets)
+                hashes = words.hashes()
+                pairs = word_pairs.pairs_among(words, hashes, rows.column("lang_hash").to_numpy(), share, common.shares)
                 cost = spelling_costs(data, offsets, model, bits, row)
                 if share == 0:
-                    counts = repetition(data, offsets)
+                    counts = repetition(words, hashes)
                     total, size = np.diff(cost[offsets]), np.maximum(np.diff(offsets) - (ORDER - 1), 0)
                     once = [*(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(size, pa.int64()), pa.array(total / np.maximum(size, 1), mask=size == 0)]
                 else:
                     once = [*(pa.nulls(rows.num_rows, pa.int64()) for _ in (*COUNTS, "scored")), pa.nulls(rows.num_rows, pa.float64())]
-                sent, known, gains = word_pairs.fragments(word_pairs.pairs_of(data, offsets, rows.column("lang_hash").to_numpy(), share, common.shares), cost, common, number)
+                sent, known, gains = word_pairs.fragments(pairs, cost[pairs.stop] - cost[pairs.start], common, number)
                 seen = pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_hash"), rows.column("lang"), *once,
                      pa.array(np.bincount(known, weights=gains, minlength=rows.num_rows).astype(float)), pa.array(np.bincount(known, minlength=rows.num_rows))],

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import find_words, mix, slices
+from shoplens.llm.words import Words, find_words, in_order, mix, slices
 
 #: Word pairs that one bucket holds, about; words and pairs with a quarter of this are common.
 BUCKET_PAIRS = 2 << 20
@@ -56,7 +56,12 @@ class Pairs:
 def pairs_of(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, share: int = 0, shares: int = 1) -> Pairs:
     """Word pairs of the texts in ``data``, or those of one ``share`` of several; ``langs`` has a number for each text's language."""
     words = find_words(data, offsets)
-    hashes = words.hashes()
+    return pairs_among(words, words.hashes(), langs, share, shares)
+
+
+def pairs_among(words: Words, hashes: np.ndarray, langs: np.ndarray, share: int = 0, shares: int = 1) -> Pairs:
+    """As ``pairs_of``, for words that are found and hashed already."""
+    offsets = words.offsets
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
     at = np.flatnonzero(text[1:] == text[:-1]) + 1
     before = mix(hashes[at - 1] ^ langs.astype(np.uint64)[text[at]])
@@ -64,7 +69,8 @@ def pairs_of(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, share: in
         mine = before % np.uint64(shares) == share
         at, before = at[mine], before[mine]
     pairs = Pairs(text[at], before, hashes[at], words.start[at], np.minimum(words.end[at] + 1, offsets[text[at] + 1]))
-    once = np.unique(mix(pairs.keys() + pairs.text.astype(np.uint64) * _STEP), return_index=True)[1]
+    places, again = in_order(mix(pairs.keys() + pairs.text.astype(np.uint64) * _STEP))
+    once = places[~again]
     return Pairs(*(x[once] for x in vars(pairs).values()))
 
 
@@ -81,8 +87,12 @@ class Common:
         """Pairs counted for each key, 0 unless it is common."""
         if not len(self.keys):
             return np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.counts[at], 0.0)
+        near = np.zeros(1 << 20, bool)  # most keys differ from all common ones in their first bits already
+        near[self.keys >> np.uint64(44)] = True
+        out, asked = np.zeros(len(keys)), np.flatnonzero(near[keys >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.keys, keys[asked]), len(self.keys) - 1)
+        out[asked] = np.where(self.keys[at] == keys[asked], self.counts[at], 0.0)
+        return out
 
 
 def find_common(texts: DataFrame, bucket_pairs: int = BUCKET_PAIRS) -> Common:
@@ -117,12 +127,11 @@ def find_common(texts: DataFrame, bucket_pairs: int = BUCKET_PAIRS) -> Common:
     return Common(keys[order], np.array([r.n for r in rows], np.float64)[order], shares, min(30, max(0, int(total // (shares * bucket_pairs)).bit_length())))
 
 
-def fragments(pairs: Pairs, spelling: np.ndarray, common: Common, number: int, bucket_pairs: int = BUCKET_PAIRS) -> tuple[list[dict], np.ndarray, np.ndarray]:
+def fragments(pairs: Pairs, cost: np.ndarray, common: Common, number: int, bucket_pairs: int = BUCKET_PAIRS) -> tuple[list[dict], np.ndarray, np.ndarray]:
     """Pairs of slice ``number`` by bucket; pairs that are common are answered at once, as gain and count per pair's text.
 
-    ``spelling`` has the bits that spelling needs up to each byte.
+    ``cost`` has the bits that the spelling of each pair's second word needs.
     """
-    cost = spelling[pairs.stop] - spelling[pairs.start]
     around, both = common.count(pairs.before), common.count(pairs.keys())
     known = (both > 0) & (around > 0)
     gains = -np.log2(np.minimum(both[known] / around[known], 1.0)) - cost[known]
@@ -135,14 +144,21 @@ def fragments(pairs: Pairs, spelling: np.ndarray, common: Common, number: int, b
     bucket = (part >> np.uint64(1)) >> np.uint64(63 - common.bits)
     context = (part >> np.uint64(32 - common.bits)).astype(np.uint32)
     bounds = np.append(np.flatnonzero(np.diff(bucket, prepend=np.uint64(1 << 63))), len(bucket))
+    new = np.ones(len(context), bool)
+    np.not_equal(context[1:], context[:-1], out=new[1:])
+    new[bounds[:-1]] = True
+    first = np.flatnonzero(new)
+    runs, heads = np.diff(np.append(first, len(context))), np.searchsorted(first, bounds)
+    split = np.flatnonzero(around[first] > 0)
+    listed = np.zeros(len(split), _COMMON)
+    listed["context"], listed["pieces"], listed["total"] = context[first[split]], pieces[first[split]], around[first[split]]
+    splits = np.searchsorted(split, heads)
+    contexts, words, costs = context[first], (word >> np.uint64(32)).astype(np.uint32), _pack_costs(cost)
     out = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        first = np.flatnonzero(np.diff(context[lo:hi].astype(np.int64), prepend=-1)) + lo
-        split = first[around[first] > 0]
-        listed = np.zeros(len(split), _COMMON)
-        listed["context"], listed["pieces"], listed["total"] = context[split], pieces[split], around[split]
-        out.append({"slice": number, "bucket": int(bucket[lo]), "contexts": context[first].tobytes(), "runs": _small(np.diff(np.append(first, hi))), "words": (word[lo:hi] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                    "texts": _small(text[lo:hi]), "costs": _pack_costs(cost[lo:hi]), "common": listed.tobytes(), "texts_seen": None})
+    for i, (lo, hi) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        mine = slice(heads[i], heads[i + 1])
+        out.append({"slice": number, "bucket": int(bucket[lo]), "contexts": contexts[mine].tobytes(), "runs": _small(runs[mine]), "words": words[lo:hi].tobytes(),
+                    "texts": _small(text[lo:hi]), "costs": costs[lo:hi], "common": listed[splits[i]:splits[i + 1]].tobytes(), "texts_seen": None})
     return out, pairs.text[known], gains
 
 
@@ -178,7 +194,9 @@ def pair_gains(contexts: np.ndarray, words: np.ndarray, costs: np.ndarray, commo
     cut = discounts(n)
     cut[0] = 1.0  # seen in one text: only that text vouches for it
     taken = cut[np.minimum(n, 3) - 1]
-    known, group = np.unique((pairs >> np.uint64(32)).astype(np.uint32), return_inverse=True)
+    before = (pairs >> np.uint64(32)).astype(np.uint32)
+    first = np.append(True, before[1:] != before[:-1])[:len(before)]
+    known, group = before[first], np.cumsum(first) - 1
     total, rest = np.bincount(group, weights=n), np.bincount(group, weights=taken)
     if common is not None and len(common):  # here lies one piece of a common word; the others are alike
         at = np.searchsorted(known, common["context"])
@@ -198,8 +216,11 @@ def score_bucket(table: pa.Table) -> pa.Table:
                        join([_costs(r["costs"]) for r in filled], np.float64), join([np.frombuffer(r["common"], _COMMON) for r in filled], _COMMON))
     out, lo = [{"slice": r["slice"], "texts_seen": r["texts_seen"]} for r in rows if r["texts_seen"] is not None], 0
     for r in filled:
-        texts, where, n = np.unique(_numbers(r["texts"]), return_inverse=True, return_counts=True)
-        means = np.bincount(where, weights=gains[lo:lo + len(where)]) / n
+        where = _numbers(r["texts"])
+        n = np.bincount(where)
+        texts = np.flatnonzero(n)
+        n = n[texts]
+        means = np.bincount(where, weights=gains[lo:lo + len(where)])[texts] / n
         lo += len(where)
         out.append({"slice": r["slice"], "texts": _small(texts), "gains": means.astype(np.float16).tobytes(), "pairs": _small(n)})
     return pa.Table.from_pylist(out, pa.schema([("slice", pa.int64()), *((c, pa.binary()) for c in ("texts", "gains", "pairs", "texts_seen"))]))

@@ -95,11 +95,32 @@ class Words:
         return out, bounds
 
 
+def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of 64-bit ``keys`` by rising key, equal ones by place, and which of these keys equal the one before.
+
+    Keys and places are sorted as one number, which is faster than sorting places by key.
+    Different keys that look equal in the bits left for them are rare and sorted the slower way.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    at = (packed & low).view(np.int64)
+    found = keys[at]
+    same = np.zeros(len(keys), bool)
+    np.equal(found[1:], found[:-1], out=same[1:])
+    if np.any(same[1:] != ((packed[1:] ^ packed[:-1]) <= low)):
+        at = np.argsort(keys, kind="stable")
+        same[1:] = keys[at[1:]] == keys[at[:-1]]
+    return at, same
+
+
 def repeated(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur more than once in their text, and which of these are not the first."""
     key = mix(values + np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds)) * np.uint64(_BASE))
-    _, first, code, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-    return count[code] > 1, first[code] != np.arange(len(values))
+    at, same = in_order(key)
+    twice, later = np.zeros(len(key), bool), np.zeros(len(key), bool)
+    later[at[same]] = True
+    twice[at] = same | np.append(same[1:], np.zeros(min(len(key), 1), bool))
+    return twice, later
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
