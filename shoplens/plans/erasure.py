@@ -58,10 +58,11 @@ class PersonalTables:
         for name in self._schemas:
             where = TABLES[name]
             day = F.lit(None) if where.day is None else F.col(where.day)
-            rows = self.read(name).groupBy(F.col(where.user).alias("id"), day.cast("date").alias("day")).agg(F.count("*").alias("n"))
+            rows = self.read(name).select(F.col(where.user).alias("id"), day.cast("date").alias("day")).join(users, "id", "left_semi")
+            rows = rows.groupBy("id", "day").agg(F.count("*").alias("n"))
             rows = rows.select(F.lit(name).alias("table"), "*")
             found = rows if found is None else found.unionByName(rows)
-        return found.join(users, "id", "left_semi")
+        return found
 
     def erase(self, users: DataFrame) -> DataFrame:
         """Removes every name of ``users`` (``id``, each once) and reports how many rows named them before."""
