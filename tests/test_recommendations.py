@@ -52,3 +52,10 @@ def test_interests_come_from_actions_and_purchases(spark, data_root):
             want.setdefault((r.user_id, r.sku_id), set()).add("order")
     got = recommendations.item_interests(jobs.actions(spark, folder), jobs.sale_detail_plain_join(spark, folder)).collect()
     assert {(r.uid, r.itemid): r.ways for r in got} == {k: len(v) for k, v in want.items()}
+
+
+def test_ways_of_interest_are_counted_without_sets(spark, data_root):
+    folder = f"{data_root}/odd"
+    interests = recommendations.item_interests(jobs.actions(spark, folder), jobs.sale_detail_plain_join(spark, folder))
+    plan = interests._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan
